@@ -190,13 +190,14 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 def attach_aggregates(df: DataFrame, aggs: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
     """Put table-wide (or per-group) statistics on every row.
 
-    A table-wide aggregate is one row, so the cross join is a broadcast of a single row.
-    Per-group statistics join on ``by`` and shuffle like any grouped join.
+    A table-wide aggregate is one row: it is computed first and attached as literals.
+    Per-group statistics join on ``by``.
     """
     if by:
         stats = df.groupBy(*by).agg(*aggs)
         return df.join(stats, on=list(by), how="left")
-    return df.crossJoin(F.broadcast(df.agg(*aggs)))
+    row = df.agg(*aggs).first()
+    return df.withColumns({name: F.lit(row[name]) for name in row.asDict()})
 
 
 def require_table(df: DataFrame, min_columns: int = 1, non_empty: bool = True) -> DataFrame:
