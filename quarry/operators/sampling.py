@@ -36,8 +36,22 @@ def hash_cut(
     hashed = df.select(*by, F.col(hash_col).cast("double").alias("_hd"), F.col(key).alias("_key"))
     wanted = [(g, q - 1) for g, q in quotas.items() if g in counts and 0 < q < counts[g]]
     cuts = order_statistics(hashed, "_hd", by, wanted, counts) if wanted else {}
-    # Rows tied with the cut hash (a 52-bit collision) are ordered by key.
+    # Rows tied with the cut hash (a 52-bit collision) are ordered by key: one aggregate counts the
+    # rows strictly below every cut, one small query lists the tied rows.
+    h = F.col("_hd")
+    cut_groups = [(grp, q) for grp, q in quotas.items() if grp in counts and 0 < q < counts[grp]]
+    below, ties = {}, {}
+    if cut_groups:
+        row = hashed.agg(*[F.count_if(_group_match(by, g) & (h < F.lit(cuts[(g, q - 1)]))).alias(f"c{i}")
+                           for i, (g, q) in enumerate(cut_groups)]).first()
+        below = {g: row[f"c{i}"] for i, (g, _) in enumerate(cut_groups)}
+        tied = F.lit(False)
+        for g, q in cut_groups:
+            tied = tied | (_group_match(by, g) & (h == F.lit(cuts[(g, q - 1)])))
+        for r in hashed.where(tied).select(*by, "_key").collect():
+            ties.setdefault(tuple(r[b] for b in by), []).append(r["_key"])
     pred = F.lit(False)
+    hd = F.col(hash_col).cast("double")
     for grp, q in quotas.items():
         g = _group_match(by, grp)
         if grp not in counts or q <= 0:
@@ -46,11 +60,8 @@ def hash_cut(
             pred = pred | g
             continue
         c = cuts[(grp, q - 1)]
-        below = hashed.where(g & (F.col("_hd") < F.lit(c))).count()
-        ties = hashed.where(g & (F.col("_hd") == F.lit(c))).orderBy("_key").limit(q - below).select("_key").collect()
-        last_key = ties[-1]["_key"]
-        pred = pred | (g & ((F.col(hash_col).cast("double") < F.lit(c)) |
-                            ((F.col(hash_col).cast("double") == F.lit(c)) & (F.col(key) <= F.lit(last_key)))))
+        last_key = sorted(ties[grp])[q - below[grp] - 1]
+        pred = pred | (g & ((hd < F.lit(c)) | ((hd == F.lit(c)) & (F.col(key) <= F.lit(last_key)))))
     return pred
 
 
