@@ -22,3 +22,15 @@ def seeded_hash(*parts: Column | str | int, sep: str = ":") -> Column:
     """``h(p1 || ':' || p2 || ...)``; plain strings and ints are literals, columns are cast to text."""
     cols = [p if isinstance(p, Column) else F.lit(str(p)) for p in parts]
     return md5_prefix_hash(F.concat_ws(sep, *[c.cast("string") for c in cols]))
+
+
+def seeded_hash_hex(*parts: Column | str | int, sep: str = ":") -> Column:
+    """The same hash as 13 lowercase hex digits. Equal-length hex text sorts like the number, so
+    comparisons and orderings can skip the base conversion."""
+    cols = [p if isinstance(p, Column) else F.lit(str(p)) for p in parts]
+    return F.substring(F.md5(F.concat_ws(sep, *[c.cast("string") for c in cols])), 1, 13)
+
+
+def hex_threshold(value: int) -> str:
+    """A numeric hash bound as 13-digit hex text, for comparison with :func:`seeded_hash_hex`."""
+    return format(min(value, HASH_SPACE), "013x") if value < HASH_SPACE else "g"

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.functions.hashing import HASH_SPACE, seeded_hash
+from quarry.functions.hashing import HASH_SPACE, hex_threshold, seeded_hash, seeded_hash_hex
 from quarry.operators.profile import _group_match, order_statistics
+from quarry.runtime import materialize, spread
 
 
 def with_hash(df: DataFrame, key: str, seed: str = "42", name: str = "_h") -> DataFrame:
@@ -125,51 +126,75 @@ def _threshold(q: int, n: int, sigmas: float = 8.0) -> int:
     return HASH_SPACE if expect >= n else int(math.ceil(expect / n * HASH_SPACE))
 
 
-def replicate_samples(
+def replicate_summaries(
     df: DataFrame,
     key: str,
+    value: str,
     designs: Sequence[tuple[int, int]],
     seed: str = "42",
-    value_cols: Sequence[str] = (),
     size_in_seed: bool = True,
 ) -> DataFrame:
-    """Rows of many hash-drawn samples: for each ``(size, replicates)`` design and replicate r,
-    the ``min(size, N)`` rows with the smallest ``(h(seed:size:r:key), key)`` (or
-    ``h(seed:r:key)`` without ``size_in_seed``).
-
-    Each input row is paired with every (size, replicate) inside one map stage and only pairs
-    below the size's hash threshold survive it, so the rest never reach a shuffle. One
-    aggregate checks that every replicate kept at least its sample size; the rare replicate
-    that fell short (probability of order 1e-15) is drawn again without a threshold.
-    Returns ``(size, replicate, key, value_cols...)``.
+    """Count, mean and population variance of ``value`` in many hash-drawn samples.
+
+    For each ``(size, replicates)`` design and replicate r the sample is the ``min(size, N)``
+    rows with the smallest ``(h(seed:size:r:key), key)`` (``h(seed:r:key)`` without
+    ``size_in_seed``). Returns ``(size, replicate, n, mean, var_pop)``.
+
+    One map stage pairs every row with every (size, replicate), hashes the pair and keeps it
+    only below the size's hash threshold (the sample size plus eight standard deviations), so
+    only about the sampled rows reach the shuffle. Ranking and the per-replicate aggregate
+    follow in the same job, whose small result is written once to the checkpoint folder. A
+    replicate whose survivors fell short of its sample size (probability of order 1e-15) is
+    then drawn again from all of its pairs.
     """
     n_rows = df.count()
-    src = df.select(F.col(key), *value_cols)
+    src = spread(df.select(F.col(key), F.col(value).cast("double").alias("_v")))
     quota = {size: min(size, n_rows) for size, _ in designs}
-    thresholds = {size: _threshold(quota[size], n_rows) for size, _ in designs}
+
     def tag(size):
         return lambda r: F.struct(F.lit(size).alias("size"), r.alias("replicate"))
 
-    design_pairs = F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.lit(reps)), tag(size)) for size, reps in designs
-    ]))
-    pairs = src.select("*", F.inline(design_pairs))
-
-    def hash_of(size_col):
-        parts = [seed, size_col.cast("string")] if size_in_seed else [seed]
-        return seeded_hash(*parts, F.col("replicate"), F.col(key))
-
-    hashed = pairs.withColumn("_h", hash_of(F.col("size")))
-    thr = F.lit(None).cast("long")
-    for size, t in thresholds.items():
-        thr = F.when(F.col("size") == size, F.lit(t)).otherwise(thr)
-    cand = hashed.where(F.col("_h") < thr)
-    need = F.lit(None).cast("long")
-    for size, q in quota.items():
-        need = F.when(F.col("size") == size, F.lit(q)).otherwise(need)
-    got = cand.groupBy("size", "replicate").agg(F.count(F.lit(1)).alias("_n"))
-    complete = got.where(F.col("_n") >= need).count()
-    if complete < sum(reps for _, reps in designs):
-        cand = hashed
-    ranked = cand.withColumn("_r", F.row_number().over(Window.partitionBy("size", "replicate").orderBy("_h", key)))
-    return ranked.where(F.col("_r") <= need).select("size", "replicate", key, *value_cols)
+    def pairs_of(designs_):
+        return src.select("*", F.inline(F.flatten(F.array(*[
+            F.transform(F.sequence(F.lit(1), F.lit(reps)), tag(size)) for size, reps in designs_
+        ]))))
+
+    def hashed(frame):
+        parts = [seed, F.col("size")] if size_in_seed else [seed]
+        return frame.withColumn("_h", seeded_hash_hex(*parts, F.col("replicate"), F.col(key)))
+
+    def by_size(mapping, cast):
+        expr = F.lit(None).cast(cast)
+        for size, v in mapping.items():
+            expr = F.when(F.col("size") == size, F.lit(v)).otherwise(expr)
+        return expr
+
+    def summarise(cand):
+        ranked = cand.withColumn("_r", F.row_number().over(Window.partitionBy("size", "replicate").orderBy("_h", key)))
+        need = by_size(quota, "long")
+        return ranked.groupBy("size", "replicate").agg(
+            F.count(F.lit(1)).alias("_candidates"),
+            F.count_if(F.col("_r") <= need).alias("n"),
+            F.avg(F.when(F.col("_r") <= need, F.col("_v"))).alias("mean"),
+            F.var_pop(F.when(F.col("_r") <= need, F.col("_v"))).alias("var_pop"),
+        )
+
+    thresholds = {size: hex_threshold(_threshold(quota[size], n_rows)) for size, _ in designs}
+    all_pairs = hashed(pairs_of(designs))
+    first = materialize(summarise(all_pairs.where(F.col("_h") < by_size(thresholds, "string"))),
+                        df.sparkSession, "replicate-summaries")
+    expected = sum(reps for _, reps in designs)
+    short = first.where(F.col("n") < by_size(quota, "long")).select("size", "replicate").collect()
+    if first.count() == expected and not short:
+        return first.select("size", "replicate", "n", "mean", "var_pop")
+    # Redraw short or missing replicates from all of their pairs.
+    present = {(r["size"], r["replicate"]) for r in first.select("size", "replicate").collect()}
+    redo = {(r["size"], r["replicate"]) for r in short} | {
+        (size, rep) for size, reps in designs for rep in range(1, reps + 1) if (size, rep) not in present
+    }
+    redo_cond = F.lit(False)
+    for size, rep in redo:
+        redo_cond = redo_cond | ((F.col("size") == size) & (F.col("replicate") == rep))
+    kept = first.where(~redo_cond)
+    redone = summarise(all_pairs.where(redo_cond))
+    return kept.unionByName(redone).select("size", "replicate", "n", "mean", "var_pop")

@@ -275,10 +275,9 @@ def compare_estimates(df: DataFrame, sizes=(100, 1000)) -> DataFrame:
 
 
 def resample_stats(df: DataFrame, n: int = 1000, repeats: int = 100) -> DataFrame:
-    rows = sampling.replicate_samples(_valid(df), "resp_id", [(n, repeats)], value_cols=["income"], size_in_seed=False)
-    return rows.groupBy("replicate").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("income").alias("mean"), F.var_pop("income").alias("var_pop")
-    ).select(F.col("replicate").cast("int"), "n", "mean", "var_pop")
+    """Mean and population variance of each of ``repeats`` hash-drawn subsamples of n rows."""
+    stats = sampling.replicate_summaries(_valid(df), "resp_id", "income", [(n, repeats)], size_in_seed=False)
+    return stats.select(F.col("replicate").cast("int"), "n", "mean", "var_pop")
 
 
 def mse_by_sample_size(df: DataFrame, sizes=(10, 50, 100, 500, 1000, 5000, 10000), repeats: int = 1000) -> DataFrame:
@@ -293,9 +292,8 @@ def mse_by_sample_size(df: DataFrame, sizes=(10, 50, 100, 500, 1000, 5000, 10000
     drawn = [s for s in sizes if s < st["N"]]
     parts = []
     if drawn:
-        rows = sampling.replicate_samples(src, "resp_id", [(s, repeats) for s in drawn], value_cols=["income"])
-        means = rows.groupBy("size", "replicate").agg(F.avg("income").alias("_m"))
-        parts.append(means.groupBy("size").agg(F.avg(F.pow(F.col("_m") - F.lit(st["mu"]), 2)).alias("mse")))
+        means = sampling.replicate_summaries(src, "resp_id", "income", [(s, repeats) for s in drawn])
+        parts.append(means.groupBy("size").agg(F.avg(F.pow(F.col("mean") - F.lit(st["mu"]), 2)).alias("mse")))
     full = [(int(s), 0.0) for s in sizes if s >= st["N"]]
     if full:
         parts.append(spark.createDataFrame(full, "size int, mse double"))

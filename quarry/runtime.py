@@ -44,3 +44,16 @@ def materialize(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least the cluster's default parallelism before a fan-out step.
+
+    A small input stored as one file is one task; when each row then generates thousands of
+    rows (replicate draws, grids), that task would do all the work alone. Inputs that already
+    have enough partitions are returned unchanged, so large tables pay no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
