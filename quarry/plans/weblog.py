@@ -240,3 +240,11 @@ SELECT date_trunc('day', timezone('UTC', event_time)) AS window_start,
        COUNT(*) AS error_count
 FROM p WHERE event_time IS NOT NULL AND status >= 400 AND status < 500 GROUP BY 1, 2
 """
+
+WEBLOG_INGEST_SQL = _DUCK_DECODE + """
+SELECT msg_id, received_at, event_time, message,
+       regexp_extract(message, '^(\\d+\\.\\d+\\.\\d+\\.\\d+)', 1) AS ip,
+       regexp_extract(message, '"([^\\s]+) [^\\s]+ HTTP', 1) AS method,
+       regexp_extract(message, '"[A-Z]+\\s(/[\\w/-]*)\\sHTTP', 1) AS endpoint, status
+FROM p
+"""
