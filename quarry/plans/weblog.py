@@ -191,10 +191,10 @@ def run_errors_by_country_day(spark: SparkSession, base: str) -> DataFrame:
 _DUCK_DECODE = """
   WITH m AS (
     SELECT msg_id, received_at,
-           CASE WHEN json_valid(value) AND json_type(value::JSON) = 'OBJECT'
-                THEN json_extract_string(value, '$.message') END AS message,
-           CASE WHEN json_valid(value) AND json_type(value::JSON) = 'OBJECT'
-                THEN json_extract_string(value, '$."@timestamp"') END AS ts_text
+           CASE WHEN TRY(json_type(value)) = 'OBJECT'
+                THEN TRY(json_extract_string(value, '$.message')) END AS message,
+           CASE WHEN TRY(json_type(value)) = 'OBJECT'
+                THEN TRY(json_extract_string(value, '$."@timestamp"')) END AS ts_text
     FROM weblog_messages),
   p AS (
     SELECT *, TRY_CAST(CASE WHEN regexp_matches(ts_text, '(Z|z|[+-]\\d{2}(:?\\d{2})?)$') THEN ts_text
