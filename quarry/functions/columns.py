@@ -1,0 +1,86 @@
+"""Small column expressions used across jobs: text, dates, arithmetic and JSON records."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def truncate_text(col: Column, n: int = 100) -> Column:
+    """First n characters; NULL gives the empty string."""
+    return F.coalesce(F.substring(col, 1, n), F.lit(""))
+
+
+def compose_key(cols: Sequence[Column], sep: str = "_", replace_spaces: bool = True) -> Column:
+    """Join parts with ``sep`` (a NULL part makes the key NULL, unlike ``concat_ws``)."""
+    joined = cols[0]
+    for c in cols[1:]:
+        joined = F.concat(joined, F.lit(sep), c)
+    return F.replace(joined, F.lit(" "), F.lit("_")) if replace_spaces else joined
+
+
+def parse_score(text: Column) -> Column:
+    """``struct(home, away)`` from 'h - a' text: each side an integer only if all digits; NULL
+    when the stripped text has no ' - '."""
+    parts = F.split(F.trim(text), " - ")
+    def side(i):
+        return F.when(F.get(parts, i).rlike(r"^[0-9]+$"), F.get(parts, i).try_cast("int"))
+
+    return F.when(F.size(parts) == 2, F.struct(side(0).alias("home"), side(1).alias("away")))
+
+
+def parse_date(text: Column, fmt: str = "d-M-yyyy") -> Column:
+    """Day-month-year text (zero padding optional) to a date; bad text gives NULL."""
+    return F.try_to_date(F.trim(text), fmt)
+
+
+def age_from_year(year: Column, reference_year: int = 2025) -> Column:
+    return F.lit(reference_year) - year
+
+
+def stamp_time(now: Column | None = None, as_text: bool = True) -> Column:
+    """Processing time, as ``yyyy-MM-dd'T'HH:mm:ss`` text or a timestamp (tests pass ``now``)."""
+    ts = now if now is not None else F.current_timestamp()
+    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss") if as_text else ts
+
+
+def row_sum(cols: Sequence[str], skip_nulls: bool = True) -> Column:
+    """Sum across columns; with ``skip_nulls`` a NULL counts as 0, otherwise it makes the sum NULL."""
+    expr = F.lit(0)
+    for c in cols:
+        expr = expr + (F.coalesce(F.col(c), F.lit(0)) if skip_nulls else F.col(c))
+    return expr
+
+
+def polynomial_terms(df: DataFrame, squares: Sequence[str] = (), products: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """Adds ``<c>_sq`` for each squared column and ``<a>_x_<b>`` for each product."""
+    out = {f"{c}_sq": F.col(c).cast("double") * F.col(c) for c in squares}
+    out.update({f"{a}_x_{b}": F.col(a).cast("double") * F.col(b) for a, b in products})
+    return df.withColumns(out)
+
+
+def log_transform(col: Column, plus_one: bool = False) -> Column:
+    """Natural log (or log1p); NULL outside the domain instead of an error."""
+    x = col.cast("double")
+    return F.when(x > -1, F.log1p(x)) if plus_one else F.when(x > 0, F.log(x))
+
+
+def pack_records(df: DataFrame, by: Sequence[str], cols: Sequence[str], order: str | None = None) -> DataFrame:
+    """One JSON array message per group, its records ordered by ``order`` (or the first column)."""
+    first = order or cols[0]
+    rec = F.struct(F.col(first).alias("_o"), F.struct(*[F.col(c) for c in cols]).alias("_r"))
+    grouped = df.groupBy(*by).agg(F.sort_array(F.collect_list(rec)).alias("_items"))
+    return grouped.select(*by, F.to_json(F.transform("_items", lambda x: x["_r"]), {"ignoreNullFields": "false"}).alias("value"))
+
+
+def unpack_records(df: DataFrame, col: str, schema: str) -> DataFrame:
+    """Rows of a JSON array column (values that are not arrays give no rows), numbered from 1."""
+    arr = df.where(F.json_array_length(F.col(col)).isNotNull()).withColumn("_a", F.from_json(F.col(col), schema))
+    return arr.select("*", F.posexplode("_a").alias("_i", "_rec")).withColumn("item_no", F.col("_i") + 1).drop("_a", "_i")
+
+
+def join_truth(predictions: DataFrame, truth: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Predictions joined to their true labels on a row key (never on a text that may repeat)."""
+    return predictions.join(truth, on=list(on), how="inner")
