@@ -88,7 +88,8 @@ def kmeans_sweep(
     A model stops when no centre moves by more than ``tol``.
     """
     d = len(features)
-    points = _points(df, key, features).na.drop()
+    # Every iteration scans the points: keep them cached (recomputable from lineage if lost).
+    points = _points(df, key, features).na.drop().persist()
     spark = df.sparkSession
     init = _initial_centers(points, d, max(ks), restarts, seed)
     models = [(k, r) for k in ks for r in sorted(init) if len(init[r]) >= k]
@@ -145,6 +146,7 @@ def kmeans_sweep(
             costs[m] = cost_now[m]
             if moved <= tol or iterations[m] >= max_iter:
                 active.discard(m)
+    points.unpersist()
     best: dict[int, KMeansModel] = {}
     for (k, r) in models:
         cand = KMeansModel(k, r, centers[(k, r)], costs[(k, r)], iterations[(k, r)], iterations[(k, r)] < max_iter)
