@@ -479,3 +479,38 @@ SELECT method, COALESCE(size, COUNT(*)) AS size, COUNT(*) AS n, AVG(income) AS m
        COUNT(*) FILTER (WHERE income <= 50) / COUNT(*) AS share
 FROM rows GROUP BY method, size
 """
+
+_COMPARED = """
+WITH c AS (
+  SELECT resp_id, law, CASE WHEN law IN ('binomial', 'poisson', 'geometric') THEN floor(income / 25) ELSE income END AS v
+  FROM incomes, (VALUES ('binomial'), ('poisson'), ('geometric'), ('exponential'), ('normal')) l(law)
+  WHERE income IS NOT NULL)
+"""
+
+SCORE_DENSITY_SQL = _COMPARED + """
+SELECT resp_id, law, CASE law
+  WHEN 'binomial' THEN CASE WHEN v >= 0 AND v <= 10
+       THEN exp(lgamma(11) - lgamma(v + 1) - lgamma(11 - v)) * pow(0.5, 10) ELSE 0.0 END
+  WHEN 'poisson' THEN CASE WHEN v >= 0 THEN exp(-3 + v * ln(3) - lgamma(v + 1)) ELSE 0.0 END
+  WHEN 'geometric' THEN CASE WHEN v >= 1 THEN pow(0.5, v - 1) * 0.5 ELSE 0.0 END
+  WHEN 'exponential' THEN CASE WHEN v >= 0 THEN exp(-v) ELSE 0.0 END
+  ELSE exp(-0.5 * v * v) / sqrt(2 * pi()) END AS density
+FROM c
+"""
+
+COMPARE_MOMENTS_SQL = _COMPARED + """,
+m AS (SELECT law, AVG(v) AS mean, var_pop(v) AS m2 FROM c GROUP BY law),
+o AS (SELECT c.law, m.mean, m.m2, AVG(pow(v - m.mean, 3)) AS m3, AVG(pow(v - m.mean, 4)) AS m4
+      FROM c JOIN m USING (law) GROUP BY c.law, m.mean, m.m2),
+t(law, stat, theoretical) AS (VALUES
+  ('binomial', 'mean', 5.0), ('binomial', 'variance', 2.5), ('binomial', 'skewness', 0.0), ('binomial', 'kurtosis', -0.2),
+  ('poisson', 'mean', 3.0), ('poisson', 'variance', 3.0), ('poisson', 'skewness', 1 / sqrt(3)), ('poisson', 'kurtosis', 1 / 3),
+  ('geometric', 'mean', 2.0), ('geometric', 'variance', 2.0), ('geometric', 'skewness', 1.5 / sqrt(0.5)),
+  ('geometric', 'kurtosis', 6.5),
+  ('exponential', 'mean', 1.0), ('exponential', 'variance', 1.0), ('exponential', 'skewness', 2.0),
+  ('exponential', 'kurtosis', 6.0),
+  ('normal', 'mean', 0.0), ('normal', 'variance', 1.0), ('normal', 'skewness', 0.0), ('normal', 'kurtosis', 0.0))
+SELECT t.law, t.stat, t.theoretical, CASE t.stat WHEN 'mean' THEN o.mean WHEN 'variance' THEN o.m2
+       WHEN 'skewness' THEN o.m3 / pow(o.m2, 1.5) ELSE o.m4 / (o.m2 * o.m2) - 3 END AS observed
+FROM t JOIN o USING (law)
+"""

@@ -212,3 +212,11 @@ r AS (SELECT s.*, ROW_NUMBER() OVER (PARTITION BY region
         ORDER BY ('0x' || substr(md5('42:' || player_id), 1, 13))::BIGINT, player_id) AS rn FROM s)
 SELECT player_id, CASE WHEN rn <= quota THEN 'test' ELSE 'train' END AS subset FROM r JOIN q USING (region)
 """
+
+_PLAYER_COLUMNS = ["player_id", "name", "club", "age", "position", "position_cat", "market_value", "page_views",
+                   "fpl_value", "fpl_points", "region", "nationality", "new_signing"]
+
+PLAYER_NULLS_SQL = "WITH k AS (SELECT COUNT(*) AS n FROM players WHERE " + " AND ".join(
+    f"{c} IS NOT NULL" for c in _PLAYER_COLUMNS) + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS null_count, 0::BIGINT AS null_after_drop, "
+    f"(SELECT n FROM k) AS rows_after_drop FROM players" for c in _PLAYER_COLUMNS)

@@ -87,3 +87,14 @@ UNION ALL SELECT 'log_x', COUNT(*), regr_slope(vol, ln_diam), regr_intercept(vol
 UNION ALL SELECT 'log_log', COUNT(*), regr_slope(ln_vol, ln_diam), regr_intercept(ln_vol, ln_diam) FROM l
   WHERE ln_diam IS NOT NULL AND ln_vol IS NOT NULL
 """
+
+COMPARE_TREE_REGRESSIONS_SQL = _TREES + """,
+f AS (
+  SELECT 'linear' AS model, 'raw' AS scale, vol AS y, diam AS x FROM l
+  UNION ALL SELECT 'log_x', 'raw', vol, ln_diam FROM l WHERE ln_diam IS NOT NULL
+  UNION ALL SELECT 'log_log', 'log', ln_vol, ln_diam FROM l WHERE ln_diam IS NOT NULL AND ln_vol IS NOT NULL),
+b AS (SELECT model, regr_slope(y, x) AS b, regr_intercept(y, x) AS a FROM f GROUP BY model)
+SELECT f.model, f.scale, sqrt(AVG(pow(y - (a + b * x), 2))) AS rmse,
+       1 - SUM(pow(y - (a + b * x), 2)) / (var_pop(y) * COUNT(*)) AS r2
+FROM f JOIN b USING (model) GROUP BY f.model, f.scale
+"""

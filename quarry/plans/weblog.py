@@ -128,9 +128,9 @@ def geo_lookup_ips(messages: DataFrame, ranges: DataFrame) -> DataFrame:
 def errors_by_country_day(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     """4xx responses per UTC day and client country.
 
-    Errors are first counted per (day, ip) with partial aggregation, so the hot scanner is a
-    handful of rows before the range join; only distinct addresses probe the range table,
-    and the final sum per (day, country) is over those pre-aggregated rows.
+    Errors are first counted per (day, ip) with partial aggregation, so the hot scanner is one
+    row per day before the range join. Those aggregated rows go through the (broadcast) range
+    join directly: one scan of the log, no shuffle join.
     """
     decoded = messages.select(W.decode_log_message(F.col("value")).alias("_m")).select("_m.*")
     errors = decoded.where(
@@ -139,12 +139,8 @@ def errors_by_country_day(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     per_ip = errors.groupBy(
         W.utc_day(F.col("event_time")).alias("day"), W.client_ip(F.col("message")).alias("ip")
     ).agg(F.count(F.lit(1)).alias("n"))
-    places = geo_lookup(per_ip.select("ip").distinct(), "ip", ranges).select("ip", "country_name")
-    return (
-        per_ip.join(places, on="ip", how="left")
-        .groupBy("day", F.coalesce(F.col("country_name"), F.lit("Unknown")).alias("country_name"))
-        .agg(F.sum("n").cast("bigint").alias("error_count"))
-    )
+    placed = geo_lookup(per_ip, "ip", ranges)
+    return placed.groupBy("day", "country_name").agg(F.sum("n").cast("bigint").alias("error_count"))
 
 
 # --- jobs over a folder of tables -------------------------------------------------------
@@ -248,3 +244,36 @@ SELECT msg_id, received_at, event_time, message,
        regexp_extract(message, '"[A-Z]+\\s(/[\\w/-]*)\\sHTTP', 1) AS endpoint, status
 FROM p
 """
+
+_OCTET_SQL = "(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
+_IPV4_SQL = f"^{_OCTET_SQL}\\.{_OCTET_SQL}\\.{_OCTET_SQL}\\.{_OCTET_SQL}$"
+
+
+def _ip_number_sql(col: str) -> str:
+    parts = " + ".join(
+        f"TRY_CAST(split_part({col}, '.', {i + 1}) AS BIGINT) * {256 ** (3 - i)}" for i in range(4)
+    )
+    return f"CASE WHEN regexp_matches({col}, '{_IPV4_SQL}') THEN {parts} END"
+
+
+_RANGES_SQL = f"""
+r AS (SELECT {_ip_number_sql('first_ip')} AS lo, {_ip_number_sql('last_ip')} AS hi, country_name,
+             region_name, city_name, latitude, longitude FROM ip_ranges)
+"""
+
+GEO_LOOKUP_SQL = _DUCK_DECODE + "," + _RANGES_SQL + f""",
+ips AS (SELECT DISTINCT regexp_extract(message, '^(\\d+\\.\\d+\\.\\d+\\.\\d+)', 1) AS ip FROM p),
+n AS (SELECT ip, {_ip_number_sql('ip')} AS num FROM ips WHERE ip <> '')
+SELECT n.ip, COALESCE(r.country_name, 'Unknown') AS country_name, COALESCE(r.region_name, 'Unknown') AS region_name,
+       COALESCE(r.city_name, 'Unknown') AS city_name, COALESCE(r.latitude, 0.0) AS latitude,
+       COALESCE(r.longitude, 0.0) AS longitude
+FROM n LEFT JOIN r ON n.num BETWEEN r.lo AND r.hi
+"""
+
+ERRORS_BY_COUNTRY_DAY_SQL = _DUCK_DECODE + "," + _RANGES_SQL + f""",
+e AS (SELECT CAST(timezone('UTC', event_time) AS DATE) AS day,
+             regexp_extract(message, '^(\\d+\\.\\d+\\.\\d+\\.\\d+)', 1) AS ip
+      FROM p WHERE event_time IS NOT NULL AND status >= 400 AND status < 500)
+SELECT day, COALESCE(r.country_name, 'Unknown') AS country_name, COUNT(*) AS error_count
+FROM e LEFT JOIN r ON {_ip_number_sql('e.ip')} BETWEEN r.lo AND r.hi GROUP BY 1, 2
+"""

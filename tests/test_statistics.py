@@ -22,6 +22,8 @@ def test_income_jobs_match_sql(spark, sf_dir, duck):
         incomes.run_resample_stats: incomes.RESAMPLE_STATS_SQL,
         incomes.run_mean_interval: incomes.MEAN_INTERVAL_SQL,
         incomes.run_normal_fit_curve: incomes.NORMAL_FIT_CURVE_SQL,
+        incomes.run_score_density: incomes.SCORE_DENSITY_SQL,
+        incomes.run_compare_moments: incomes.COMPARE_MOMENTS_SQL,
     }
     for job, sql in cases.items():
         assert_matches_sql(job(spark, sf_dir), duck, sql)

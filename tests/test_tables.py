@@ -64,6 +64,7 @@ def test_players_match_sql(spark, sf_dir, duck):
     assert_matches_sql(PL.run_age_range_by_band(spark, sf_dir), duck, PL.AGE_RANGE_BY_BAND_SQL)
     assert_matches_sql(PL.run_select_correlated_features(spark, sf_dir), duck, PL.SELECT_CORRELATED_FEATURES_SQL)
     assert_matches_sql(PL.run_split_stratified_players(spark, sf_dir), duck, PL.SPLIT_STRATIFIED_PLAYERS_SQL)
+    assert_matches_sql(PL.run_player_nulls(spark, sf_dir), duck, PL.PLAYER_NULLS_SQL)
 
 
 def test_least_squares_matches_numpy(spark, sf_dir):
@@ -113,6 +114,7 @@ def test_shared_codes_first_row_wins(spark):
 
 def test_tree_lines_match_sql(spark, sf_dir, duck):
     assert_matches_sql(TR.run_fit_tree_lines(spark, sf_dir), duck, TR.FIT_TREE_LINES_SQL)
+    assert_matches_sql(TR.run_compare_tree_regressions(spark, sf_dir), duck, TR.COMPARE_TREE_REGRESSIONS_SQL)
     rows = {r["model"]: r for r in TR.run_compare_tree_regressions(spark, sf_dir).collect()}
     assert rows["log_log"]["scale"] == "log" and 0 <= rows["linear"]["r2"] <= 1
 

@@ -15,6 +15,8 @@ def test_batch_jobs_match_sql(spark, sf_dir, duck):
         weblog.run_top_methods: weblog.TOP_METHODS_SQL,
         weblog.run_unique_ips_exact_per_day: weblog.UNIQUE_IPS_EXACT_PER_DAY_SQL,
         weblog.run_loose_4xx_lines: weblog.LOOSE_4XX_LINES_SQL,
+        weblog.run_geo_lookup: weblog.GEO_LOOKUP_SQL,
+        weblog.run_errors_by_country_day: weblog.ERRORS_BY_COUNTRY_DAY_SQL,
     }
     for job, sql in cases.items():
         assert_matches_sql(job(spark, sf_dir), duck, sql)
