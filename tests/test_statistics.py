@@ -128,3 +128,17 @@ def test_tests_and_intervals_run(spark, sf_dir):
     assert 0 < ks["d_stat"] < 1 and 0 <= ks["p_value"] <= 1
     sw = rows_of(incomes.run_shapiro_normality(spark, sf_dir))
     assert {r[0] for r in sw} == {"Homme", "Femme"}
+
+
+def test_ks_distance_matches_brute_force(spark, sf_dir):
+    import numpy as np
+    from statistics import NormalDist
+
+    df = spark.read.parquet(f"{sf_dir}/incomes.parquet")
+    got = incomes.ks_normality(df).first()
+    x = np.sort(df.toPandas().income.dropna().to_numpy())
+    n, dist = len(x), NormalDist(x.mean(), x.std())
+    cdf = np.array([dist.cdf(v) for v in x])
+    i = np.arange(1, n + 1)
+    assert got["n"] == n
+    assert math.isclose(got["d_stat"], max((i / n - cdf).max(), (cdf - (i - 1) / n).max()), rel_tol=1e-12)
