@@ -143,6 +143,27 @@ def errors_by_country_day(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     return placed.groupBy("day", "country_name").agg(F.sum("n").cast("bigint").alias("error_count"))
 
 
+def status_class_by_day(messages: DataFrame) -> DataFrame:
+    """Responses per UTC day of event time and status class ('2xx' ... '5xx', 'other' for a
+    status outside 200-599 or none)."""
+    decoded = messages.select(W.decode_log_message(F.col("value")).alias("_m")).select("_m.*")
+    rows = decoded.where(F.col("event_time").isNotNull() & F.col("message").isNotNull())
+    status = W.status_code(F.col("message"))
+    klass = F.when((status >= 200) & (status < 600), F.concat((status / 100).cast("int").cast("string"), F.lit("xx")))
+    return rows.groupBy(W.utc_day(F.col("event_time")).alias("day"), F.coalesce(klass, F.lit("other")).alias("status_class")).agg(
+        F.count(F.lit(1)).alias("responses"))
+
+
+def late_messages_by_day(messages: DataFrame, lateness_hours: int = 24) -> DataFrame:
+    """Per UTC day of event time: messages, and those that arrived more than ``lateness_hours``
+    after their event time (the rows a watermark of that length may drop)."""
+    decoded = messages.select("received_at", W.decode_log_message(F.col("value"))["event_time"].alias("event_time"))
+    rows = decoded.where(F.col("event_time").isNotNull())
+    late = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("event_time"))) > F.lit(lateness_hours * 3_600_000_000)
+    return rows.groupBy(W.utc_day(F.col("event_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("late_messages"))
+
+
 # --- jobs over a folder of tables -------------------------------------------------------
 
 
@@ -178,6 +199,14 @@ def run_geo_lookup(spark: SparkSession, base: str) -> DataFrame:
     return geo_lookup_ips(_messages(spark, base), read_table(spark, base, "ip_ranges"))
 
 
+def run_status_class_by_day(spark: SparkSession, base: str) -> DataFrame:
+    return status_class_by_day(_messages(spark, base))
+
+
+def run_late_messages_by_day(spark: SparkSession, base: str) -> DataFrame:
+    return late_messages_by_day(_messages(spark, base))
+
+
 def run_errors_by_country_day(spark: SparkSession, base: str) -> DataFrame:
     return errors_by_country_day(_messages(spark, base), read_table(spark, base, "ip_ranges"))
 
@@ -277,3 +306,16 @@ e AS (SELECT CAST(timezone('UTC', event_time) AS DATE) AS day,
 SELECT day, COALESCE(r.country_name, 'Unknown') AS country_name, COUNT(*) AS error_count
 FROM e LEFT JOIN r ON {_ip_number_sql('e.ip')} BETWEEN r.lo AND r.hi GROUP BY 1, 2
 """
+
+STATUS_CLASS_BY_DAY_SQL = _DUCK_DECODE + """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day,
+       CASE WHEN status >= 200 AND status < 600 THEN CAST(status // 100 AS VARCHAR) || 'xx' ELSE 'other' END AS status_class,
+       COUNT(*) AS responses
+FROM p WHERE event_time IS NOT NULL AND message IS NOT NULL GROUP BY 1, 2
+"""
+
+LATE_MESSAGES_BY_DAY_SQL = _DUCK_DECODE + """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, COUNT(*) AS messages,
+       COUNT(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) > 24 * 3600000000) AS late_messages
+FROM p WHERE event_time IS NOT NULL GROUP BY 1
+"""

@@ -17,6 +17,8 @@ def test_batch_jobs_match_sql(spark, sf_dir, duck):
         weblog.run_loose_4xx_lines: weblog.LOOSE_4XX_LINES_SQL,
         weblog.run_geo_lookup: weblog.GEO_LOOKUP_SQL,
         weblog.run_errors_by_country_day: weblog.ERRORS_BY_COUNTRY_DAY_SQL,
+        weblog.run_status_class_by_day: weblog.STATUS_CLASS_BY_DAY_SQL,
+        weblog.run_late_messages_by_day: weblog.LATE_MESSAGES_BY_DAY_SQL,
     }
     for job, sql in cases.items():
         assert_matches_sql(job(spark, sf_dir), duck, sql)
