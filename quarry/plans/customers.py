@@ -281,7 +281,7 @@ run_profile_clusters = _job(profile_clusters)
 run_segment_customers = _job(segment_customers)
 
 
-# Reference SQL (DuckDB) over a table ``campaign_customers``.
+# Expected results, as DuckDB SQL over a table ``campaign_customers``.
 
 INCOME_HISTOGRAM_SQL = """
 WITH s AS (SELECT Income AS x FROM campaign_customers WHERE Income IS NOT NULL),

@@ -368,7 +368,7 @@ run_ks_normality = _job(ks_normality)
 run_shapiro_normality = _job(shapiro_normality)
 
 
-# Reference SQL (DuckDB) over a table ``incomes``: what the jobs return.
+# Expected results, as DuckDB SQL over a table ``incomes``: what the jobs return.
 
 _H = "('0x' || substr(md5({s}), 1, 13))::BIGINT"
 

@@ -172,7 +172,7 @@ run_split_stratified_players = _job(split_stratified_players)
 run_assemble_player_features = _job(assemble_player_features)
 
 
-# Reference SQL (DuckDB) over a table ``players``.
+# Expected results, as DuckDB SQL over a table ``players``.
 
 _FEATURES = """
 WITH f AS (SELECT *, CASE WHEN club IN ('Arsenal', 'Chelsea', 'Liverpool', 'Manchester City', 'Manchester United',

@@ -74,7 +74,7 @@ def run_compare_tree_regressions(spark: SparkSession, base: str) -> DataFrame:
     return compare_tree_regressions(read_table(spark, base, "orders"))
 
 
-# Reference SQL (DuckDB) over a table ``orders``.
+# Expected results, as DuckDB SQL over a table ``orders``.
 
 _TREES = """
 WITH t AS (SELECT o_custkey, COUNT(*)::DOUBLE AS diam, SUM(o_totalprice)::DOUBLE AS vol FROM orders GROUP BY o_custkey),

@@ -211,7 +211,7 @@ def run_errors_by_country_day(spark: SparkSession, base: str) -> DataFrame:
     return errors_by_country_day(_messages(spark, base), read_table(spark, base, "ip_ranges"))
 
 
-# Reference SQL (DuckDB) over the raw message table: what the batch jobs return.
+# Expected results, as DuckDB SQL over the raw message table: what the batch jobs return.
 
 _DUCK_DECODE = """
   WITH m AS (

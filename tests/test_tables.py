@@ -55,6 +55,7 @@ def test_export_refuses_existing_path(spark, sf_dir):
 
 
 def test_count_parsing(spark):
+    # Made-up upvote texts for the test.
     df = spark.createDataFrame([(" 15",), ("n/a",), ("",), (None,), ("1.2k",), ("15.0",), ("-3",)], "u string")
     assert [r[0] for r in df.select(PR.parse_count(F.col("u"))).collect()] == [15, None, None, None, None, None, -3]
 

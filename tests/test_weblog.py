@@ -47,6 +47,7 @@ def test_log_line_fields(spark):
 
 
 def test_ipv4_parsing(spark):
+    # Made-up addresses for the test: padded, out of range, a host name, IPv6, empty and NULL.
     df = spark.createDataFrame([("10.0.0.1",), (" 10.0.0.1",), ("999.12.4.1",), ("localhost",), ("2001:db8::1",),
                                 ("",), (None,), ("255.255.255.255",)], "ip string")
     got = [r[0] for r in df.select(ipv4_to_long(F.col("ip"))).collect()]
