@@ -66,7 +66,12 @@ def fetch_urls(df: DataFrame, url_col: str = "url", transport: Transport | None
             pdf["error"] = [o[3] for o in out]
             yield pdf
 
-    schema = src.schema.add("status", "int").add("body", "string").add("attempts", "int").add("error", "string")
+    from pyspark.sql import types as T
+
+    schema = T.StructType(src.schema.fields + [
+        T.StructField("status", T.IntegerType()), T.StructField("body", T.StringType()),
+        T.StructField("attempts", T.IntegerType()), T.StructField("error", T.StringType()),
+    ])
     return src.mapInPandas(fetch, schema)
 
 
@@ -87,3 +92,18 @@ def post_json(df: DataFrame, url: str, transport: Transport | None = None, timeo
                     on_failure(record, str(exc))
 
     df.foreachPartition(post)
+
+
+def fetch_json(df: DataFrame, schema: str, url_col: str = "url", transport: Transport | None = None,
+               strict: bool = False, **fetch_options) -> DataFrame:
+    """Fetch each URL and decode its body with ``schema`` into a ``data`` column.
+
+    A failed fetch gives NULL data; with ``strict`` any failed fetch fails the job instead."""
+    from pyspark.sql import functions as F
+
+    fetched = fetch_urls(df, url_col, transport, **fetch_options)
+    if strict:
+        failed = fetched.where(F.col("status") != 200).count()
+        if failed:
+            raise RuntimeError(f"{failed} requests did not return status 200")
+    return fetched.withColumn("data", F.from_json(F.col("body"), schema))
