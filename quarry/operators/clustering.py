@@ -52,22 +52,60 @@ def _nearest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return idx, d2[np.arange(len(x)), idx]
 
 
-def _initial_centers(points: DataFrame, d: int, max_k: int, restarts: int, seed: str) -> dict[int, np.ndarray]:
-    """For each restart, the ``max_k`` rows with the smallest ``h(seed:restart:key)``; a model
-    with k clusters of that restart starts from the first k of them."""
-    # One bounded top-k per restart (each a per-task top-k plus a small merge), in one job.
+def _first_centers(points: DataFrame, d: int, restarts: int, seed: str) -> dict[int, np.ndarray]:
+    """For each restart, the row with the smallest ``h(seed:restart:key)``: one bounded top-1
+    query per restart, all in one job."""
     tops = [
         points.withColumn("_rep", F.lit(r)).withColumn("_h", seeded_hash(seed, F.lit(r), F.col("_key")))
-        .orderBy("_h", "_key").limit(max_k)
+        .orderBy("_h", "_key").limit(1)
         for r in range(1, restarts + 1)
     ]
     union = tops[0]
     for t in tops[1:]:
         union = union.unionByName(t)
-    out: dict[int, list] = {}
-    for row in sorted(union.collect(), key=lambda r: (r["_rep"], r["_h"], r["_key"])):
-        out.setdefault(row["_rep"], []).append([row[f"_x{i}"] for i in range(d)])
-    return {r: np.array(v) for r, v in out.items()}
+    return {row["_rep"]: np.array([[row[f"_x{i}"] for i in range(d)]]) for row in union.collect()}
+
+
+def _seed_centers(points: DataFrame, d: int, max_k: int, restarts: int, seed: str) -> dict[int, np.ndarray]:
+    """k-means++ seeding for every restart at once, up to ``max_k`` centres.
+
+    Step j picks, for every restart, the row maximising ``u ** (1 / w)`` where ``w`` is its squared
+    distance to the nearest chosen centre and ``u`` a uniform number from the seeded hash of
+    (restart, step, key): a D²-weighted draw that is reproducible on any partitioning. Each
+    step is one job whose tasks return one candidate per restart.
+    """
+    chosen = _first_centers(points, d, restarts, seed)
+    spark = points.sparkSession
+    for step in range(2, max_k + 1):
+        bc = spark.sparkContext.broadcast(chosen)
+
+        def best(batches, bc=bc, step=step):
+            import hashlib
+
+            top = {}
+            for pdf in batches:
+                x = _matrix(pdf, d)
+                if not len(x):
+                    continue
+                keys = pdf["_key"].to_numpy()
+                for rep, centers in bc.value.items():
+                    _, w = _nearest(x, centers)
+                    u = np.array([int(hashlib.md5(f"{seed}:{rep}:{step}:{k}".encode()).hexdigest()[:13], 16)
+                                  for k in keys], dtype=float) / float(2**52)
+                    with np.errstate(divide="ignore"):
+                        score = np.where(w > 0, np.log(np.maximum(u, 1e-300)) / np.where(w > 0, w, 1.0), -np.inf)
+                    i = int(np.argmax(score))
+                    if np.isfinite(score[i]) and (rep not in top or score[i] > top[rep][0]):
+                        top[rep] = (float(score[i]), *x[i].tolist())
+            rows = [(rep, *vals) for rep, vals in top.items()]
+            yield pd.DataFrame(rows, columns=["rep", "score"] + [f"_x{i}" for i in range(d)])
+
+        cand = points.mapInPandas(best, "rep int, score double, " + ", ".join(f"_x{i} double" for i in range(d)))
+        picks = cand.groupBy("rep").agg(F.max_by(F.struct(*[F.col(f"_x{i}") for i in range(d)]), F.col("score")).alias("p")).collect()
+        bc.unpersist()
+        for row in picks:
+            chosen[row["rep"]] = np.vstack([chosen[row["rep"]], [row["p"][f"_x{i}"] for i in range(d)]])
+    return chosen
 
 
 def kmeans_sweep(
@@ -91,13 +129,14 @@ def kmeans_sweep(
     # Every iteration scans the points: keep them cached (recomputable from lineage if lost).
     points = _points(df, key, features).na.drop().persist()
     spark = df.sparkSession
-    init = _initial_centers(points, d, max(ks), restarts, seed)
+    init = _seed_centers(points, d, max(ks), restarts, seed)
     models = [(k, r) for k in ks for r in sorted(init) if len(init[r]) >= k]
     centers = {(k, r): init[r][:k].copy() for k, r in models}
     active = set(models)
     iterations = {m: 0 for m in models}
     costs = {m: float("inf") for m in models}
     schema = "model int, cluster int, n bigint, cost double, " + ", ".join(f"s{i} double" for i in range(d))
+    small_partials = points.rdd.getNumPartitions() * sum(k for k, _ in models) <= 200_000
     while True:
         run = sorted(active) if active else sorted(models)
         bc = spark.sparkContext.broadcast({i: centers[m] for i, m in enumerate(run)})
@@ -122,9 +161,14 @@ def kmeans_sweep(
             rows = [(mi, j, n, cost, *s.tolist()) for (mi, j), (n, cost, s) in acc.items()]
             yield pd.DataFrame(rows, columns=["model", "cluster", "n", "cost"] + [f"s{i}" for i in range(d)])
 
-        sums = points.mapInPandas(partials, schema).groupBy("model", "cluster").agg(
-            F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)]
-        ).collect()
+        partial = points.mapInPandas(partials, schema)
+        if small_partials:
+            # Few tasks: their partial sums are collected as they are and combined here.
+            sums = _combine(partial.collect(), d)
+        else:
+            sums = partial.groupBy("model", "cluster").agg(
+                F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)]
+            ).collect()
         bc.unpersist()
         if not active:
             # Final pass: every model's cost at its final centres.
@@ -155,6 +199,19 @@ def kmeans_sweep(
     return best
 
 
+def _combine(rows, d: int) -> list[dict]:
+    """Sum partial (model, cluster) rows from several tasks."""
+    acc: dict = {}
+    for r in rows:
+        cur = acc.setdefault((r["model"], r["cluster"]), {"model": r["model"], "cluster": r["cluster"], "n": 0, "cost": 0.0,
+                                                          **{f"s{i}": 0.0 for i in range(d)}})
+        cur["n"] += r["n"]
+        cur["cost"] += r["cost"]
+        for i in range(d):
+            cur[f"s{i}"] += r[f"s{i}"]
+    return list(acc.values())
+
+
 def assign_clusters(df: DataFrame, key: str, features: Sequence[str], models: dict[str, np.ndarray]) -> DataFrame:
     """Nearest-centre label of every row with complete features, for each named model:
     ``(key, model, cluster)``."""
