@@ -70,25 +70,29 @@ def order_statistics(
         lo = -math.inf if open_lo else float(sketch[grp][lo_l])
         hi = math.inf if open_hi else float(sketch[grp][hi_l])
         brackets.append([bid, grp, k, lo, hi])
+    gkey = _group_key([F.col(b) for b in by])
     for _ in range(2):
-        exprs, flags = [], []
-        for bid, grp, k, lo, hi in brackets:
-            g = _group_match(by, grp)
-            inside = g & (col >= F.lit(lo)) & (col <= F.lit(hi))
-            exprs += [F.count_if(g & (col < F.lit(lo))).alias(f"b{bid}"), F.count_if(inside).alias(f"i{bid}")]
-            flags.append(F.when(inside, F.lit(bid)))
-        row = src.agg(*exprs).first()
+        spec = _bracket_map(brackets)
+        # Each row meets only its own group's brackets (a map lookup), not every bracket.
+        mine = src.select(col.alias("_x"), F.explode(F.element_at(spec, gkey)).alias("_b"))
+        counts = mine.groupBy(F.col("_b.bid").alias("bid")).agg(
+            F.count_if(F.col("_x") < F.col("_b.lo")).alias("below"),
+            F.count_if((F.col("_x") >= F.col("_b.lo")) & (F.col("_x") <= F.col("_b.hi"))).alias("inside"),
+        ).collect()
+        stats = {r["bid"]: (r["below"], r["inside"]) for r in counts}
         bad = False
         for br in brackets:
-            bid, k = br[0], br[2]
-            below, inside_n = row[f"b{bid}"], row[f"i{bid}"]
-            if not (below <= k < below + inside_n):
+            below_n, inside_n = stats.get(br[0], (0, 0))
+            if not (below_n <= br[2] < below_n + inside_n):
                 br[3], br[4] = -math.inf, math.inf
                 bad = True
         if not bad:
             break
-    below = {br[0]: row[f"b{br[0]}"] for br in brackets}
-    inside = src.select(col.alias("_x"), F.explode(F.filter(F.array(*flags), lambda v: v.isNotNull())).alias("_bid"))
+    below = {br[0]: stats[br[0]][0] for br in brackets}
+    spec = _bracket_map(brackets)
+    inside = src.select(col.alias("_x"), F.explode(F.element_at(spec, gkey)).alias("_b")).where(
+        (F.col("_x") >= F.col("_b.lo")) & (F.col("_x") <= F.col("_b.hi"))
+    ).select("_x", F.col("_b.bid").alias("_bid"))
     ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy("_bid").orderBy("_x")) - 1)
     target = F.create_map(*[F.lit(v) for br in brackets for v in (br[0], br[2] - below[br[0]])])
     picked = ranked.where(F.col("_r") == F.element_at(target, F.col("_bid"))).select("_bid", "_x").collect()
@@ -96,6 +100,26 @@ def order_statistics(
     return {(br[1], br[2]): by_bid[br[0]] for br in brackets}
 
 
+def _group_key(cols: Sequence[Column]) -> Column:
+    """Text key of a group (NULL parts kept apart from any text); a constant without groups."""
+    if not cols:
+        return F.lit("")
+    return F.concat_ws("\u0001", *[F.coalesce(c.cast("string"), F.lit("\u0000")) for c in cols])
+
+
+def _group_key_value(grp: tuple) -> str:
+    return "\u0001".join("\u0000" if v is None else (str(v).lower() if isinstance(v, bool) else str(v)) for v in grp)
+
+
+def _bracket_map(brackets) -> Column:
+    """Map from group key to that group's brackets ``array<struct<bid, lo, hi>>``."""
+    per_group: dict[str, list] = {}
+    for bid, grp, _k, lo, hi in brackets:
+        per_group.setdefault(_group_key_value(grp), []).append(
+            F.struct(F.lit(bid).alias("bid"), F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi")))
+    return F.create_map(*[x for key, items in per_group.items() for x in (F.lit(key), F.array(*items))])
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
