@@ -8,7 +8,6 @@ components.
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 import pandas as pd
