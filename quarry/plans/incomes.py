@@ -514,3 +514,35 @@ SELECT t.law, t.stat, t.theoretical, CASE t.stat WHEN 'mean' THEN o.mean WHEN 'v
        WHEN 'skewness' THEN o.m3 / pow(o.m2, 1.5) ELSE o.m4 / (o.m2 * o.m2) - 3 END AS observed
 FROM t JOIN o USING (law)
 """
+
+# Theoretical quantiles of the five laws at the comparison levels, as a constant table.
+_THEORY_ROWS = ", ".join(f"('{law}', {p}, {law_quantile(law, p)!r})" for law in LAWS for p in COMPARE_LEVELS)
+
+COMPARE_QUANTILES_SQL = _COMPARED + f""",
+q AS (SELECT law, quantile_cont(v, [{", ".join(str(p) for p in COMPARE_LEVELS)}]) AS qs FROM c GROUP BY law),
+o AS (SELECT law, [{", ".join(str(p) for p in COMPARE_LEVELS)}][i] AS level, qs[i] AS observed
+      FROM q, range(1, {len(COMPARE_LEVELS) + 1}) r(i)),
+t(law, level, theoretical) AS (VALUES {_THEORY_ROWS})
+SELECT o.law, o.level::DOUBLE AS level, o.observed, t.theoretical FROM o JOIN t ON o.law = t.law AND abs(o.level - t.level) < 1e-12
+"""
+
+_DENSITY_AT = """CASE g.law
+  WHEN 'binomial' THEN CASE WHEN {k} >= 0 AND {k} <= 10
+       THEN exp(lgamma(11) - lgamma({k} + 1) - lgamma(11 - {k})) * pow(0.5, 10) ELSE 0.0 END
+  WHEN 'poisson' THEN CASE WHEN {k} >= 0 THEN exp(-3 + {k} * ln(3) - lgamma({k} + 1)) ELSE 0.0 END
+  WHEN 'geometric' THEN CASE WHEN {k} >= 1 THEN pow(0.5, {k} - 1) * 0.5 ELSE 0.0 END
+  WHEN 'exponential' THEN CASE WHEN {x} >= 0 THEN exp(-{x}) ELSE 0.0 END
+  ELSE exp(-0.5 * {x} * {x}) / sqrt(2 * pi()) END"""
+
+COMPARE_HISTOGRAM_SQL = _COMPARED + """,
+st AS (SELECT law, MIN(v) AS lo, MAX(v) AS hi, COUNT(*) AS n, (MAX(v) - MIN(v)) / 20 AS w FROM c GROUP BY law),
+b AS (SELECT c.law, CASE WHEN w <= 0 THEN 1 ELSE LEAST(FLOOR((v - lo) / w)::INTEGER + 1, 20) END AS bin
+      FROM c JOIN st USING (law)),
+cnt AS (SELECT law, bin, COUNT(*) AS k FROM b GROUP BY law, bin),
+g AS (SELECT st.*, r.bin, lo + (r.bin - 0.5) * w AS center FROM st, range(1, 21) r(bin))
+SELECT g.law, g.bin::INTEGER AS bin, g.center, COALESCE(cnt.k, 0) / (g.n * g.w) AS observed_density,
+       """ + _DENSITY_AT.format(k="floor(g.center + 0.5)", x="g.center") + """ AS law_density,
+       CASE g.law WHEN 'binomial' THEN exp(-0.5 * pow((g.center - 5) / sqrt(2.5), 2)) / sqrt(2 * pi() * 2.5)
+                  WHEN 'poisson' THEN exp(-0.5 * pow((g.center - 3) / sqrt(3), 2)) / sqrt(2 * pi() * 3) END AS normal_approx
+FROM g LEFT JOIN cnt ON cnt.law = g.law AND cnt.bin = g.bin
+"""

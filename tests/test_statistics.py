@@ -24,6 +24,8 @@ def test_income_jobs_match_sql(spark, sf_dir, duck):
         incomes.run_normal_fit_curve: incomes.NORMAL_FIT_CURVE_SQL,
         incomes.run_score_density: incomes.SCORE_DENSITY_SQL,
         incomes.run_compare_moments: incomes.COMPARE_MOMENTS_SQL,
+        incomes.run_compare_quantiles: incomes.COMPARE_QUANTILES_SQL,
+        incomes.run_compare_histogram: incomes.COMPARE_HISTOGRAM_SQL,
     }
     for job, sql in cases.items():
         assert_matches_sql(job(spark, sf_dir), duck, sql)
