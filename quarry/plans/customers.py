@@ -310,3 +310,57 @@ DESCRIBE_CUSTOMERS_SQL = "\nUNION ALL\n".join(
     f"quantile_cont({c}, 0.75) AS q75, MAX({c})::DOUBLE AS max FROM campaign_customers"
     for c in _NUMERIC_COLUMNS
 )
+
+_SHARED = " + ".join(f"CASE WHEN q.{c} IS NOT NULL AND d.{c} IS NOT NULL THEN 1 ELSE 0 END" for c in KNN_COLUMNS)
+_SQUARES = " + ".join(f"COALESCE(pow(q.{c} - d.{c}, 2), 0)" for c in KNN_COLUMNS)
+
+_FEATURES = f"""
+WITH b AS (SELECT *, TRY_STRPTIME(trim(Dt_Customer), '%d-%m-%Y')::DATE AS enrolled FROM campaign_customers),
+t AS (SELECT *, date_diff('day', enrolled, (SELECT MAX(enrolled) FROM b))::INTEGER AS Customer_Tenure FROM b),
+q AS (SELECT * FROM t WHERE Income IS NULL),
+d AS (SELECT * FROM t WHERE Income IS NOT NULL),
+pairs AS (SELECT q.ID AS qid, d.ID AS did, d.Income AS y, ({_SHARED}) AS s, ({_SQUARES}) AS ss FROM q, d),
+ranked AS (SELECT qid, y, ROW_NUMBER() OVER (PARTITION BY qid ORDER BY sqrt({len(KNN_COLUMNS)}.0 / s * ss), did) AS rn
+           FROM pairs WHERE s > 0),
+fills AS (SELECT qid, AVG(y) AS fill FROM ranked WHERE rn <= 5 GROUP BY qid),
+inc AS (SELECT t.ID, COALESCE(t.Income, fills.fill, (SELECT AVG(Income) FROM d)) AS Income
+        FROM t LEFT JOIN fills ON fills.qid = t.ID),
+f AS (
+  SELECT t.ID,
+         CASE WHEN Education = 'Basic' THEN 'Under Graduate' ELSE 'Post Graduate' END AS Education,
+         CASE WHEN Marital_Status IN ('Married', 'Together') THEN 'Relationship'
+              WHEN Marital_Status IN ('Divorced', 'Widow', 'Alone', 'YOLO', 'Absurd') THEN 'Single'
+              ELSE Marital_Status END AS Marital_Status,
+         inc.Income, Customer_Tenure, (2025 - Year_Birth)::INTEGER AS Age,
+         ({" + ".join(f"COALESCE({c}, 0)" for c in MNT)})::BIGINT AS Expenses,
+         (COALESCE(Kidhome, 0) + COALESCE(Teenhome, 0))::INTEGER AS kids,
+         ({" + ".join(f"COALESCE({c}, 0)" for c in PURCHASES)})::INTEGER AS NumTotalPurchases,
+         ({" + ".join(f"COALESCE({c}, 0)" for c in ACCEPTED)})::INTEGER AS Accepted,
+         Recency, NumWebVisitsMonth, Complain, Response
+  FROM t JOIN inc USING (ID))
+"""
+
+IMPUTE_INCOME_KNN_SQL = _FEATURES + "SELECT ID, Income FROM inc"
+
+CUSTOMER_FEATURES_SQL = _FEATURES + """
+SELECT ID, Education, Marital_Status, Education || ' - ' || Marital_Status AS Education_Marital, Income,
+       Customer_Tenure, Age, Expenses, kids, NumTotalPurchases, Accepted, Recency, NumWebVisitsMonth, Complain, Response
+FROM f
+"""
+
+STANDARDIZE_FEATURES_SQL = _FEATURES + ", z AS (SELECT ID, " + ", ".join(
+    f"{'ln(1 + Income)' if c == 'Income' else c}::DOUBLE AS {c}" for c in CLUSTER_FEATURES) + " FROM f)\nSELECT ID, " + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN NULL WHEN stddev_pop({c}) OVER () = 0 THEN 0.0 "
+    f"ELSE ({c} - AVG({c}) OVER ()) / stddev_pop({c}) OVER () END AS {c}" for c in CLUSTER_FEATURES) + " FROM z"
+
+FEATURE_SHAPE_SQL = _FEATURES + "\n" + "UNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, m3 / pow(m2, 1.5) AS skewness, m4 / (m2 * m2) - 3 AS kurtosis,
+       CASE WHEN abs(m3 / pow(m2, 1.5)) <= 0.5 THEN 'symmetric' WHEN abs(m3 / pow(m2, 1.5)) <= 1 THEN 'moderate'
+            ELSE 'high' END AS skew_class
+FROM (SELECT AVG(pow({c} - mu, 2)) AS m2, AVG(pow({c} - mu, 3)) AS m3, AVG(pow({c} - mu, 4)) AS m4
+      FROM f, (SELECT AVG({c}) AS mu FROM f) WHERE {c} IS NOT NULL)
+""" for c in CLUSTER_FEATURES)
+
+CORRELATION_MATRIX_SQL = _FEATURES + "\n" + "UNION ALL\n".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, corr({a}, {b}) AS r FROM f\n"
+    for i, a in enumerate(CORRELATION_COLUMNS) for b in CORRELATION_COLUMNS[i + 1:])

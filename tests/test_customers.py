@@ -12,6 +12,11 @@ def test_profiles_match_sql(spark, sf_dir, duck):
     assert_matches_sql(C.run_income_histogram(spark, sf_dir), duck, C.INCOME_HISTOGRAM_SQL)
     assert_matches_sql(C.run_income_kde(spark, sf_dir), duck, C.INCOME_KDE_SQL)
     assert_matches_sql(C.run_describe_customers(spark, sf_dir), duck, C.DESCRIBE_CUSTOMERS_SQL)
+    assert_matches_sql(C.run_impute_income_knn(spark, sf_dir), duck, C.IMPUTE_INCOME_KNN_SQL)
+    assert_matches_sql(C.run_customer_features(spark, sf_dir), duck, C.CUSTOMER_FEATURES_SQL)
+    assert_matches_sql(C.run_standardize_features(spark, sf_dir), duck, C.STANDARDIZE_FEATURES_SQL)
+    assert_matches_sql(C.run_feature_shape(spark, sf_dir), duck, C.FEATURE_SHAPE_SQL)
+    assert_matches_sql(C.run_correlation_matrix(spark, sf_dir), duck, C.CORRELATION_MATRIX_SQL)
 
 
 def test_knn_impute_matches_brute_force(spark):
