@@ -364,3 +364,15 @@ FROM (SELECT AVG(pow({c} - mu, 2)) AS m2, AVG(pow({c} - mu, 3)) AS m3, AVG(pow({
 CORRELATION_MATRIX_SQL = _FEATURES + "\n" + "UNION ALL\n".join(
     f"SELECT '{a}' AS col_a, '{b}' AS col_b, corr({a}, {b}) AS r FROM f\n"
     for i, a in enumerate(CORRELATION_COLUMNS) for b in CORRELATION_COLUMNS[i + 1:])
+
+_ALL_COLUMNS = ["ID", "Year_Birth", "Education", "Marital_Status", "Income", "Kidhome", "Teenhome", "Dt_Customer",
+                "Recency", *MNT, *PURCHASES, "NumWebVisitsMonth", "AcceptedCmp3", "AcceptedCmp4", "AcceptedCmp5",
+                "AcceptedCmp1", "AcceptedCmp2", "Complain", "Z_CostContact", "Z_Revenue", "Response"]
+
+CUSTOMER_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name,
+       CASE typeof(ANY_VALUE({c})) WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+            WHEN 'VARCHAR' THEN 'string' ELSE lower(typeof(ANY_VALUE({c}))) END AS data_type,
+       COUNT({c}) AS non_null_count, COUNT(*) AS row_count,
+       CASE WHEN typeof(ANY_VALUE({c})) IN ('BIGINT', 'INTEGER', 'DOUBLE') THEN 'quantitative' ELSE 'qualitative' END AS kind
+FROM campaign_customers""" for c in _ALL_COLUMNS)
