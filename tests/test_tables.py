@@ -124,3 +124,27 @@ def test_customer_profile_counts(spark, sf_dir):
     prof = {r["column_name"]: r for r in C.run_customer_profile(spark, sf_dir).collect()}
     assert prof["Income"]["kind"] == "quantitative" and prof["Education"]["kind"] == "qualitative"
     assert prof["Income"]["data_type"] == "double" and prof["Income"]["non_null_count"] <= prof["ID"]["row_count"]
+
+
+def test_assembled_player_features_match_pandas(spark, sf_dir):
+    import numpy as np
+
+    players = read_table(spark, sf_dir, "players")
+    got = {r["player_id"]: r["features"] for r in PL.assemble_player_features(players).collect()}
+    f = PL.with_player_features(players).toPandas()
+    split = PL.split_stratified_players(players).toPandas()
+    f = f.merge(split, on="player_id")
+    train = f[f.subset == "train"]
+    for _, row in f.iterrows():
+        vec = []
+        for c in PL.CATEGORICAL:
+            values = train[c].tolist()
+            cats = sorted({v for v in values if v is not None and v == v}) + ([None] if any(v is None or v != v for v in values) else [])
+            use = cats[1:] if len(cats) == 2 else cats
+            v = row[c]
+            missing = v is None or v != v
+            vec += [1.0 if ((cat is None and missing) or (cat is not None and not missing and v == cat)) else 0.0 for cat in use]
+        for c in PL.NUMERIC:
+            v = row[c]
+            vec.append(float(train[c].astype(float).mean()) if v is None or v != v else float(v))
+        assert np.allclose(got[row["player_id"]], vec)
