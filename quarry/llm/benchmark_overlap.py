@@ -90,7 +90,8 @@ def mark_overlaps(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     added = T.StructType.fromDDL("n_words long, n_hit long, spans array<struct<start: long, end: long>>, items array<string>")
     kept = [c for c in docs.columns if c not in added.names and c != text_col]
     rows = docs.select(F.col(f"`{text_col}`"), *(F.col(f"`{c}`") for c in kept), digest.alias("_key"))
-    rows = rows.join(candidates.withColumnRenamed("key", "_key"), "_key", "left").drop("_key")
+    # The candidates grow with the corpus, so both sides are shuffled whatever their size today.
+    rows = rows.join(candidates.withColumnRenamed("key", "_key").hint("merge"), "_key", "left").drop("_key")
     out = T.StructType([*(docs.schema[c] for c in ([text_col] if keep_text else []) + kept), *added])
     marked = rows.mapInArrow(lambda b: _extend(b, keep_text), out)
     return marked.select(*(F.col(f"`{c}`") for c in docs.columns if c in out.names and c not in added.names), *added.names)
