@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in blocks of about this many bytes, which bounds the temporary arrays.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -53,19 +53,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_powers: dict[int, np.ndarray] = {}
-
-
 def _power_table(base: np.uint64, n: int) -> np.ndarray:
-    """1, base, base^2 ... modulo 2^64, at least n values; kept for the next batch."""
-    table = _powers.get(int(base))
-    if table is None or len(table) < n:
-        table = np.full(max(n, BLOCK_BYTES + 1), base, dtype=np.uint64)
-        table[0] = 1
-        table = np.cumprod(table, dtype=np.uint64)
-        if n <= 16 * BLOCK_BYTES:
-            _powers[int(base)] = table
-    return table
+    """1, base, base^2 ... modulo 2^64: n values."""
+    table = np.full(n, base, dtype=np.uint64)
+    table[:1] = 1
+    return np.cumprod(table, dtype=np.uint64)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,12 +83,16 @@ def hashed_words(texts: pa.Array, inside: np.ndarray) -> Iterator[Words]:
     """Hash the words of every text, block by block. ``inside`` says which bytes belong to words
     (:data:`SPACED` or :data:`ALPHANUMERIC`); A-Z count as a-z. Null and blank texts have none."""
     data, offsets = text_bytes(texts)
-    for i, j in blocks(offsets):
+    ranges = list(blocks(offsets))
+    # Local to this call: what module globals hold would outlive the task in a reused Python worker.
+    longest = max((int(offsets[j] - offsets[i]) for i, j in ranges), default=0) + 1
+    powers, inverses = _power_table(_BASE, longest), _power_table(_INVERSE, longest)
+    for i, j in ranges:
         own = offsets[i : j + 1] - offsets[i]
-        yield Words(i, *_hash_block(_LOWER[data[offsets[i] : offsets[j]]], own, inside))
+        yield Words(i, *_hash_block(_LOWER[data[offsets[i] : offsets[j]]], own, inside, powers, inverses))
 
 
-def _hash_block(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_block(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, powers: np.ndarray, inverses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     word = np.zeros(len(data) + 2, dtype=bool)
     word[1:-1] = inside[data]
     begins = word[1:-1] & ~word[:-2]
@@ -108,8 +104,8 @@ def _hash_block(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tu
     first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     # Difference of prefix sums of byte * base^position, moved back to position 0.
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
-    hashes = (sums[last] - sums[first]) * _power_table(_INVERSE, len(data) + 1)[first]
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
+    hashes = (sums[last] - sums[first]) * inverses[first]
     return np.searchsorted(first, offsets), mixed(hashes + (last - first).astype(np.uint64))
 
 
