@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame, label: str = "components") -> DataFra
     edges with a null are left out. Nodes that only have loops are not returned.
     """
     spark = edges.sparkSession
-    edges = edges.toDF("u", "v").where("u <> v")
+    # Each step reads the edges more than once; the caller's plan should run only once.
+    edges = materialize(edges.toDF("u", "v").where("u <> v"), spark, label)
     before = None
     while True:
         edges = materialize(_small_star(_large_star(edges)), spark, label)

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,22 +81,25 @@ def _sketch(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
             ], names=["id", "n_shingles", "content", "signature"])
 
 
-def _chunk_keys():
-    """All chunks of a signature with every choice of ERRORS = 1 values left out."""
+def _chunk_keys() -> Column:
+    """All chunks of a signature with every choice of ERRORS = 1 values left out. A key's last four
+    bits are its chunk's number."""
     value = [F.get("signature", F.lit(i)) for i in range(VALUES)]
     keys = []
-    for chunk in range(0, VALUES, CHUNK_VALUES):
-        for out in range(chunk, chunk + CHUNK_VALUES):
-            keys.append(F.xxhash64(F.lit(out), *(value[i] for i in range(chunk, chunk + CHUNK_VALUES) if i != out)))
+    for chunk in range(CHUNKS):
+        own = range(chunk * CHUNK_VALUES, (chunk + 1) * CHUNK_VALUES)
+        keys += [F.xxhash64(F.lit(out), *(value[i] for i in own if i != out)).bitwiseAND(~15).bitwiseOR(chunk) for out in own]
     return F.array(*keys)
 
 
 def _candidate_edges(nodes: DataFrame) -> DataFrame:
     """Pairs of nodes with a common key, each node with one other of the key's nodes."""
     keyed = nodes.select("node", F.explode(_chunk_keys()).alias("key"))
-    # Which node is the partner differs from key to key, so one odd node can't keep others apart.
-    chosen = keyed.groupBy("key").agg(F.min(F.col("node").bitwiseXOR(F.col("key"))).alias("least"), F.count("*").alias("n")).where("n > 1")
-    pairs = keyed.join(chosen, "key").select("node", F.col("least").bitwiseXOR(F.col("key")).alias("partner"))
+    # The partner is the least node in an order that differs from chunk to chunk, so one odd node
+    # can't keep others apart, and a large family has few partners.
+    order = F.xxhash64(F.col("key").bitwiseAND(15))
+    chosen = keyed.groupBy("key").agg(F.min(F.col("node").bitwiseXOR(order)).alias("least"), F.count("*").alias("n")).where("n > 1")
+    pairs = keyed.join(chosen, "key").select("node", F.col("least").bitwiseXOR(order).alias("partner"))
     pairs = pairs.where("node <> partner").select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct()
     signed = nodes.select("node", "signature")
     both = pairs.join(signed.toDF("a", "left"), "a").join(signed.toDF("b", "right"), "b")
@@ -177,7 +180,8 @@ def find_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, id_col:
     members = materialize(members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), spark, "family-members")
 
     # Every pair of blocks meets in one group, so a large family is spread over many tasks.
-    texts = members.join(rows.where("text is not null"), "id")
+    # Members grow with the corpus, so both sides are shuffled whatever their size today.
+    texts = members.hint("merge").join(rows.where("text is not null"), "id")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     dealt = texts.select("component", "node", "content", "block", "text", other)
     dealt = dealt.select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "content", "block", "text")
