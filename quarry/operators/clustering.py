@@ -131,12 +131,13 @@ def kmeans_sweep(
     spark = df.sparkSession
     init = _seed_centers(points, d, max(ks), restarts, seed)
     models = [(k, r) for k in ks for r in sorted(init) if len(init[r]) >= k]
+    if missing := set(ks) - {k for k, _ in models}:
+        raise ValueError(f"there are fewer distinct rows than clusters for k in {sorted(missing)}")
     centers = {(k, r): init[r][:k].copy() for k, r in models}
     active = set(models)
     iterations = {m: 0 for m in models}
     costs = {m: float("inf") for m in models}
     schema = "model int, cluster int, n bigint, cost double, " + ", ".join(f"s{i} double" for i in range(d))
-    small_partials = points.rdd.getNumPartitions() * sum(k for k, _ in models) <= 200_000
     while True:
         run = sorted(active) if active else sorted(models)
         bc = spark.sparkContext.broadcast({i: centers[m] for i, m in enumerate(run)})
@@ -162,13 +163,9 @@ def kmeans_sweep(
             yield pd.DataFrame(rows, columns=["model", "cluster", "n", "cost"] + [f"s{i}" for i in range(d)])
 
         partial = points.mapInPandas(partials, schema)
-        if small_partials:
-            # Few tasks: their partial sums are collected as they are and combined here.
-            sums = _combine(partial.collect(), d)
-        else:
-            sums = partial.groupBy("model", "cluster").agg(
-                F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)]
-            ).collect()
+        sums = partial.groupBy("model", "cluster").agg(
+            F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)]
+        ).collect()
         bc.unpersist()
         if not active:
             # Final pass: every model's cost at its final centres.
@@ -188,8 +185,10 @@ def kmeans_sweep(
             moved = float(np.abs(new[m] - centers[m]).max()) if len(new[m]) else 0.0
             centers[m] = new[m]
             costs[m] = cost_now[m]
-            if moved <= tol or iterations[m] >= max_iter:
+            if moved <= tol:
                 active.discard(m)
+            elif iterations[m] >= max_iter:
+                raise RuntimeError(f"k-means with k={m[0]} still moves after {max_iter} iterations")
     points.unpersist()
     best: dict[int, KMeansModel] = {}
     for (k, r) in models:
@@ -199,19 +198,6 @@ def kmeans_sweep(
     return best
 
 
-def _combine(rows, d: int) -> list[dict]:
-    """Sum partial (model, cluster) rows from several tasks."""
-    acc: dict = {}
-    for r in rows:
-        cur = acc.setdefault((r["model"], r["cluster"]), {"model": r["model"], "cluster": r["cluster"], "n": 0, "cost": 0.0,
-                                                          **{f"s{i}": 0.0 for i in range(d)}})
-        cur["n"] += r["n"]
-        cur["cost"] += r["cost"]
-        for i in range(d):
-            cur[f"s{i}"] += r[f"s{i}"]
-    return list(acc.values())
-
-
 def assign_clusters(df: DataFrame, key: str, features: Sequence[str], models: dict[str, np.ndarray]) -> DataFrame:
     """Nearest-centre label of every row with complete features, for each named model:
     ``(key, model, cluster)``."""

@@ -97,7 +97,7 @@ def linear_fit_on_arrays(train: DataFrame, features: str, target: str, width: in
     data = train.select(to_vec(F.col(features)).alias("_features"), F.col(target).cast("double").alias("_label"))
     model = LinearRegression(
         featuresCol="_features", labelCol="_label", regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
-        standardization=False, solver="auto",
+        standardization=False, solver="normal",
     ).fit(data)
     names = [f"_f{i}" for i in range(width)]
     return LinearFit(names, [float(b) for b in model.coefficients.toArray()], float(model.intercept), int(data.count()))

@@ -9,6 +9,7 @@ The transport is injectable so jobs can be tested without a network: it is a cal
 from __future__ import annotations
 
 import json
+import logging
 import random
 import time
 import urllib.request
@@ -75,21 +76,32 @@ def fetch_urls(df: DataFrame, url_col: str = "url", transport: Transport | None
     return src.mapInPandas(fetch, schema)
 
 
-def post_json(df: DataFrame, url: str, transport: Transport | None = None, timeout: float = 5.0,
-              on_failure: Callable[[dict, str], None] | None = None) -> None:
-    """POST every row as a JSON object; a non-200 answer or an error is logged, not retried."""
+def post_json(df: DataFrame, url: str, transport: Transport | None = None, timeout: float = 5.0, attempts: int = 5,
+              backoff: tuple[float, float] = (1.0, 2.0), sleep=time.sleep) -> None:
+    """POST every row as a JSON object, at least once.
+
+    Each failure is logged and tried again; after ``attempts`` of them the task fails, so that
+    Spark repeats it, or the stream its batch, and no record is lost."""
     send = transport or urllib_transport
 
+    def post_row(record: dict) -> None:
+        body, error = json.dumps(record, default=str).encode(), ""
+        for attempt in range(1, attempts + 1):
+            try:
+                status, _ = send("POST", url, body, timeout)
+                if status == 200:
+                    return
+                error = f"status {status}"
+            except Exception as exc:  # a timeout or connection error is one failed attempt
+                error = f"{type(exc).__name__}: {exc}"
+            logging.getLogger("quarry.http").warning("POST %s, attempt %d of %d: %s", url, attempt, attempts, error)
+            if attempt < attempts:
+                sleep(random.uniform(*backoff))
+        raise RuntimeError(f"POST {url} failed {attempts} times: {error}")
+
     def post(rows):
         for row in rows:
-            record = row.asDict(recursive=True)
-            try:
-                status, _ = send("POST", url, json.dumps(record, default=str).encode(), timeout)
-                if status != 200 and on_failure:
-                    on_failure(record, f"status {status}")
-            except Exception as exc:  # logged and skipped: the sink is at least once, not exactly once
-                if on_failure:
-                    on_failure(record, str(exc))
+            post_row(row.asDict(recursive=True))
 
     df.foreachPartition(post)
 
@@ -103,7 +115,7 @@ def fetch_json(df: DataFrame, schema: str, url_col: str = "url", transport: Tran
 
     fetched = fetch_urls(df, url_col, transport, **fetch_options)
     if strict:
-        failed = fetched.where(F.col("status") != 200).count()
-        if failed:
-            raise RuntimeError(f"{failed} requests did not return status 200")
+        # Checked as the rows are computed, so that no URL is fetched twice.
+        failure = F.raise_error(F.concat(F.lit("no status 200 from "), F.col(url_col), F.lit(": "), F.coalesce("error", F.lit("unknown error"))))
+        fetched = fetched.withColumn("body", F.when(F.col("status") == 200, F.col("body")).otherwise(failure))
     return fetched.withColumn("data", F.from_json(F.col("body"), schema))

@@ -20,8 +20,7 @@ def read_topic(
     starting: str = "earliest",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Subscribe to ``topic`` as a stream of ``(msg_key, value, topic, partition, offset,
-    received_at)`` with key and value decoded as UTF-8."""
+    """Subscribe to ``topic`` as a stream of messages, with the columns of :func:`decode_records`."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
@@ -30,8 +29,15 @@ def read_topic(
     )
     if options:
         reader = reader.options(**options)
-    raw = reader.load()
-    return raw.select(
+    return decode_records(reader.load())
+
+
+def decode_records(records: DataFrame) -> DataFrame:
+    """Messages from a Kafka source's records: ``(msg_id, msg_key, value, topic, partition, offset,
+    received_at)``, with key and value decoded as UTF-8. ``msg_id`` is made of topic, partition and
+    offset, so it stays the same when a message is read again."""
+    return records.select(
+        F.concat_ws("-", "topic", "partition", "offset").alias("msg_id"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("value"),
         "topic",
