@@ -93,9 +93,11 @@ def order_statistics(
     inside = src.select(col.alias("_x"), F.explode(F.element_at(spec, gkey)).alias("_b")).where(
         (F.col("_x") >= F.col("_b.lo")) & (F.col("_x") <= F.col("_b.hi"))
     ).select("_x", F.col("_b.bid").alias("_bid"))
-    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy("_bid").orderBy("_x")) - 1)
-    target = F.create_map(*[F.lit(v) for br in brackets for v in (br[0], br[2] - below[br[0]])])
-    picked = ranked.where(F.col("_r") == F.element_at(target, F.col("_bid"))).select("_bid", "_x").collect()
+    # Equal values are counted before they are ranked, so a value that most rows share is one row.
+    tied = inside.groupBy("_bid", "_x").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = tied.withColumn("_to", F.sum("_n").over(Window.partitionBy("_bid").orderBy("_x")))
+    target = F.element_at(F.create_map(*[F.lit(v) for br in brackets for v in (br[0], br[2] - below[br[0]])]), F.col("_bid"))
+    picked = ranked.where((target < F.col("_to")) & (target >= F.col("_to") - F.col("_n"))).select("_bid", "_x").collect()
     by_bid = {r["_bid"]: r["_x"] for r in picked}
     return {(br[1], br[2]): by_bid[br[0]] for br in brackets}
 

@@ -7,7 +7,7 @@ tests. Kafka sinks are at-least-once; consumers are expected to be idempotent.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +81,24 @@ def write_topic(df: DataFrame, servers: str, topic: str, key: Column | None = No
     out.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
+Publish = Callable[[DataFrame, int], None]
+
+
+def to_topic(servers: str, topic: str) -> Publish:
+    """Publisher of a stream's batches of ``key`` and ``value`` to a topic, at least once."""
+    return lambda messages, batch_id: write_topic(messages, servers, topic, F.col("key"), F.col("value"))
+
+
+def to_folder(path: str) -> Publish:
+    """The same to a folder of Parquet files, for consumers without a broker. A batch that is
+    replayed replaces its own messages."""
+
+    def publish(messages: DataFrame, batch_id: int) -> None:
+        messages.select("key", "value").write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+    return publish
+
+
 def stream_to_topic(sdf: DataFrame, servers: str, topic: str, checkpoint: str, key: Column | None = None,
                     value: Column | None = None, mode: str = "append"):
     """Publish a streaming DataFrame to a topic with a checkpoint (at-least-once)."""

@@ -16,6 +16,7 @@ from quarry.operators.inference import ks_normality
 from quarry.plans import accidents, bus, pages, weblog
 from quarry.sources import http
 from quarry.sources.topics import decode_records
+from quarry.streaming import jobs
 
 KAFKA = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
 
@@ -77,3 +78,26 @@ def test_accident_reports_read_the_accidents_once(spark, sf_dir):
     rows = spark.read.parquet(f"{sf_dir}/accidents.parquet")
     plan = accidents.accident_reports(rows)._jdf.queryExecution().optimizedPlan().toString()
     assert "Road_Type" in plan and "Number_of_Casualties" not in plan
+
+
+def test_streams_publish_their_messages(spark, sf_dir, tmp_path):
+    bus_table = spark.read.parquet(f"{sf_dir}/bus_messages.parquet")
+    bus_table.where("topic in ('match-lines', 'geo-logs')").repartition(2).write.parquet(f"{tmp_path}/bus")
+    spark.read.parquet(f"{sf_dir}/weblog_messages.parquet").repartition(2).write.parquet(f"{tmp_path}/weblog")
+
+    def messages(out: str, schema: str):
+        return spark.read.parquet(f"{out}/messages").select("batch_id", F.from_json("value", schema).alias("m")).select("batch_id", "m.*")
+
+    lines = jobs.run_clean_match_csv_stream(spark, f"{tmp_path}/bus", f"{tmp_path}/lines", dt.date(2026, 3, 29))
+    sent = messages(f"{tmp_path}/lines", "home_team string")
+    assert sent.count() == lines.count() > 0 and sent.where("home_team is null").count() == lines.where("home_team is null").count()
+
+    ranges = spark.read.parquet(f"{sf_dir}/ip_ranges.parquet")
+    logs = jobs.run_enrich_logs_flat(spark, f"{tmp_path}/bus", ranges, f"{tmp_path}/logs")
+    # Table and messages hold the same rows, with the time at which the batch was processed.
+    pairs = ["msg_id", "event_date", "src_ip_city"]
+    assert messages(f"{tmp_path}/logs", "msg_id long, event_date string, src_ip_city string").select(pairs).exceptAll(logs.select(pairs)).count() == 0
+
+    windows = jobs.run_unique_ips_per_window(spark, f"{tmp_path}/weblog", f"{tmp_path}/windows")
+    sent = messages(f"{tmp_path}/windows", "unique_ips_count long")
+    assert sent.where(F.col("batch_id") == sent.agg(F.max("batch_id")).first()[0]).agg(F.sum("unique_ips_count")).first()[0] == windows.agg(F.sum("unique_ips")).first()[0]
