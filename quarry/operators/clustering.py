@@ -1,9 +1,9 @@
 """Clustering and nearest-neighbour operators that need many distance computations.
 
-All three follow one pattern: the large table stays partitioned; a bounded, size-checked
-set (cluster centres, or one chunk of query rows) is broadcast; each task computes distances
-with NumPy and emits only partial aggregates (per-cluster sums, per-query top-k), which are
-the only rows shuffled. No pair of rows is ever materialised as a DataFrame row.
+Distances are computed with NumPy inside tasks, which emit only partial aggregates (per-cluster
+sums, the k best donors of a row); no pair of rows ever becomes a DataFrame row. Cluster centres
+are broadcast. Where every row meets every other, both sides are dealt into blocks of bounded
+size and each pair of blocks is one group of a shuffle, so neither side passes through the driver.
 
 - :func:`kmeans_sweep`: Lloyd's algorithm for many models at once (every k and every restart),
   one Spark job per iteration however many models run.
@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.functions.hashing import seeded_hash
+from quarry.functions.hashing import HASH_SPACE, seeded_hash
+from quarry.runtime import materialize
 
-# Query rows broadcast per pass in the blocked all-pairs operators.
-QUERY_CHUNK_ROWS = 20_000
+# Rows of a block, on average, when all rows meet all others.
+BLOCK_ROWS = 4_096
 
 
 @dataclass
@@ -79,19 +80,15 @@ def _seed_centers(points: DataFrame, d: int, max_k: int, restarts: int, seed: st
     for step in range(2, max_k + 1):
         bc = spark.sparkContext.broadcast(chosen)
 
-        def best(batches, bc=bc, step=step):
-            import hashlib
-
+        def best(batches, bc=bc):
             top = {}
             for pdf in batches:
                 x = _matrix(pdf, d)
                 if not len(x):
                     continue
-                keys = pdf["_key"].to_numpy()
                 for rep, centers in bc.value.items():
                     _, w = _nearest(x, centers)
-                    u = np.array([int(hashlib.md5(f"{seed}:{rep}:{step}:{k}".encode()).hexdigest()[:13], 16)
-                                  for k in keys], dtype=float) / float(2**52)
+                    u = pdf[f"_h{rep}"].to_numpy(dtype=float) / HASH_SPACE
                     with np.errstate(divide="ignore"):
                         score = np.where(w > 0, np.log(np.maximum(u, 1e-300)) / np.where(w > 0, w, 1.0), -np.inf)
                     i = int(np.argmax(score))
@@ -100,7 +97,8 @@ def _seed_centers(points: DataFrame, d: int, max_k: int, restarts: int, seed: st
             rows = [(rep, *vals) for rep, vals in top.items()]
             yield pd.DataFrame(rows, columns=["rep", "score"] + [f"_x{i}" for i in range(d)])
 
-        cand = points.mapInPandas(best, "rep int, score double, " + ", ".join(f"_x{i} double" for i in range(d)))
+        drawn = points.withColumns({f"_h{rep}": seeded_hash(seed, rep, step, F.col("_key")) for rep in chosen})
+        cand = drawn.mapInPandas(best, "rep int, score double, " + ", ".join(f"_x{i} double" for i in range(d)))
         picks = cand.groupBy("rep").agg(F.max_by(F.struct(*[F.col(f"_x{i}") for i in range(d)]), F.col("score")).alias("p")).collect()
         bc.unpersist()
         for row in picks:
@@ -216,88 +214,76 @@ def assign_clusters(df: DataFrame, key: str, features: Sequence[str], models: di
     return points.mapInPandas(label, f"_key {key_type}, model string, cluster int").withColumnRenamed("_key", key)
 
 
-def _blocks(n_queries: int, n_rows: int, d: int, budget: int = 20_000_000) -> list[tuple[int, int]]:
-    """Query sub-blocks whose (queries x rows x features) work array stays within ``budget`` values."""
-    step = max(1, budget // max(1, n_rows * d))
-    return [(i, min(i + step, n_queries)) for i in range(0, n_queries, step)]
+def _steps(n_left: int, n_right: int, d: int, budget: int = 4_000_000) -> list[slice]:
+    """Slices of the left rows whose (left x right x features) work array stays within ``budget`` values."""
+    step = max(1, budget // max(1, n_right * d))
+    return [slice(i, i + step) for i in range(0, n_left, step)]
 
 
-def _chunks(df: DataFrame, order_col: str, rows: int) -> list[tuple]:
-    """Key ranges that split ``df`` into chunks of about ``rows`` rows (from a quantile sketch)."""
-    n = df.count()
-    parts = max(1, -(-n // rows))
-    if parts == 1:
-        return [(None, None)]
-    cuts = df.agg(F.percentile_approx(order_col, [i / parts for i in range(1, parts)], 10_000)).first()[0]
-    cuts = sorted(set(cuts))
-    bounds = [None, *cuts, None]
-    return list(zip(bounds[:-1], bounds[1:]))
+def _map_block_pairs(left: DataFrame, right: DataFrame, fn, schema: str, block_rows: int) -> DataFrame:
+    """``fn(left block, right block)`` for every pair of blocks, as pandas frames.
 
+    Both tables need a unique ``_row``. Its hash deals them into blocks of about ``block_rows``
+    rows; every block is sent to one group for each block of the other side."""
+    n_left, n_right = (max(1, -(-side.count() // block_rows)) for side in (left, right))
+    pairs = n_left * n_right
 
-def _in_range(col: str, lo, hi):
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col(col) > F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col(col) <= F.lit(hi))
-    return cond
+    def dealt(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        blocks = side.withColumn(own, F.pmod(F.xxhash64("_row"), F.lit(n_own)).cast("int"))
+        # A fixed number of partitions: the groups are small in bytes but not in work, and must not be merged.
+        return blocks.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))).repartition(pairs, "_left", "_right")
+
+    a, b = dealt(left, "_left", n_left, "_right", n_right), dealt(right, "_right", n_right, "_left", n_left)
+    return a.groupBy("_left", "_right").cogroup(b.groupBy("_left", "_right")).applyInPandas(fn, schema)
 
 
 def silhouette_by_model(
-    df: DataFrame, key: str, features: Sequence[str], labels: DataFrame, chunk_rows: int = QUERY_CHUNK_ROWS
+    df: DataFrame, key: str, features: Sequence[str], labels: DataFrame, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Exact mean Euclidean silhouette of each clustering in ``labels`` (``key, model, cluster``).
 
-    For every row, the sum of distances to the rows of each cluster is accumulated per task
-    against one broadcast chunk of query rows; then ``a`` (own cluster, excluding itself),
-    ``b`` (nearest other cluster) and ``s = (b - a) / max(a, b)`` (0 for a singleton). Every
-    pair of rows is counted exactly; returns ``(model, k, silhouette)``.
+    For every row, ``a`` is the mean distance to the others of its cluster, ``b`` the smallest mean
+    distance to another cluster and ``s = (b - a) / max(a, b)``, or 0 for a row alone in its cluster
+    and where there is no other cluster. Every pair of rows is counted exactly; returns
+    ``(model, k, silhouette)``.
     """
     d = len(features)
     spark = df.sparkSession
-    points = _points(df, key, features).na.drop()
-    wide = labels.groupBy(F.col(key).alias("_key")).pivot("model").agg(F.first("cluster"))
-    model_names = [c for c in wide.columns if c != "_key"]
-    data = points.join(wide, on="_key", how="inner")
-    parts = []
-    for lo, hi in _chunks(data, "_key", chunk_rows):
-        q = data.where(_in_range("_key", lo, hi)).toPandas()
-        bc = spark.sparkContext.broadcast((q["_key"].to_numpy(), _matrix(q, d), {m: q[m].to_numpy() for m in model_names}))
-
-        def sums(batches, bc=bc):
-            qkeys, qx, _ = bc.value
-            for pdf in batches:
-                x = _matrix(pdf, d)
-                if not len(x) or not len(qx):
-                    continue
-                for q0, q1 in _blocks(len(qx), len(x), d):
-                    dist = np.sqrt(((qx[q0:q1, None, :] - x[None, :, :]) ** 2).sum(axis=2))
-                    for m in model_names:
-                        lab = pdf[m].to_numpy()
-                        for c in np.unique(lab):
-                            sel = lab == c
-                            yield pd.DataFrame({"_q": qkeys[q0:q1], "model": m, "cluster": int(c),
-                                                "dsum": dist[:, sel].sum(axis=1), "cnt": int(sel.sum())})
-
-        qtype = data.schema["_key"].dataType.simpleString()
-        parts.append(data.mapInPandas(sums, f"_q {qtype}, model string, cluster int, dsum double, cnt bigint")
-                     .groupBy("_q", "model", "cluster").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt")))
-    per = parts[0]
-    for p in parts[1:]:
-        per = per.unionByName(p)
-    own = labels.select(F.col(key).alias("_q"), "model", F.col("cluster").alias("_own"))
-    j = per.join(own, on=["_q", "model"])
-    mean_d = F.col("dsum") / F.when(F.col("cluster") == F.col("_own"), F.col("cnt") - 1).otherwise(F.col("cnt"))
-    s = j.groupBy("_q", "model").agg(
-        F.max(F.when(F.col("cluster") == F.col("_own"), F.col("cnt"))).alias("_own_n"),
-        F.max(F.when((F.col("cluster") == F.col("_own")) & (F.col("cnt") > 1), mean_d)).alias("a"),
-        F.min(F.when(F.col("cluster") != F.col("_own"), mean_d)).alias("b"),
-    )
-    sil = F.when((F.col("_own_n") <= 1) | F.col("b").isNull(), F.lit(0.0)).otherwise(
-        (F.col("b") - F.col("a")) / F.greatest(F.col("a"), F.col("b"))
-    )
-    k = labels.groupBy("model").agg(F.count_distinct("cluster").cast("int").alias("k"))
-    return s.groupBy("model").agg(F.avg(sil).alias("silhouette")).join(k, on="model")
+    found = [(r["model"], r["cluster"]) for r in labels.select("model", "cluster").distinct().orderBy("model", "cluster").collect()]
+    models = sorted({m for m, _ in found})
+    if not models:
+        return spark.createDataFrame([], "model string, silhouette double, k int")
+    own = {m: F.col(f"_own{i}") for i, m in enumerate(models)}
+    wide = labels.groupBy(F.col(key).alias("_key")).agg(
+        *[F.min(F.when(F.col("model") == m, F.col("cluster"))).alias(f"_own{i}") for i, m in enumerate(models)])
+    data = _points(df, key, features).na.drop().join(wide, on="_key").withColumn("_row", F.monotonically_increasing_id())
+    data = materialize(data, spark, "silhouette-rows")
+    sizes = data.agg(*[F.count_if(own[m] == c).alias(f"n{j}") for j, (m, c) in enumerate(found)]).first()
+
+    def sums(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        x, y = _matrix(left, d), _matrix(right, d)
+        member = np.column_stack([right[f"_own{models.index(m)}"].to_numpy() == c for m, c in found]).astype(float)
+        total = np.zeros((len(x), len(found)))
+        for part in _steps(len(x), len(y), d):
+            total[part] = np.sqrt(((x[part, None, :] - y[None, :, :]) ** 2).sum(axis=2)) @ member
+        return pd.DataFrame({"_row": left["_row"], **{f"s{j}": total[:, j] for j in range(len(found))}})
+
+    columns = [f"s{j}" for j in range(len(found))]
+    partial = _map_block_pairs(data, data, sums, "_row long, " + ", ".join(f"{c} double" for c in columns), block_rows)
+    rows = partial.groupBy("_row").agg(*[F.sum(c).alias(c) for c in columns]).join(data.select("_row", *own.values()), "_row")
+
+    def silhouette(m: str):
+        mine = [(c, F.col(f"s{j}"), sizes[f"n{j}"]) for j, (model, c) in enumerate(found) if model == m]
+        a = F.coalesce(F.lit(None).cast("double"), *[F.when(own[m] == c, s / (n - 1)) for c, s, n in mine if n > 1])
+        b = F.array_min(F.array(*[F.when(own[m] != c, s / n) for c, s, n in mine if n]))
+        # All distances zero: the row is as near to the other cluster as to its own.
+        return F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))
+
+    means = rows.agg(*[F.avg(silhouette(m)).alias(f"m{i}") for i, m in enumerate(models)])
+    return means.select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("model"), F.col(f"m{i}").alias("silhouette"), F.lit(sum(model == m for model, _ in found)).alias("k"))
+        for i, m in enumerate(models)
+    ])).alias("_m")).select("_m.*")
 
 
 def knn_impute(
@@ -306,68 +292,44 @@ def knn_impute(
     target: str,
     features: Sequence[str],
     k: int = 5,
-    chunk_rows: int = QUERY_CHUNK_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Fill NULL ``target`` values with the mean target of the k nearest donors (rows with a
     target), ties by key ascending.
 
     Distance between two rows is ``sqrt(m / s * sum of squared differences)`` over the s of the
     m feature columns that are non-null in both; a pair with s = 0 is not usable. A row with no
-    usable donor gets the mean of all targets. Rows to fill are broadcast in chunks; each task
-    keeps its k best donors per row and only those are shuffled. Returns ``(key, target)``.
+    usable donor gets the mean of all targets. Each pair of blocks keeps its k best donors per
+    row, and only those are shuffled again. Returns ``(key, target)``, one row per row of ``df``.
     """
     d = len(features)
-    spark = df.sparkSession
     src = df.select(F.col(key).alias("_key"), F.col(target).cast("double").alias("_y"),
                     *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(features)])
-    donors = src.where(F.col("_y").isNotNull())
-    queries = src.where(F.col("_y").isNull())
+    src = materialize(src.withColumn("_row", F.monotonically_increasing_id()), df.sparkSession, "knn-rows")
+    donors, queries = src.where(F.col("_y").isNotNull()), src.where(F.col("_y").isNull())
+
+    def best(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        right = right.sort_values(["_key", "_row"])  # equal distances then keep the smallest keys
+        x, y = _matrix(left, d), _matrix(right, d)
+        found = [pd.DataFrame({"_row": [], "_d": [], "_key": [], "_y": []})]
+        for part in _steps(len(x), len(y), d):
+            both = ~np.isnan(x[part])[:, None, :] & ~np.isnan(y)[None, :, :]
+            diff = np.where(both, x[part, None, :] - y[None, :, :], 0.0)
+            shared = both.sum(axis=2)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                dist = np.where(shared > 0, np.sqrt(d / shared * (diff**2).sum(axis=2)), np.inf)
+            order = np.argsort(dist, axis=1, kind="stable")[:, :k]
+            row, at = np.repeat(np.arange(len(dist)), order.shape[1]), order.ravel()
+            usable = np.isfinite(dist[row, at])
+            row, at = row[usable], at[usable]
+            found.append(pd.DataFrame({"_row": left["_row"].to_numpy()[part][row], "_d": dist[row, at],
+                                       "_key": right["_key"].to_numpy()[at], "_y": right["_y"].to_numpy()[at]}))
+        return pd.concat([f for f in found if len(f)] or found)
+
+    key_type = src.schema["_key"].dataType.simpleString()
+    near = _map_block_pairs(queries, donors, best, f"_row long, _d double, _key {key_type}, _y double", block_rows)
+    rank = F.row_number().over(Window.partitionBy("_row").orderBy("_d", "_key"))
+    fills = near.withColumn("_r", rank).where(F.col("_r") <= k).groupBy("_row").agg(F.avg("_y").alias("_fill"))
     overall = donors.agg(F.avg("_y")).first()[0]
-    filled = []
-    for lo, hi in _chunks(queries, "_key", chunk_rows):
-        q = queries.where(_in_range("_key", lo, hi)).toPandas()
-        if not len(q):
-            continue
-        bc = spark.sparkContext.broadcast((q["_key"].to_numpy(), _matrix(q, d)))
-
-        def best(batches, bc=bc):
-            qkeys, qx_all = bc.value
-            for pdf in batches:
-                x = _matrix(pdf, d)
-                if not len(x):
-                    continue
-                xmask = ~np.isnan(x)
-                x0 = np.nan_to_num(x)
-                dkeys = pdf["_key"].to_numpy()
-                ys = pdf["_y"].to_numpy()
-                for q0, q1 in _blocks(len(qx_all), len(x), d):
-                    qx = qx_all[q0:q1]
-                    both = ~np.isnan(qx)[:, None, :] & xmask[None, :, :]
-                    diff = np.where(both, np.nan_to_num(qx)[:, None, :] - x0[None, :, :], 0.0)
-                    shared = both.sum(axis=2)
-                    with np.errstate(divide="ignore", invalid="ignore"):
-                        dist = np.sqrt(d / shared * (diff**2).sum(axis=2))
-                    dist[shared == 0] = np.inf
-                    order = np.lexsort((np.broadcast_to(dkeys, dist.shape), dist), axis=-1)[:, :k]
-                    rows = np.repeat(np.arange(q1 - q0), order.shape[1])
-                    cols = order.ravel()
-                    dsel = dist[rows, cols]
-                    ok = np.isfinite(dsel)
-                    yield pd.DataFrame({"_q": qkeys[q0:q1][rows[ok]], "_d": dsel[ok], "_dk": dkeys[cols[ok]],
-                                        "_y": ys[cols[ok]]})
-
-        ktype = src.schema["_key"].dataType.simpleString()
-        cand = donors.mapInPandas(best, f"_q {ktype}, _d double, _dk {ktype}, _y double")
-        w = Window.partitionBy("_q").orderBy("_d", "_dk")
-        filled.append(cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-                      .groupBy("_q").agg(F.avg("_y").alias("_fill")))
-    fills = filled[0] if filled else None
-    for f in filled[1:]:
-        fills = fills.unionByName(f)
-    out = src.select("_key", "_y")
-    if fills is not None:
-        out = out.join(fills.withColumnRenamed("_q", "_key"), on="_key", how="left")
-    else:
-        out = out.withColumn("_fill", F.lit(None).cast("double"))
     value = F.coalesce(F.col("_y"), F.col("_fill"), F.lit(overall))
-    return out.select(F.col("_key").alias(key), value.alias(target))
+    return src.join(fills, "_row", "left").select(F.col("_key").alias(key), value.alias(target))

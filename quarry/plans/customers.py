@@ -154,7 +154,10 @@ def _standardized(df: DataFrame) -> DataFrame:
 
 
 def fit_kmeans(df: DataFrame, k: int = 2, restarts: int = RESTARTS) -> DataFrame:
-    z = _standardized(df)
+    return _clusters(_standardized(df), k, restarts)
+
+
+def _clusters(z: DataFrame, k: int, restarts: int = RESTARTS) -> DataFrame:
     best = clustering.kmeans_sweep(z, "ID", CLUSTER_FEATURES, [k], restarts=restarts)
     return clustering.assign_clusters(z, "ID", CLUSTER_FEATURES, {"k": best[k].centers}).select("ID", "cluster")
 
@@ -183,7 +186,7 @@ def silhouette_curve(df: DataFrame, ks=range(2, 11), restarts: int = RESTARTS) -
 
 def silhouette_score(df: DataFrame, k: int = 2) -> DataFrame:
     z = _standardized(df)
-    clusters = fit_kmeans(df, k).withColumn("model", F.lit(str(k)))
+    clusters = _clusters(z, k).withColumn("model", F.lit(str(k)))
     sil = clustering.silhouette_by_model(z, "ID", CLUSTER_FEATURES, clusters)
     return sil.select(F.col("k").cast("int"), "silhouette")
 
@@ -197,8 +200,8 @@ def name_clusters(stats: DataFrame, k: int) -> DataFrame:
 
 
 def profile_clusters(df: DataFrame, k: int = 2) -> DataFrame:
-    feats = customer_features(df)
-    clusters = fit_kmeans(df, k)
+    feats = materialize(customer_features(df), df.sparkSession, "customer-features-full")
+    clusters = _clusters(materialize(standardize_features(feats), df.sparkSession, "customer-z"), k)
     stats = clusters.join(feats, on="ID").groupBy("cluster").agg(
         F.count(F.lit(1)).alias("size"),
         F.avg(F.log1p(F.col("Income"))).alias("mean_log_income"),

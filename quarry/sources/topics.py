@@ -12,6 +12,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.runtime import materialize, scratch_path
+
 
 def read_topic(
     spark: SparkSession,
@@ -99,6 +101,19 @@ def to_folder(path: str) -> Publish:
     return publish
 
 
+def publish_rows(rows: DataFrame, label: str, messages: Callable[[DataFrame], DataFrame], publish: Publish | None = None) -> DataFrame:
+    """Store ``rows``, hand their ``messages`` to ``publish`` and return the stored rows.
+
+    What is returned is thus what was sent, even where a column holds the time of processing.
+    ``messages`` gives a ``value`` and, if there are keys, a ``key``. Without ``publish`` they go
+    to a new folder ``<label>-messages-...`` beside the other intermediate tables."""
+    stored = materialize(rows, rows.sparkSession, label)
+    own = messages(stored)
+    send = publish or to_folder(scratch_path(rows.sparkSession, f"{label}-messages"))
+    send(own if "key" in own.columns else own.withColumn("key", F.lit(None).cast("string")), 0)
+    return stored
+
+
 def stream_to_topic(sdf: DataFrame, servers: str, topic: str, checkpoint: str, key: Column | None = None,
                     value: Column | None = None, mode: str = "append"):
     """Publish a streaming DataFrame to a topic with a checkpoint (at-least-once)."""

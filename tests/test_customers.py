@@ -32,7 +32,7 @@ def test_knn_impute_matches_brute_force(spark):
         rows.append((i, y, *feats))
     rows.append((500, None, None, None, None))
     df = spark.createDataFrame(rows, "id long, y double, a double, b double, c double").repartition(4)
-    got = {r["id"]: r["y"] for r in clustering.knn_impute(df, "id", "y", ["a", "b", "c"], k=5, chunk_rows=7).collect()}
+    got = {r["id"]: r["y"] for r in clustering.knn_impute(df, "id", "y", ["a", "b", "c"], k=5, block_rows=7).collect()}
     donors = [r for r in rows if r[1] is not None]
     overall = sum(r[1] for r in donors) / len(donors)
     for r in rows:
@@ -64,7 +64,7 @@ def test_kmeans_fixed_point_and_silhouette(spark, sf_dir):
             assert np.allclose(x[lab == j].mean(axis=0), model.centers[j], atol=1e-9)
         assert math.isclose(model.cost, float(d2.min(axis=1).sum()), rel_tol=1e-9)
     labels = clustering.assign_clusters(z, "ID", C.CLUSTER_FEATURES, {str(k): m.centers for k, m in best.items()})
-    sil = {r["model"]: r["silhouette"] for r in clustering.silhouette_by_model(z, "ID", C.CLUSTER_FEATURES, labels, chunk_rows=50).collect()}
+    sil = {r["model"]: r["silhouette"] for r in clustering.silhouette_by_model(z, "ID", C.CLUSTER_FEATURES, labels, block_rows=50).collect()}
     lab_pdf = labels.toPandas()
     dist = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
     for name in sil:

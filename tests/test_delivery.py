@@ -4,7 +4,9 @@ All messages, pages and responses are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
+import uuid
 from statistics import NormalDist
 
 import numpy as np
@@ -13,9 +15,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.html import parse_html, readable_text
 from quarry.operators.inference import ks_normality
-from quarry.plans import accidents, bus, pages, weblog
+from quarry.plans import accidents, bus, elections, pages, weblog
 from quarry.sources import http
-from quarry.sources.topics import decode_records
+from quarry.sources.topics import decode_records, to_folder
 from quarry.streaming import jobs
 
 KAFKA = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
@@ -101,3 +103,51 @@ def test_streams_publish_their_messages(spark, sf_dir, tmp_path):
     windows = jobs.run_unique_ips_per_window(spark, f"{tmp_path}/weblog", f"{tmp_path}/windows")
     sent = messages(f"{tmp_path}/windows", "unique_ips_count long")
     assert sent.where(F.col("batch_id") == sent.agg(F.max("batch_id")).first()[0]).agg(F.sum("unique_ips_count")).first()[0] == windows.agg(F.sum("unique_ips")).first()[0]
+
+
+def test_page_jobs_publish_what_they_return(spark, sf_dir, tmp_path):
+    for run, schema, key in (
+        (pages.run_ingest_articles, "id long, title string", "id"),
+        (pages.run_fixture_messages, "game_date string, home_team string", "msg_key"),
+        (pages.run_pack_rate_snapshots, "array<struct<currency_code: string>>", "msg_key"),
+    ):
+        returned = run(spark, sf_dir, to_folder(f"{tmp_path}/{run.__name__}"))
+        sent = spark.read.parquet(f"{tmp_path}/{run.__name__}")
+        assert sent.count() == returned.count() > 0
+        assert sent.where(F.from_json("value", schema).isNull()).count() == 0
+        assert sent.select("key").exceptAll(returned.select(F.col(key).cast("string"))).count() == 0
+
+
+def test_quotes_are_posted_under_one_root(spark, sf_dir, tmp_path):
+    def keep(method, url, body, timeout):
+        (tmp_path / uuid.uuid4().hex).write_bytes(body)
+        return 200, ""
+
+    payloads = pages.run_gold_quote_payloads(spark, sf_dir, lambda rows: http.post_json(rows, "http://sink.example", keep))
+    posted = [json.loads(p.read_bytes()) for p in tmp_path.iterdir()]
+    want = [{"data": r.asDict()} for r in payloads.select(*pages.PAYLOAD_COLUMNS).collect()]
+    assert sorted(posted, key=str) == sorted(want, key=str) and posted
+
+
+def test_rates_are_appended_and_missing_ones_logged(spark, tmp_path, caplog):
+    # Made-up responses: one with the rate, one without.
+    rows = [(1, "rates", 200, '{"rates": {"MRU": 39.5}}'), (2, "rates", 200, '{"rates": {"EUR": 0.9}}')]
+    table = spark.createDataFrame(rows, "fetch_id long, kind string, status int, body string").withColumn("fetched_at", F.current_timestamp())
+    table.write.parquet(f"{tmp_path}/fetched_pages.parquet")
+    for _ in range(2):
+        assert [r["rate"] for r in pages.run_rate_snapshots(spark, str(tmp_path), f"{tmp_path}/exchange_rates").collect()] == [39.5]
+    stored = spark.read.parquet(f"{tmp_path}/exchange_rates")
+    assert stored.columns == ["currency", "rate", "updated_at"] and stored.count() == 2
+    assert "1 rates responses: missing MRU" in caplog.text
+    with pytest.raises(ValueError, match="lack MRU"):
+        pages.run_rate_snapshots(spark, str(tmp_path), f"{tmp_path}/strict", strict=True)
+    assert not (tmp_path / "strict").exists()
+
+
+def test_vote_slice_is_published_in_order_and_load_keeps_its_report(spark, sf_dir, tmp_path):
+    returned = elections.run_publish_vote_slice(spark, sf_dir, to_folder(f"{tmp_path}/votes"))
+    sent = [r["value"] for r in spark.read.parquet(f"{tmp_path}/votes").collect()]
+    assert sent == [r["value"] for r in returned.orderBy("position").collect()] and len(sent) == 7
+    results = spark.read.parquet(f"{sf_dir}/election_results.parquet")
+    report = elections.load_election_star(results, f"{tmp_path}/star", "a")["report"]
+    assert report.exceptAll(elections.election_constraint_report(results)).count() == 0 and report.count() == 5
