@@ -281,23 +281,14 @@ def resample_stats(df: DataFrame, n: int = 1000, repeats: int = 100) -> DataFram
 
 
 def mse_by_sample_size(df: DataFrame, sizes=(10, 50, 100, 500, 1000, 5000, 10000), repeats: int = 1000) -> DataFrame:
-    """Mean squared error of the sample mean against the table mean, per sample size.
-
-    A size at or above N samples every row, whose mean is the table mean: its error is 0
-    without drawing.
-    """
+    """Mean squared error of the sample mean against the table mean, per sample size; NULL for
+    every size when the table is empty."""
     src = _valid(df)
-    st = src.agg(F.count(F.lit(1)).alias("N"), F.avg("income").alias("mu")).first()
-    spark = df.sparkSession
-    drawn = [s for s in sizes if s < st["N"]]
-    parts = []
-    if drawn:
-        means = sampling.replicate_summaries(src, "resp_id", "income", [(s, repeats) for s in drawn])
-        parts.append(means.groupBy("size").agg(F.avg(F.pow(F.col("mean") - F.lit(st["mu"]), 2)).alias("mse")))
-    full = [(int(s), 0.0) for s in sizes if s >= st["N"]]
-    if full:
-        parts.append(spark.createDataFrame(full, "size int, mse double"))
-    return union_all(*parts).select(F.col("size").cast("int"), "mse")
+    mu = src.agg(F.avg("income")).first()[0]
+    if mu is None:
+        return df.sparkSession.createDataFrame([(int(s), None) for s in sizes], "size int, mse double")
+    means = sampling.replicate_summaries(src, "resp_id", "income", [(s, repeats) for s in sizes])
+    return means.groupBy(F.col("size").cast("int").alias("size")).agg(F.avg(F.pow(F.col("mean") - F.lit(mu), 2)).alias("mse"))
 
 
 # --- tests -------------------------------------------------------------------------------------
