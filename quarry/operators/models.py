@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,38 +74,34 @@ def regression_metrics(pred: DataFrame, target: str, prediction: str = "predicti
     )
 
 
-def array_to_vector(df: DataFrame, col: str, out: str = "features_vec") -> DataFrame:
-    from pyspark.ml.functions import array_to_vector as to_vec
-
-    return df.withColumn(out, to_vec(F.col(col)))
-
-
-def vector_to_array(col: Column) -> Column:
-    from pyspark.ml.functions import vector_to_array as to_arr
-
-    return to_arr(col)
-
-
 def linear_fit_on_arrays(train: DataFrame, features: str, target: str, width: int) -> LinearFit:
-    """Least squares on an ``array<double>`` feature column with MLlib's normal-equation solver.
+    """Least squares on an ``array<double>`` feature column of ``width`` values.
 
-    MLlib sums the packed ``X'X`` with a tree aggregate, which stays cheap for wide one-hot
-    features; when the features are collinear it falls back to its iterative solver.
+    Each task adds up the cross-products of its rows, and their sum is solved by ``lstsq``, so
+    collinear features, such as one-hot columns, get the minimum-norm solution.
     """
-    from pyspark.ml.functions import array_to_vector as to_vec
-    from pyspark.ml.regression import LinearRegression
-
-    data = train.select(to_vec(F.col(features)).alias("_features"), F.col(target).cast("double").alias("_label"))
-    model = LinearRegression(
-        featuresCol="_features", labelCol="_label", regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
-        standardization=False, solver="normal",
-    ).fit(data)
-    names = [f"_f{i}" for i in range(width)]
-    return LinearFit(names, [float(b) for b in model.coefficients.toArray()], float(model.intercept), int(data.count()))
-
-
-def predict_arrays(df: DataFrame, fit: LinearFit, features: str) -> Column:
-    expr = F.lit(fit.intercept)
-    for i, beta in enumerate(fit.coefficients):
-        expr = expr + F.lit(beta) * F.col(features)[i]
-    return expr
+    data = train.select(F.col(features).cast("array<double>").alias("x"), F.col(target).cast("double").alias("y")).na.drop()
+    size = width + 2
+
+    def cross_products(batches):
+        total = np.zeros((size, size))
+        for pdf in batches:
+            rows = np.column_stack([np.ones(len(pdf)), np.array(pdf["x"].tolist(), dtype=float).reshape(-1, width), pdf["y"]])
+            total += rows.T @ rows
+        i, j = np.indices(total.shape)
+        yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "v": total.ravel()})
+
+    products = np.zeros((size, size))
+    for r in data.mapInPandas(cross_products, "i int, j int, v double").groupBy("i", "j").agg(F.sum("v").alias("v")).collect():
+        products[r["i"], r["j"]] = r["v"]
+    if not products[0, 0]:
+        raise ValueError("no complete rows to fit")
+    scale = np.sqrt(np.diag(products)[:-1])
+    scale[scale == 0] = 1.0
+    beta = np.linalg.lstsq(products[:-1, :-1] / np.outer(scale, scale), products[:-1, -1] / scale, rcond=1e-11)[0] / scale
+    return LinearFit([f"_f{i}" for i in range(width)], [float(b) for b in beta[1:]], float(beta[0]), int(products[0, 0]))
+
+
+def predict_arrays(fit: LinearFit, features: str) -> Column:
+    terms = F.zip_with(features, F.array(*[F.lit(b) for b in fit.coefficients]), lambda x, b: x.cast("double") * b)
+    return F.aggregate(terms, F.lit(fit.intercept), lambda total, term: total + term)

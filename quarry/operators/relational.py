@@ -1,4 +1,4 @@
-"""Relational building blocks: projections, filters, grouped aggregates, sorts and top-k.
+"""Relational building blocks shared by the jobs: recoding, bins, grouped counts, top-k, checks and SQL.
 
 Each function returns a lazy DataFrame. Aggregates are plain ``groupBy().agg()`` so Spark
 adds map-side partial aggregation; top-k uses ``orderBy().limit()``, which Spark plans as a
@@ -14,52 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def project_columns(
-    df: DataFrame,
-    keep: Sequence[str] | None = None,
-    rename: Mapping[str, str] | None = None,
-    drop: Iterable[str] = (),
-) -> DataFrame:
-    """Select, rename and drop columns (``keep`` may hold ``"struct.*"`` to flatten)."""
-    out = df.select(*keep) if keep else df
-    if rename:
-        out = out.withColumnsRenamed(dict(rename))
-    drop = list(drop)
-    return out.drop(*drop) if drop else out
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns; a value that does not convert becomes NULL instead of failing the job."""
-    return df.withColumns({name: F.col(name).try_cast(dtype) for name, dtype in types.items()})
-
-
 def select_numeric(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     """Names of the numeric columns, in schema order."""
     skip = set(exclude)
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in skip]
 
 
-def null_rows(df: DataFrame, col: str) -> DataFrame:
-    """Rows where ``col`` is missing."""
-    return df.where(F.col(col).isNull())
-
-
-def drop_nulls(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Rows with no NULL in ``cols`` (all columns when omitted)."""
-    return df.na.drop(how="any", subset=list(cols) if cols else None)
-
-
-def fill_defaults(df: DataFrame, defaults: Mapping[str, object], empty_as_missing: bool = False) -> DataFrame:
-    """Replace NULL (and optionally empty text) with a constant per column."""
-    out = {}
-    for name, value in defaults.items():
-        col = F.col(name)
-        if empty_as_missing:
-            col = F.nullif(col, F.lit(""))
-        out[name] = F.coalesce(col, F.lit(value))
-    return df.withColumns(out)
-
-
 def flag_members(col: Column, values: Sequence[object]) -> Column:
     """1 when the value is one of ``values``, else 0 (NULL gives 0)."""
     return F.when(col.isin(list(values)), F.lit(1)).otherwise(F.lit(0))
@@ -103,46 +63,6 @@ def count_by(df: DataFrame, keys: Sequence[str], where: Column | None = None, co
     return src.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def value_counts(df: DataFrame, col: str, count_name: str = "count") -> DataFrame:
-    """Frequencies of the non-null values, largest first (ties by value)."""
-    return (
-        df.where(F.col(col).isNotNull())
-        .groupBy(col)
-        .agg(F.count(F.lit(1)).alias(count_name))
-        .orderBy(F.desc(count_name), F.asc(col))
-    )
-
-
-def mean_by(df: DataFrame, keys: Sequence[str], col: str, name: str | None = None) -> DataFrame:
-    return df.groupBy(*keys).agg(F.avg(F.col(col).cast("double")).alias(name or f"mean_{col}"))
-
-
-def sum_by(df: DataFrame, keys: Sequence[str], col: str, name: str | None = None) -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum(col).alias(name or f"sum_{col}"))
-
-
-def range_by(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    """Minimum and maximum of ``col`` per non-null group."""
-    src = df
-    for key in keys:
-        src = src.where(F.col(key).isNotNull())
-    return src.groupBy(*keys).agg(F.min(col).alias(f"min_{col}"), F.max(col).alias(f"max_{col}"))
-
-
-def count_distinct(df: DataFrame, col: str) -> DataFrame:
-    """Exact number of distinct non-null values."""
-    return df.agg(F.count_distinct(F.col(col)).alias(f"distinct_{col}"))
-
-
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    return df.select(col).distinct()
-
-
-def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, rsd: float = 0.05) -> DataFrame:
-    """HyperLogLog++ distinct count per group (mergeable, fixed-size state)."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias(f"approx_distinct_{col}"))
-
-
 def proportion(df: DataFrame, predicate: Column, by: Sequence[str] = ()) -> DataFrame:
     """Share of rows meeting ``predicate``; NULL counts as false and stays in the denominator."""
     aggs = [
@@ -152,15 +72,6 @@ def proportion(df: DataFrame, predicate: Column, by: Sequence[str] = ()) -> Data
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 
 
-def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    return df.orderBy(*keys)
-
-
-def top_rows(df: DataFrame, col: str, key: str, k: int = 5) -> DataFrame:
-    """The k rows with the largest ``col`` (NULL last), ties by ``key`` ascending."""
-    return df.orderBy(F.desc_nulls_last(col), F.asc(key)).limit(k)
-
-
 def top_groups(df: DataFrame, key: str, agg: Column, name: str, k: int = 5) -> DataFrame:
     """The k groups with the largest aggregate (NULL last), ties by key ascending, NULL key last."""
     return (
@@ -171,15 +82,6 @@ def top_groups(df: DataFrame, key: str, agg: Column, name: str, k: int = 5) -> D
     )
 
 
-def head_rows(df: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
-    return df.orderBy(*order_by).limit(n)
-
-
-def slice_rows(df: DataFrame, start: int, stop: int, order_by: Sequence[Column | str]) -> DataFrame:
-    """Zero-based half-open slice ``[start, stop)`` in ``order_by`` order."""
-    return df.orderBy(*order_by).offset(start).limit(max(stop - start, 0))
-
-
 def union_all(*dfs: DataFrame) -> DataFrame:
     out = dfs[0]
     for other in dfs[1:]:
@@ -187,25 +89,17 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def attach_aggregates(df: DataFrame, aggs: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
-    """Put table-wide (or per-group) statistics on every row.
-
-    A table-wide aggregate is one row: it is computed first and attached as literals.
-    Per-group statistics join on ``by``.
-    """
-    if by:
-        stats = df.groupBy(*by).agg(*aggs)
-        return df.join(stats, on=list(by), how="left")
-    row = df.agg(*aggs).first()
-    return df.withColumns({name: F.lit(row[name]) for name in row.asDict()})
-
-
-def require_table(df: DataFrame, min_columns: int = 1, non_empty: bool = True) -> DataFrame:
-    """Fail when the table has fewer than ``min_columns`` columns or no rows; else return it."""
+def require_table(df: DataFrame, min_columns: int = 1, non_empty: bool = True, not_null: Sequence[str] = ()) -> DataFrame:
+    """Fail when the table has fewer than ``min_columns`` columns, no rows, or a NULL in a column of
+    ``not_null``; else return it."""
     if len(df.columns) < min_columns:
         raise ValueError(f"expected at least {min_columns} columns, got {len(df.columns)}")
     if non_empty and df.isEmpty():
         raise ValueError("input table is empty")
+    if not_null:
+        missing = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in not_null]).first().asDict()
+        if any(missing.values()):
+            raise ValueError(f"NULLs in required columns: { {c: n for c, n in missing.items() if n} }")
     return df
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.window import Window
 
 from quarry.functions import special
 from quarry.operators import clustering, profile
@@ -252,6 +253,27 @@ def segment_customers(df: DataFrame, ks=range(2, 11), restarts: int = RESTARTS)
     )
 
 
+def campaign_response(df: DataFrame, segments: DataFrame) -> DataFrame:
+    """Customers, acceptances, rate and lift over the average customer, per campaign and segment.
+
+    ``segments`` has an ``ID`` and a ``cluster_label``; customers without one are ``Unsegmented``,
+    and ``ALL`` stands for every customer."""
+    label = segments.groupBy("ID").agg(F.min("cluster_label").alias("segment"))
+    placed = df.select("ID", *ACCEPTED).join(label, "ID", "left").fillna("Unsegmented", ["segment"])
+    counts = placed.groupBy("segment").agg(F.count("*").alias("customers"), *[F.count_if(F.col(c) == 1).alias(c) for c in ACCEPTED])
+    both = counts.select(F.explode(F.array("segment", F.lit("ALL"))).alias("segment"), "customers", *ACCEPTED)
+    long = both.unpivot(["segment", "customers"], ACCEPTED, "campaign", "accepted").groupBy("campaign", "segment").agg(
+        F.sum("customers").alias("customers"), F.sum("accepted").alias("accepted"))
+    rate = F.col("accepted") / F.col("customers")
+    overall = F.max(F.when(F.col("segment") == "ALL", rate)).over(Window.partitionBy("campaign"))
+    return long.select("campaign", "segment", "customers", "accepted", rate.alias("rate"), F.try_divide(rate, overall).alias("lift"))
+
+
+def campaign_response_by_segment(df: DataFrame) -> DataFrame:
+    """How each segment of :func:`segment_customers` answered each campaign."""
+    return campaign_response(df, segment_customers(df))
+
+
 # --- jobs over a folder of tables ---------------------------------------------------------
 
 
@@ -379,3 +401,6 @@ CUSTOMER_PROFILE_SQL = "\nUNION ALL\n".join(
        COUNT({c}) AS non_null_count, COUNT(*) AS row_count,
        CASE WHEN typeof(ANY_VALUE({c})) IN ('BIGINT', 'INTEGER', 'DOUBLE') THEN 'quantitative' ELSE 'qualitative' END AS kind
 FROM campaign_customers""" for c in _ALL_COLUMNS)
+
+
+run_campaign_response_by_segment = _job(campaign_response_by_segment)

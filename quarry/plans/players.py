@@ -143,7 +143,7 @@ def fit_market_value_mixed(df: DataFrame) -> DataFrame:
     width = len(assembled.select("features").first()["features"])
     fit = models.linear_fit_on_arrays(assembled.where(F.col("subset") == "train"), "features", "market_value", width)
     return assembled.where(F.col("subset") == "test").select(
-        "player_id", F.col("market_value").cast("double"), models.predict_arrays(assembled, fit, "features").alias("prediction")
+        "player_id", F.col("market_value").cast("double"), models.predict_arrays(fit, "features").alias("prediction")
     )
 
 

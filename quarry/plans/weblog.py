@@ -13,10 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.functions import weblog as W
 from quarry.operators.lookups import geo_lookup
-from quarry.runtime import read_table
+from quarry.operators.relational import union_all
+from quarry.runtime import read_table, scratch_path
+from quarry.sources.files import list_objects
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -36,6 +39,34 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _joined_visits(visits: DataFrame, by: list[str], gap_s: int) -> DataFrame:
+    """Visits of the same ``by`` joined where at most ``gap_s`` seconds lie between them."""
+    in_time = Window.partitionBy(*by).orderBy("session_start")
+    idle = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(in_time))
+    numbered = visits.withColumn("_new", F.coalesce(idle > gap_s * 1_000_000, F.lit(True)).cast("int"))
+    return numbered.withColumn("_visit", F.sum("_new").over(in_time)).groupBy(*by, "_visit").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("requests").alias("requests"), F.sum("errors").alias("errors"),
+    ).drop("_visit")
+
+
+def weblog_sessions(messages: DataFrame, gap_s: int = 1800) -> DataFrame:
+    """Visits of each client: a request at most ``gap_s`` seconds after the previous one belongs to the same visit.
+
+    A message delivered again counts once. Requests are first joined within each hour of a client
+    and the few visits of its hours then with each other, so a busy client is never one task's work."""
+    decoded = messages.where(F.json_object_keys("value").isNotNull()).select(
+        W.decode_log_message(F.col("value")).alias("_m"), F.sha2("value", 256).alias("_digest"))
+    message, time = F.col("_m.message"), F.col("_m.event_time")
+    requests = decoded.where(message.isNotNull() & time.isNotNull()).select(
+        "_digest", F.substring_index(message, " ", 1).alias("client"), time.alias("session_start"),
+        W.is_client_error(W.status_code(message)).alias("_error")).distinct()
+    moments = requests.groupBy("client", "session_start").agg(F.count("*").alias("requests"), F.count_if("_error").alias("errors"))
+    moments = moments.withColumns({"session_end": F.col("session_start"), "_hour": F.floor(F.unix_micros("session_start") / 3_600_000_000)})
+    visits = _joined_visits(moments, ["client", "_hour"], gap_s).drop("_hour")
+    return _joined_visits(visits, ["client"], gap_s)
+
+
 def top_error_ips(messages: DataFrame, k: int = 10) -> DataFrame:
     """Client IPs with the most 4xx responses, descending, ties by ip."""
     decoded = messages.select(W.decode_log_message(F.col("value")).alias("_m"))
@@ -164,6 +195,28 @@ def late_messages_by_day(messages: DataFrame, lateness_hours: int = 24) -> DataF
         F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("late_messages"))
 
 
+def archive_weblog_days(messages: DataFrame, target: str) -> DataFrame:
+    """Write parsed messages to ``target/archive`` by event day and undecodable ones to
+    ``target/quarantine`` by day of arrival, and list both: ``(area, day, row_count, object_count,
+    total_bytes)``. Running it again replaces the days it writes."""
+    spark = messages.sparkSession
+    complete = F.json_object_keys("value").isNotNull()
+    areas = {
+        "archive": parse_messages(messages.where(complete)).withColumn("day", W.utc_day(F.col("event_time"))),
+        "quarantine": messages.where(~complete).withColumn("day", W.utc_day(F.col("received_at"))),
+    }
+    listed = []
+    for area, rows in areas.items():
+        path = f"{target.rstrip('/')}/{area}"
+        # Rebalanced, so that a day has few objects but a busy one is split.
+        rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+        counts = spark.read.schema(rows.schema).parquet(path).groupBy("day").agg(F.count("*").alias("row_count"))
+        objects = list_objects(spark, path, "*.parquet").groupBy(F.try_to_date(F.regexp_extract("path", "/day=([0-9-]+)/", 1)).alias("_day")).agg(
+            F.count("*").alias("object_count"), F.sum("length").alias("total_bytes"))
+        listed.append(counts.join(objects, F.col("day").eqNullSafe(F.col("_day"))).select(F.lit(area).alias("area"), "day", "row_count", "object_count", "total_bytes"))
+    return union_all(*listed)
+
+
 # --- jobs over a folder of tables -------------------------------------------------------
 
 
@@ -319,3 +372,25 @@ SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, COUNT(*) AS messages,
        COUNT(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) > 24 * 3600000000) AS late_messages
 FROM p WHERE event_time IS NOT NULL GROUP BY 1
 """
+
+
+def run_archive_weblog_days(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    return archive_weblog_days(read_table(spark, base, "weblog_messages"), target or scratch_path(spark, "weblog-archive"))
+
+
+def run_weblog_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return weblog_sessions(read_table(spark, base, "weblog_messages"))
+
+
+WEBLOG_SESSIONS_SQL = """
+WITH v AS (SELECT DISTINCT value FROM weblog_messages WHERE json_valid(value) AND json_type(value::JSON) = 'OBJECT'),
+m AS (SELECT json_extract_string(value, '$."@timestamp"') AS ts, json_extract_string(value, '$.message') AS message FROM v),
+r AS (SELECT split_part(message, ' ', 1) AS client, TRY_CAST(ts AS TIMESTAMPTZ) AS t,
+             COALESCE(regexp_extract(message, '" (\\d{3}) ', 1) BETWEEN '400' AND '499', FALSE) AS error
+      FROM m WHERE message IS NOT NULL),
+n AS (SELECT *, COALESCE(t - lag(t) OVER w > INTERVAL 30 MINUTE, TRUE)::INTEGER AS fresh FROM r WHERE t IS NOT NULL
+      WINDOW w AS (PARTITION BY client ORDER BY t)),
+s AS (SELECT *, SUM(fresh) OVER (PARTITION BY client ORDER BY t RANGE UNBOUNDED PRECEDING) AS visit FROM n)
+SELECT client, MIN(t) AS session_start, MAX(t) AS session_end, COUNT(*) AS requests, COUNT(*) FILTER (WHERE error) AS errors
+FROM s GROUP BY client, visit
+"""
