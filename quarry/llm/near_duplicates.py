@@ -9,8 +9,9 @@ that no step compares all documents and no step holds a whole group of copies:
 3. The signature is split into chunks. If two signatures differ in at most ``CHUNKS * (ERRORS + 1) - 1``
    values, some chunk has at most ``ERRORS`` errors; writing each chunk once for every place an
    error may take, as a join key, finds all these pairs.
-4. Nodes with a common key are tied to one of them. The resulting candidate families are small;
-   within each, all sets are compared in blocks, and only proven links make components.
+4. Nodes with a common key are tied to one of them if their signatures are close. Where that leaves
+   a key's nodes apart, the signatures of all of them are compared in blocks. Within the resulting
+   candidate families, all sets are compared in blocks, and only proven links make components.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ VALUES = CHUNKS * CHUNK_VALUES
 #: Nodes with a common key stay candidates up to this many differing values: at similarity 0.8,
 #: that is more than five standard deviations above the mean.
 MOST_DIFFERENT = VALUES // 2
-#: A family is compared in blocks of at most about so many documents and shingles.
+#: A family, or a key's nodes, are compared in blocks of at most about so many documents and shingles.
 BLOCK_DOCS, BLOCK_SHINGLES = 512, 1_000_000
 
 _ODD = np.random.default_rng(0).integers(0, 1 << 62, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -92,19 +93,71 @@ def _chunk_keys() -> Column:
     return F.array(*keys)
 
 
+def _partner_edges(keyed: DataFrame, signed: DataFrame) -> DataFrame:
+    """Close pairs of nodes with a common key, each node with one other of the key's nodes."""
+    pairs = keyed.where("node <> partner").select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct()
+    both = pairs.join(signed.toDF("a", "left"), "a").join(signed.toDF("b", "right"), "b")
+    different = F.size(F.filter(F.zip_with("left", "right", lambda x, y: x != y), lambda x: x))
+    return both.where(different <= MOST_DIFFERENT).select("a", "b")
+
+
+def _close(table: pa.Table) -> pa.Table:
+    """Connections by close signatures within one block of a key's nodes, or between two."""
+    node, block = table["node"].to_numpy(), table["block"].to_numpy()
+    signatures = np.concatenate([c.flatten().to_numpy() for c in table["signature"].chunks]).reshape(-1, VALUES).astype(np.uint16)
+    low, high = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    left, right = signatures[low].T.copy(), signatures[high].T.copy()
+    different = np.zeros((len(low), len(high)), np.uint8)
+    for x, y in zip(left, right):
+        different += x[:, None] != y[None, :]
+    link = np.zeros((len(node), len(node)), bool)
+    link[np.ix_(low, high)] = different <= MOST_DIFFERENT
+    label = least_connected(link | link.T)
+    moved = label != np.arange(len(label))
+    return pa.table({"a": node[moved], "b": node[label[moved]]})
+
+
+def _other_edges(keyed: DataFrame, signed: DataFrame, families: DataFrame) -> DataFrame:
+    """Close pairs of nodes with a common key that are in different families so far."""
+    # Two nodes alone with a key are each other's partners.
+    rows = keyed.where("n > 2").join(families, "node", "left").select("key", "node", F.coalesce("component", "node").alias("family"))
+    sizes = rows.groupBy("key", "family").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("members"))
+    keys = sizes.groupBy("key").agg(F.max(F.struct("n", "family")).alias("largest"), F.sum("n").alias("n"), F.expr("bit_xor(members)").alias("members"))
+    # Near copies have many keys in common; the same nodes are compared once.
+    keys = keys.where("n > largest.n").groupBy("members", "n").agg(F.min(F.struct("key", "largest")).alias("one")).select("one.*", "n")
+    # The largest family's nodes are connected already and only meet the others, which come in the first blocks.
+    blocks = [F.ceil(n / BLOCK_DOCS).cast("int") for n in (F.col("n") - F.col("largest.n"), F.col("largest.n"))]
+    keys = keys.select("key", F.col("largest.family").alias("largest"), blocks[0].alias("first"), blocks[1].alias("last"))
+    dealt, inside = rows.join(keys, "key").join(signed, "node"), F.col("family") == F.col("largest")
+    block = F.when(inside, F.col("first") + F.pmod(F.xxhash64("node"), "last")).otherwise(F.pmod(F.xxhash64("node"), "first")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("first") - 1 + F.when(inside, 0).otherwise(F.col("last")))).alias("other")
+    dealt = dealt.select("key", "node", "signature", block.alias("block"), other)
+    dealt = dealt.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "signature", "block")
+    return dealt.groupBy("key", "low", "high").applyInArrow(_close, "a long, b long")
+
+
 def _candidate_edges(nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes with a common key, each node with one other of the key's nodes."""
+    """Edges that connect all nodes with a common key and close signatures."""
+    spark, signed = nodes.sparkSession, nodes.select("node", "signature")
     keyed = nodes.select("node", F.explode(_chunk_keys()).alias("key"))
-    # The partner is the least node in an order that differs from chunk to chunk, so one odd node
-    # can't keep others apart, and a large family has few partners.
+    # The partner is the least node in an order that differs from chunk to chunk, so a large family has few partners.
     order = F.xxhash64(F.col("key").bitwiseAND(15))
     chosen = keyed.groupBy("key").agg(F.min(F.col("node").bitwiseXOR(order)).alias("least"), F.count("*").alias("n")).where("n > 1")
-    pairs = keyed.join(chosen, "key").select("node", F.col("least").bitwiseXOR(order).alias("partner"))
-    pairs = pairs.where("node <> partner").select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct()
-    signed = nodes.select("node", "signature")
-    both = pairs.join(signed.toDF("a", "left"), "a").join(signed.toDF("b", "right"), "b")
-    different = F.size(F.filter(F.zip_with("left", "right", lambda x, y: x != y), lambda x: x))
-    return both.where(different <= MOST_DIFFERENT).select("a", "b")
+    keyed = materialize(keyed.join(chosen, "key").select("key", "node", "n", F.col("least").bitwiseXOR(order).alias("partner")), spark, "shared-keys")
+    edges = materialize(_partner_edges(keyed, signed), spark, "partner-edges")
+    return edges.unionByName(_other_edges(keyed, signed, connected_components(edges, "partner-families")))
+
+
+def least_connected(link: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the least row it is connected to."""
+    np.fill_diagonal(link, True)
+    label = np.arange(len(link))
+    while True:
+        least = np.where(link, label[None, :], len(link)).min(axis=1)
+        least = np.minimum(least, least[least])
+        if (least == label).all():
+            return label
+        label = least
 
 
 def linked_rows(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.ndarray:
@@ -127,14 +180,7 @@ def linked_rows(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.nd
     link = 100 * common.astype(np.int64) >= percent * (n[:, None] + n[None, :] - common.astype(np.int64))
     if len(np.unique(side)) > 1:
         link &= side[:, None] != side[None, :]
-    np.fill_diagonal(link, True)
-    label = np.arange(len(sets))
-    while True:
-        least = np.where(link, label[None, :], len(sets)).min(axis=1)
-        least = np.minimum(least, least[least])
-        if (least == label).all():
-            return label
-        label = least
+    return least_connected(link)
 
 
 def _link(table: pa.Table, k: int, percent: int) -> pa.Table:

@@ -148,6 +148,18 @@ def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     assert {r["component_id"] for r in got} == {61}
 
 
+@pytest.mark.parametrize("block", [512, 8])
+def test_close_signatures_meet_among_many_others(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", block)
+    r = np.random.default_rng(0)
+    signatures = r.integers(0, 1 << 16, (60, near_duplicates.VALUES))
+    signatures[:, : near_duplicates.CHUNK_VALUES] = 7  # all have the first chunk in common
+    signatures[41] = signatures[40]
+    signatures[41, near_duplicates.CHUNK_VALUES :: 3] += 1  # and these two have no other
+    nodes = spark.createDataFrame([(i, s.tolist()) for i, s in enumerate(signatures)], "node long, signature array<int>")
+    assert {tuple(sorted(e)) for e in near_duplicates._candidate_edges(nodes).collect()} == {(40, 41)}
+
+
 def test_benchmark_overlaps(spark, docs, empty, texts):
     own = dict(texts)
     items = [(1, " ".join(own[5].split()[20:50])), (2, "ONE"), (3, None), (4, "!?"), (5, "words that stand nowhere else at all"), (None, " ".join(own[20].split()[:12])),
