@@ -37,6 +37,8 @@ FURNITURE_NAMES = frozenset("""
     footer header masthead menu menus modal nav navbar navigation newsletter notice notices notification popup promo related
     respond share sharing sidebar social sponsor sponsored subscribe toolbar widget
 """.split())
+#: Those whose elements may hold small articles of their own, such as comments and teasers.
+TEASER_NAMES = frozenset("ad ads advert advertisement advertising adverts comment comments disqus promo related respond social sponsor sponsored widget".split())
 #: Elements that hold the article.
 MAIN = frozenset(["article", "main"])
 #: Elements that begin and end a block of text.
@@ -51,13 +53,20 @@ SPACING = frozenset(["br", "td", "th"])
 
 
 class _Blocks(HTMLParser):
-    """Collects the blocks of text outside furniture, and whether each lies in a main element."""
+    """Collects the blocks of text outside furniture, and whether each lies in a main element.
 
-    def __init__(self):
+    ``wrappers`` are the numbers of elements that are no furniture, whatever their names say."""
+
+    def __init__(self, wrappers: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, bool]] = []
         self.pieces: list[str] = []
-        self.stack: list[tuple[str, bool, bool]] = []
+        self.stack: list[tuple[str, bool, bool, bool]] = []
+        self.wrappers, self.elements = wrappers, 0
+        #: Open elements that only their names make furniture: number, and whether they may hold teasers.
+        self.named: list[tuple[int, bool]] = []
+        #: For each main element: whether it may be a teaser, and the named elements around it.
+        self.mains: list[tuple[bool, list[int]]] = []
         self.open: Counter[str] = Counter()
         self.furniture = self.main = 0
 
@@ -77,10 +86,18 @@ class _Blocks(HTMLParser):
         own = dict(reversed(attrs))
         role = (own.get("role") or "").lower()
         furniture = tag in FURNITURE or role in FURNITURE_ROLES
-        if not furniture and tag not in MAIN and tag not in ("html", "body"):
-            furniture = not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", f"{own.get('class') or ''} {own.get('id') or ''}".lower()))
         main = tag in MAIN or role == "main"
-        self.stack.append((tag, furniture, main))
+        self.elements += 1
+        named = False
+        if not furniture and not main and tag not in ("html", "body") and self.elements not in self.wrappers:
+            names = FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", f"{own.get('class') or ''} {own.get('id') or ''}".lower()))
+            if names:
+                furniture = named = True
+                self.named.append((self.elements, not names.isdisjoint(TEASER_NAMES)))
+        if main and not furniture and self.furniture == len(self.named):
+            teaser = tag == "article" and role != "main" and any(t for _, t in self.named)
+            self.mains.append((teaser, [n for n, _ in self.named]))
+        self.stack.append((tag, furniture, main, named))
         self.open[tag] += 1
         self.furniture += furniture
         self.main += main
@@ -93,7 +110,9 @@ class _Blocks(HTMLParser):
         if tag in BLOCK:
             self.flush()
         while self.open[tag]:
-            name, furniture, main = self.stack.pop()
+            name, furniture, main, named = self.stack.pop()
+            if named:
+                self.named.pop()
             self.open[name] -= 1
             self.furniture -= furniture
             self.main -= main
@@ -105,12 +124,29 @@ class _Blocks(HTMLParser):
             self.pieces.append(data)
 
 
-def page_blocks(html: str) -> tuple[list[str], bool]:
-    """The blocks of a page that may be its article, and whether a main element says so."""
-    parser = _Blocks()
+def _parsed(html: str, wrappers: frozenset[int] = frozenset()) -> _Blocks:
+    parser = _Blocks(wrappers)
     parser.feed(html)
     parser.close()
     parser.flush()
+    return parser
+
+
+def _wrappers(mains: list[tuple[bool, list[int]]]) -> frozenset[int]:
+    """The named elements around a page's article: layout such as "has-sidebar", not furniture."""
+    around = [named for teaser, named in mains if not teaser]
+    if not around:
+        # Every article may be a teaser; the outermost ones are the page's own.
+        least = min((len(named) for _, named in mains), default=0)
+        around = [named for _, named in mains if len(named) == least]
+    return frozenset(n for named in around for n in named)
+
+
+def page_blocks(html: str) -> tuple[list[str], bool]:
+    """The blocks of a page that may be its article, and whether a main element says so."""
+    parser = _parsed(html)
+    if wrappers := _wrappers(parser.mains):
+        parser = _parsed(html, wrappers)
     main = [text for text, inside in parser.blocks if inside]
     return (main, True) if main else ([text for text, _ in parser.blocks], False)
 

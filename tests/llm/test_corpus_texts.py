@@ -228,6 +228,17 @@ def test_page_text(spark):
     assert page_text.extract_main_text(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("html", [
+    "<div class='content-sidebar-wrap'><main>Story</main><div class='sidebar'>More</div></div>",
+    "<div class='site has-sidebar'><article>Story<div id='comments'><article>Me too</article></div></article></div>",
+    "<div class='site comments-open'><article>Story</article><div class='comments'><article>Me too</article></div></div>",
+    "<main>Story<div class='related'><article>Other</article></div></main>",
+    "<nav><div class='menu'><article>Teaser</article></div></nav><div class='no-sidebar'><article>Story</article></div>",
+])
+def test_layout_names_around_an_article(html):
+    assert page_text.page_blocks(html) == (["Story"], True)
+
+
 def test_license_notices(spark, docs, empty):
     lines = {1: "A story.\nLicensed under the Apache License, Version 2.0.", 2: "All rights reserved.", 3: "All seats were reserved under the old rights.", 4: None}
     frame = spark.createDataFrame(list(lines.items()), "doc_id long, text string")
