@@ -244,3 +244,15 @@ def test_license_notices(spark, docs, empty):
     frame = spark.createDataFrame(list(lines.items()), "doc_id long, text string")
     assert {(r["doc_id"], r["line"], r["family"]) for r in license_notices.find_notices(frame).collect()} == {(1, 1, "apache-2.0"), (2, 0, "reserved")}
     assert license_notices.find_notices(empty).count() == 0
+
+
+def test_wrapped_and_neighbouring_notices(spark):
+    bsd = """# Some program.
+#
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+#"""
+    story = "The boat left the harbour before noon and nobody on the pier saw it come back. " * 3
+    both = f"{story}Licensed under the MIT License. {story}Licensed under CC BY-SA 4.0. {story}"
+    frame = spark.createDataFrame([(1, bsd), (2, both), (3, story)], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["line"], r["family"]) for r in license_notices.find_notices(frame).collect()) == [(1, 2, "bsd"), (2, 0, "cc-by-sa"), (2, 0, "mit")]
