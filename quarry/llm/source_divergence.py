@@ -12,7 +12,7 @@ counts travel as compressed Arrow tables, one for each group of chunks or terms.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,12 @@ from quarry.runtime import materialize, read_table
 
 #: What parts terms, once A-Z are lower-cased: ASCII characters other than letters.
 NO_TERM = r"[\x00-\x60\x7B-\x7F]+"
-#: Bytes of text whose chunks are counted at once, and for which there is a group of chunks in the shuffle.
-BLOCK_BYTES = GROUP_BYTES = 24_000_000
+#: Bytes of text that are split at once, which bounds the temporary arrays.
+BLOCK_BYTES = 4_000_000
+#: Rows of counts that a task adds up before it passes them on.
+HELD_ROWS = 1_500_000
+#: The shuffle has a group of chunks, and one of terms, for each so many bytes of text.
+GROUP_BYTES = 24_000_000
 
 
 def _keys(counts: pa.Table, columns: tuple[str, ...]) -> np.ndarray:
@@ -75,8 +79,12 @@ def _dealt(counts: pa.Table, groups: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(parts, pa.binary())], names=["part", "counts"])
 
 
+def _joined(tables: Iterable[pa.Table]) -> pa.Table:
+    return pa.concat_tables(tables).unify_dictionaries().combine_chunks()
+
+
 def _gathered(parts: pa.Table) -> pa.Table:
-    return pa.concat_tables(pa.ipc.open_stream(p.as_buffer()).read_all() for p in parts["counts"]).unify_dictionaries().combine_chunks()
+    return _joined(pa.ipc.open_stream(p.as_buffer()).read_all() for p in parts["counts"])
 
 
 def _words_of(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -87,13 +95,19 @@ def _words_of(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _count_chunks(batches: Iterator[pa.RecordBatch], least_docs: int, groups: int) -> Iterator[pa.RecordBatch]:
+    held: list[pa.Table] = []
     for batch in batches:
         for i, j in blocks(text_bytes(batch.column(3))[1], BLOCK_BYTES):
             doc, lang, source, text = batch.slice(i, j - i).columns
             chunks, of = _words_of(pc.ascii_split_whitespace(text))
             counts = pa.table({"text": chunks, "lang": lang.dictionary_encode().take(pa.array(of)), "source": source.dictionary_encode().take(pa.array(of)),
                                "doc": doc.take(pa.array(of)), "n": np.ones(len(of), np.int64)})
-            yield _dealt(_added_up(counts, least_docs), groups)
+            held.append(_added_up(counts, least_docs))
+            if sum(map(len, held)) > HELD_ROWS:
+                yield _dealt(_added_up(_joined(held), least_docs), groups)
+                held = []
+    if held:
+        yield _dealt(_added_up(_joined(held), least_docs), groups)
 
 
 def _count_terms(parts: pa.Table, least_docs: int, groups: int) -> pa.Table:
