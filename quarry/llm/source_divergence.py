@@ -27,11 +27,11 @@ from quarry.runtime import materialize, read_table
 #: What parts terms, once A-Z are lower-cased: ASCII characters other than letters.
 NO_TERM = r"[\x00-\x60\x7B-\x7F]+"
 #: Bytes of text that are split at once, which bounds the temporary arrays.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 #: Rows of counts that a task adds up before it passes them on.
-HELD_ROWS = 1_500_000
+HELD_ROWS = 500_000
 #: The shuffle has a group of chunks, and one of terms, for each so many bytes of text.
-GROUP_BYTES = 24_000_000
+GROUP_BYTES = 12_000_000
 
 
 def _keys(counts: pa.Table, columns: tuple[str, ...]) -> np.ndarray:
