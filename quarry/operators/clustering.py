@@ -2,8 +2,8 @@
 
 Distances are computed with NumPy inside tasks, which emit only partial aggregates (per-cluster
 sums, the k best donors of a row); no pair of rows ever becomes a DataFrame row. Cluster centres
-are broadcast. Where every row meets every other, both sides are dealt into blocks of bounded
-size and each pair of blocks is one group of a shuffle, so neither side passes through the driver.
+are broadcast. Where rows meet many others, one side is held in blocks of bounded size while the
+other one streams past.
 
 - :func:`kmeans_sweep`: Lloyd's algorithm for many models at once (every k and every restart),
   one Spark job per iteration however many models run.
@@ -13,20 +13,25 @@ size and each pair of blocks is one group of a shuffle, so neither side passes t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from quarry.functions.hashing import HASH_SPACE, seeded_hash
+from quarry.operators.blocks import stream_past
 from quarry.runtime import materialize
 
-# Rows of a block, on average, when all rows meet all others.
+# Rows of a block, on average, that a task holds while others stream past.
 BLOCK_ROWS = 4_096
+# Donor groups are described to every task, so their number has a bound.
+MOST_PIVOTS = 256
 
 
 @dataclass
@@ -214,27 +219,23 @@ def assign_clusters(df: DataFrame, key: str, features: Sequence[str], models: di
     return points.mapInPandas(label, f"_key {key_type}, model string, cluster int").withColumnRenamed("_key", key)
 
 
-def _steps(n_left: int, n_right: int, d: int, budget: int = 4_000_000) -> list[slice]:
-    """Slices of the left rows whose (left x right x features) work array stays within ``budget`` values."""
-    step = max(1, budget // max(1, n_right * d))
-    return [slice(i, i + step) for i in range(0, n_left, step)]
-
-
-def _map_block_pairs(left: DataFrame, right: DataFrame, fn, schema: str, block_rows: int) -> DataFrame:
-    """``fn(left block, right block)`` for every pair of blocks, as pandas frames.
-
-    Both tables need a unique ``_row``. Its hash deals them into blocks of about ``block_rows``
-    rows; every block is sent to one group for each block of the other side."""
-    n_left, n_right = (max(1, -(-side.count() // block_rows)) for side in (left, right))
-    pairs = n_left * n_right
-
-    def dealt(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        blocks = side.withColumn(own, F.pmod(F.xxhash64("_row"), F.lit(n_own)).cast("int"))
-        # A fixed number of partitions: the groups are small in bytes but not in work, and must not be merged.
-        return blocks.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))).repartition(pairs, "_left", "_right")
-
-    a, b = dealt(left, "_left", n_left, "_right", n_right), dealt(right, "_right", n_right, "_left", n_left)
-    return a.groupBy("_left", "_right").cogroup(b.groupBy("_left", "_right")).applyInPandas(fn, schema)
+def _gaps(x: np.ndarray, y: np.ndarray, budget: int = 2_000_000) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Squared distances of all rows of ``x`` from all of ``y``, for some rows of ``x`` at a time, and how many
+    features each sum is over: missing ones (NaN) are left out."""
+    step = max(1, budget // max(1, len(y)))
+    complete = not (np.isnan(x).any() or np.isnan(y).any())
+    for at in range(0, len(x), step):
+        part = slice(at, at + step)
+        total = np.zeros((len(x[part]), len(y)))
+        shared = np.full(total.shape, x.shape[1]) if complete else np.zeros(total.shape, int)
+        for a, b in zip(x[part].T, y.T):
+            gap = a[:, None] - b[None, :]
+            if not complete:
+                known = ~np.isnan(gap)
+                shared += known
+                gap[~known] = 0
+            total += gap * gap
+        yield part, total, shared
 
 
 def silhouette_by_model(
@@ -244,8 +245,10 @@ def silhouette_by_model(
 
     For every row, ``a`` is the mean distance to the others of its cluster, ``b`` the smallest mean
     distance to another cluster and ``s = (b - a) / max(a, b)``, or 0 for a row alone in its cluster
-    and where there is no other cluster. Every pair of rows is counted exactly; returns
-    ``(model, k, silhouette)``.
+    and where there is no other cluster. Returns ``(model, k, silhouette)``.
+
+    Every pair of rows is measured once and counts for both. Rows are dealt into an odd number of blocks in
+    a circle, and each block meets the half of the circle that follows it.
     """
     d = len(features)
     spark = df.sparkSession
@@ -258,18 +261,29 @@ def silhouette_by_model(
         *[F.min(F.when(F.col("model") == m, F.col("cluster"))).alias(f"_own{i}") for i, m in enumerate(models)])
     data = _points(df, key, features).na.drop().join(wide, on="_key").withColumn("_row", F.monotonically_increasing_id())
     data = materialize(data, spark, "silhouette-rows")
-    sizes = data.agg(*[F.count_if(own[m] == c).alias(f"n{j}") for j, (m, c) in enumerate(found)]).first()
-
-    def sums(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        x, y = _matrix(left, d), _matrix(right, d)
-        member = np.column_stack([right[f"_own{models.index(m)}"].to_numpy() == c for m, c in found]).astype(float)
-        total = np.zeros((len(x), len(found)))
-        for part in _steps(len(x), len(y), d):
-            total[part] = np.sqrt(((x[part, None, :] - y[None, :, :]) ** 2).sum(axis=2)) @ member
-        return pd.DataFrame({"_row": left["_row"], **{f"s{j}": total[:, j] for j in range(len(found))}})
-
+    sizes = data.agg(F.count("*").alias("n"), *[F.count_if(own[m] == c).alias(f"n{j}") for j, (m, c) in enumerate(found)]).first()
     columns = [f"s{j}" for j in range(len(found))]
-    partial = _map_block_pairs(data, data, sums, "_row long, " + ", ".join(f"{c} double" for c in columns), block_rows)
+
+    def members(rows: pd.DataFrame) -> np.ndarray:
+        return np.column_stack([rows[f"_own{models.index(m)}"].to_numpy() == c for m, c in found]).astype(float)
+
+    def sums(block: pd.DataFrame, others: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        x, member = _matrix(block, d), members(block)
+        total = np.concatenate([np.sqrt(gaps) @ member for _, gaps, _ in _gaps(x, x)])
+        for other in others:
+            theirs, their_total = members(other), np.zeros((len(other), len(found)))
+            for part, gaps, _ in _gaps(x, _matrix(other, d)):
+                distance = np.sqrt(gaps)
+                total[part] += distance @ theirs
+                their_total += distance.T @ member[part]
+            yield pd.DataFrame({"_row": other["_row"].to_numpy(), **dict(zip(columns, their_total.T))})
+        yield pd.DataFrame({"_row": block["_row"].to_numpy(), **dict(zip(columns, total.T))})
+
+    half = max(spark.sparkContext.defaultParallelism, -(-sizes["n"] // block_rows)) // 2 + 1
+    blocks = 2 * half + 1
+    held = data.withColumn("_tile", F.pmod(F.xxhash64("_row"), F.lit(blocks)))
+    streamed = held.withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(half)))).withColumn("_tile", F.pmod(F.col("_tile") - F.col("_ahead"), F.lit(blocks))).drop("_ahead")
+    partial = stream_past(held, streamed, sums, "_row long, " + ", ".join(f"{c} double" for c in columns))
     rows = partial.groupBy("_row").agg(*[F.sum(c).alias(c) for c in columns]).join(data.select("_row", *own.values()), "_row")
 
     def silhouette(m: str):
@@ -286,50 +300,171 @@ def silhouette_by_model(
     ])).alias("_m")).select("_m.*")
 
 
+def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Distances over the features that both rows have."""
+    return np.sqrt(np.concatenate([gaps for _, gaps, _ in _gaps(x, y)] or [np.zeros((0, len(y)))]))
+
+
+@dataclass
+class DonorGroups:
+    """What is known of groups of donors without looking at their rows: the pivot in the middle, the largest distance of
+    a member from it, the features that no member lacks, and the number of members. ``nearest`` and
+    ``farthest`` are the members' distances from every pivot."""
+
+    number: np.ndarray
+    pivots: np.ndarray
+    size: np.ndarray
+    complete: np.ndarray
+    nearest: np.ndarray
+    farthest: np.ndarray
+
+    def home(self, x: np.ndarray, k: int) -> np.ndarray:
+        """For each row, the group with the nearest pivot that has k members; without missing features, if two share it."""
+        return self.number[np.where(self.size >= k, _distances(x, self.pivots[self.number // 2]), np.inf).argmin(axis=1)]
+
+    def least_distance(self, x: np.ndarray) -> np.ndarray:
+        """The least distance from each row that a member of each group can have, by the triangle inequality.
+
+        A distance is over the features that both rows have, scaled up to all of them. These include the features that are
+        complete in the group, and are at most those that the row has, which gives a bound for rows that lack
+        some. Where nothing is missing, every pivot gives a bound, and the largest one counts."""
+        missing = np.isnan(x)
+        scale = np.sqrt(x.shape[1] / np.maximum((~missing).sum(axis=1), 1))
+        centers = np.where(self.complete, self.pivots[self.number // 2], np.nan)
+        least = scale[:, None] * (_distances(x, centers) - self.farthest[np.arange(len(self.number)), self.number // 2])
+        rows, groups = np.flatnonzero(~missing.any(axis=1)), np.flatnonzero(self.complete.all(axis=1))
+        if len(rows) and len(groups):
+            exact = np.full((len(rows), len(groups)), -np.inf)
+            for own, low, high in zip(_distances(x[rows], self.pivots).T, self.nearest[groups].T, self.farthest[groups].T):
+                np.maximum(exact, np.maximum(own[:, None] - high, low - own[:, None]), out=exact)
+            least[np.ix_(rows, groups)] = exact
+        return least
+
+
+def _group_donors(donors: DataFrame, d: int, group_rows: int) -> tuple[DataFrame, DonorGroups]:
+    """Donors with their ``_group``: the nearest of some rows drawn as pivots, apart for those that lack a feature."""
+    most = max(1, min(MOST_PIVOTS, donors.count() // group_rows))
+    pivots = np.nan_to_num(_matrix(donors.orderBy(F.xxhash64("_row"), "_row").limit(most).toPandas(), d)) if most > 1 else np.zeros((1, d))
+
+    def grouped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            x = _matrix(rows, d)
+            yield rows.assign(_group=2 * _distances(x, pivots).argmin(axis=1) + (np.isnan(x).any(axis=1) if len(pivots) > 1 else 0))
+
+    def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for group, rows in batch.groupby("_group"):
+                x = _matrix(rows, d)
+                gaps = _distances(x, pivots)
+                yield pd.DataFrame({"_group": group, "pivot": np.arange(len(pivots)), "n": len(rows), "low": gaps.min(axis=0), "high": gaps.max(axis=0),
+                                    "complete": [(~np.isnan(x)).all(axis=0).tolist()] * len(pivots)})
+
+    rows = materialize(donors.mapInPandas(grouped, T.StructType([*donors.schema, T.StructField("_group", T.LongType())])), donors.sparkSession, "knn-donors")
+    known = rows.mapInPandas(measured, "_group long, pivot int, n long, low double, high double, complete array<boolean>").groupBy("_group", "pivot").agg(
+        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"),
+        F.array(*[F.bool_and(F.get("complete", F.lit(i))) for i in range(d)]).alias("complete"))
+    # A row for each pair of group and pivot, at most 2 MOST_PIVOTS^2.
+    table = known.orderBy("_group", "pivot").toPandas()
+    first = table[table["pivot"] == 0]
+    return rows, DonorGroups(first["_group"].to_numpy(), pivots, first["n"].to_numpy(), np.array(first["complete"].tolist(), bool).reshape(-1, d),
+                             *(table[c].to_numpy().reshape(-1, len(pivots)) for c in ("low", "high")))
+
+
+def _compare_groups(queries: DataFrame, donors: DataFrame, groups: DonorGroups, d: int, k: int, compared: Accumulator | None) -> DataFrame:
+    """The ``k`` nearest donors of each query in each ``_group`` that it names. Groups with many donors or queries are cut up."""
+    visits = {r[0]: r[1] for r in queries.groupBy("_group").count().collect()}
+    layout, tiles = [], 0
+    for group, size in zip(groups.number.tolist(), groups.size.tolist()):
+        pieces, slices = -(-size // BLOCK_ROWS), -(-visits.get(group, 0) // (16 * BLOCK_ROWS))
+        if slices:
+            layout.append((group, tiles, pieces, slices))
+            tiles += pieces * slices
+    # At most two rows for each pivot.
+    plan = F.broadcast(queries.sparkSession.createDataFrame(layout, "_group long, _first long, _pieces long, _slices long"))
+
+    def dealt(rows: DataFrame, own: str, other: str, tile: str) -> DataFrame:
+        placed = rows.join(plan, "_group").withColumn("_own", F.pmod(F.xxhash64("_row"), F.col(own))).withColumn(
+            "_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+        return placed.withColumn("_tile", F.expr(f"_first + {tile}")).drop("_group", "_first", "_pieces", "_slices", "_own", "_other")
+
+    def best(piece: pd.DataFrame, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        piece = piece.sort_values(["_key", "_row"])  # equal distances then keep the smallest keys
+        y = _matrix(piece, d)
+        for rows in batches:
+            if compared is not None:
+                compared.add(len(rows) * len(piece))
+            for part, gaps, shared in _gaps(_matrix(rows, d), y):
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    distance = np.where(shared > 0, np.sqrt(d / shared * gaps), np.inf)
+                order = np.argsort(distance, axis=1, kind="stable")[:, :k]
+                row, at = np.repeat(np.arange(len(distance)), order.shape[1]), order.ravel()
+                usable = np.isfinite(distance[row, at])
+                row, at = row[usable], at[usable]
+                yield pd.DataFrame({"_row": rows["_row"].to_numpy()[part][row], "_d": distance[row, at],
+                                    "_key": piece["_key"].to_numpy()[at], "_y": piece["_y"].to_numpy()[at]})
+
+    key_type = donors.schema["_key"].dataType.simpleString()
+    held = dealt(donors, "_pieces", "_slices", "_own * _slices + _other")
+    near = stream_past(held, dealt(queries, "_slices", "_pieces", "_other * _slices + _own"), best, f"_row long, _d double, _key {key_type}, _y double")
+    return _least(near, k)
+
+
+def _least(near: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("_row").orderBy("_d", "_key"))
+    return near.withColumn("_r", rank).where(F.col("_r") <= k).drop("_r")
+
+
 def knn_impute(
     df: DataFrame,
     key: str,
     target: str,
     features: Sequence[str],
     k: int = 5,
-    block_rows: int = BLOCK_ROWS,
+    group_rows: int = BLOCK_ROWS,
+    compared: Accumulator | None = None,
 ) -> DataFrame:
     """Fill NULL ``target`` values with the mean target of the k nearest donors (rows with a
     target), ties by key ascending.
 
     Distance between two rows is ``sqrt(m / s * sum of squared differences)`` over the s of the
     m feature columns that are non-null in both; a pair with s = 0 is not usable. A row with no
-    usable donor gets the mean of all targets. Each pair of blocks keeps its k best donors per
-    row, and only those are shuffled again. Returns ``(key, target)``, one row per row of ``df``.
+    usable donor gets the mean of all targets. Returns ``(key, target)``, one row per row of ``df``.
+
+    The search is exact but skips most donors: they are grouped around pivots, with ``group_rows`` donors each on
+    average. A row first meets the group nearest to it; its k-th best distance there rules out all groups that
+    can't hold a nearer donor. ``compared``, an accumulator, gets the number of pairs measured.
     """
     d = len(features)
+    spark = df.sparkSession
     src = df.select(F.col(key).alias("_key"), F.col(target).cast("double").alias("_y"),
                     *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(features)])
-    src = materialize(src.withColumn("_row", F.monotonically_increasing_id()), df.sparkSession, "knn-rows")
-    donors, queries = src.where(F.col("_y").isNotNull()), src.where(F.col("_y").isNull())
-
-    def best(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        right = right.sort_values(["_key", "_row"])  # equal distances then keep the smallest keys
-        x, y = _matrix(left, d), _matrix(right, d)
-        found = [pd.DataFrame({"_row": [], "_d": [], "_key": [], "_y": []})]
-        for part in _steps(len(x), len(y), d):
-            both = ~np.isnan(x[part])[:, None, :] & ~np.isnan(y)[None, :, :]
-            diff = np.where(both, x[part, None, :] - y[None, :, :], 0.0)
-            shared = both.sum(axis=2)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                dist = np.where(shared > 0, np.sqrt(d / shared * (diff**2).sum(axis=2)), np.inf)
-            order = np.argsort(dist, axis=1, kind="stable")[:, :k]
-            row, at = np.repeat(np.arange(len(dist)), order.shape[1]), order.ravel()
-            usable = np.isfinite(dist[row, at])
-            row, at = row[usable], at[usable]
-            found.append(pd.DataFrame({"_row": left["_row"].to_numpy()[part][row], "_d": dist[row, at],
-                                       "_key": right["_key"].to_numpy()[at], "_y": right["_y"].to_numpy()[at]}))
-        return pd.concat([f for f in found if len(f)] or found)
-
-    key_type = src.schema["_key"].dataType.simpleString()
-    near = _map_block_pairs(queries, donors, best, f"_row long, _d double, _key {key_type}, _y double", block_rows)
-    rank = F.row_number().over(Window.partitionBy("_row").orderBy("_d", "_key"))
-    fills = near.withColumn("_r", rank).where(F.col("_r") <= k).groupBy("_row").agg(F.avg("_y").alias("_fill"))
+    src = materialize(src.withColumn("_row", F.monotonically_increasing_id()), spark, "knn-rows")
+    donors, groups = _group_donors(src.where(F.col("_y").isNotNull()), d, group_rows)
+    queries = src.where(F.col("_y").isNull()).drop("_key", "_y")
+    if not len(groups.number):
+        return src.select(F.col("_key").alias(key), F.col("_y").alias(target))
+
+    def home(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows.assign(_group=groups.home(_matrix(rows, d), k))
+
+    def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            x = _matrix(rows, d)
+            own, limit = rows["_group"].to_numpy()[:, None], rows["_limit"].fillna(np.inf).to_numpy()[:, None]
+            near = groups.least_distance(x) <= limit + 1e-9 * (1 + np.abs(np.nan_to_num(x)).max(axis=1, initial=0)[:, None])
+            row, group = np.nonzero(near & (groups.number != own) & ~np.isnan(x).all(axis=1)[:, None])
+            yield rows.iloc[row].drop(columns="_limit").assign(_group=groups.number[group])
+
+    schema = T.StructType([*queries.schema, T.StructField("_group", T.LongType())])
+    first = queries.mapInPandas(home, schema)
+    near = _compare_groups(first, donors, groups, d, k, compared)
+    if len(groups.number) > 1:
+        near = materialize(near, spark, "knn-first")
+        limits = near.groupBy("_row").agg(F.when(F.count("*") == k, F.max("_d")).alias("_limit"))
+        more = materialize(first.join(limits, "_row", "left").mapInPandas(others, schema), spark, "knn-visits")
+        near = _least(near.unionByName(_compare_groups(more, donors, groups, d, k, compared)), k)
+    fills = near.groupBy("_row").agg(F.avg("_y").alias("_fill"))
     overall = donors.agg(F.avg("_y")).first()[0]
     value = F.coalesce(F.col("_y"), F.col("_fill"), F.lit(overall))
     return src.join(fills, "_row", "left").select(F.col("_key").alias(key), value.alias(target))

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql
@@ -32,7 +33,7 @@ def test_knn_impute_matches_brute_force(spark):
         rows.append((i, y, *feats))
     rows.append((500, None, None, None, None))
     df = spark.createDataFrame(rows, "id long, y double, a double, b double, c double").repartition(4)
-    got = {r["id"]: r["y"] for r in clustering.knn_impute(df, "id", "y", ["a", "b", "c"], k=5, block_rows=7).collect()}
+    got = {r["id"]: r["y"] for r in clustering.knn_impute(df, "id", "y", ["a", "b", "c"], k=5, group_rows=7).collect()}
     donors = [r for r in rows if r[1] is not None]
     overall = sum(r[1] for r in donors) / len(donors)
     for r in rows:
@@ -51,6 +52,28 @@ def test_knn_impute_matches_brute_force(spark):
         assert math.isclose(got[r[0]], want, rel_tol=1e-12), r[0]
 
 
+def test_knn_impute_skips_most_donors(spark, monkeypatch):
+    # Made-up rows, some without a feature; blocks of 200 rows, so that large groups are cut up.
+    monkeypatch.setattr(clustering, "BLOCK_ROWS", 200)
+    rng = np.random.default_rng(11)
+    n, d = 6_000, 3
+    x = rng.uniform(0, 1000, size=(n, d))
+    x[: n // 3] = x[0]  # a third of all rows are alike
+    x[rng.random((n, d)) < 0.005] = np.nan
+    y = np.where(rng.random(n) < 0.1, np.nan, rng.normal(size=n))
+    df = spark.createDataFrame(pd.DataFrame({"id": np.arange(n), "y": y, **{f"x{i}": x[:, i] for i in range(d)}})).replace(float("nan"), None)
+    compared = spark.sparkContext.accumulator(0)
+    got = clustering.knn_impute(df, "id", "y", [f"x{i}" for i in range(d)], group_rows=60, compared=compared).toPandas().set_index("id").y
+    donors = np.flatnonzero(~np.isnan(y))
+    for i in np.flatnonzero(np.isnan(y)):
+        shared = ~np.isnan(x[i]) & ~np.isnan(x[donors])
+        with np.errstate(divide="ignore", invalid="ignore"):
+            distance = np.sqrt(d / shared.sum(axis=1) * np.where(shared, (x[i] - x[donors]) ** 2, 0).sum(axis=1))
+        nearest = donors[np.lexsort((donors, distance))[:5]]
+        assert math.isclose(got[i], y[nearest].mean(), rel_tol=1e-9, abs_tol=1e-12), i
+    assert 0 < compared.value < 0.25 * len(donors) * (n - len(donors))
+
+
 def test_kmeans_fixed_point_and_silhouette(spark, sf_dir):
     z = C.standardize_features(C.customer_features(C.customers(spark, sf_dir))).na.drop()
     best = clustering.kmeans_sweep(z, "ID", C.CLUSTER_FEATURES, [2, 3], restarts=3)
