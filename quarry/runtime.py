@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,6 +36,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
+def read_rows(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Rows of a Parquet table that jobs add to. A table that nothing was written to yet has no rows."""
+    make_folder(spark, path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def materialize(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
     """Write ``df`` to a Parquet table in the shared folder and read it back.
 

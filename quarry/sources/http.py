@@ -12,8 +12,9 @@ import json
 import logging
 import random
 import time
+import urllib.error
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,13 +22,19 @@ from pyspark.sql import DataFrame
 Transport = Callable[[str, str, bytes | None, float], tuple[int, str]]
 
 
-def urllib_transport(method: str, url: str, body: bytes | None, timeout: float) -> tuple[int, str]:
-    req = urllib.request.Request(url, data=body, method=method, headers={"Content-Type": "application/json"})
-    try:
-        with urllib.request.urlopen(req, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", "replace")
-    except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", "replace")
+def http_transport(headers: Mapping[str, str] | None = None) -> Transport:
+    """Requests through the standard library, with the caller's ``headers`` (such as a user agent) on each."""
+    own = {"Content-Type": "application/json", **(headers or {})}
+
+    def send(method: str, url: str, body: bytes | None, timeout: float) -> tuple[int, str]:
+        req = urllib.request.Request(url, data=body, method=method, headers=own)
+        try:
+            with urllib.request.urlopen(req, timeout=timeout) as resp:
+                return resp.status, resp.read().decode("utf-8", "replace")
+        except urllib.error.HTTPError as err:
+            return err.code, err.read().decode("utf-8", "replace")
+
+    return send
 
 
 def fetch_with_retries(url: str, transport: Transport, attempts: int = 5, timeout: float = 1.0,
@@ -50,11 +57,12 @@ def fetch_with_retries(url: str, transport: Transport, attempts: int = 5, timeou
 
 
 def fetch_urls(df: DataFrame, url_col: str = "url", transport: Transport | None = None, attempts: int = 5,
-               timeout: float = 1.0, backoff: tuple[float, float] = (5.0, 10.0), partitions: int | None = None) -> DataFrame:
-    """Adds ``status, body, attempts, error`` to every row by fetching its URL.
+               timeout: float = 1.0, backoff: tuple[float, float] = (5.0, 10.0), partitions: int | None = None,
+               headers: Mapping[str, str] | None = None) -> DataFrame:
+    """Adds ``status, body, attempts, error`` to every row by fetching its URL with the given request ``headers``.
 
     Persist or write the result: every later action would fetch again otherwise."""
-    send = transport or urllib_transport
+    send = transport or http_transport(headers)
     src = df.repartition(partitions) if partitions else df
 
     def fetch(batches):
@@ -82,7 +90,7 @@ def post_json(df: DataFrame, url: str, transport: Transport | None = None, timeo
 
     Each failure is logged and tried again; after ``attempts`` of them the task fails, so that
     Spark repeats it, or the stream its batch, and no record is lost."""
-    send = transport or urllib_transport
+    send = transport or http_transport()
 
     def post_row(record: dict) -> None:
         body, error = json.dumps(record, default=str).encode(), ""
