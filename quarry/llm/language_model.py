@@ -1,11 +1,13 @@
 """Scores of texts under an n-gram model of the corpus.
 
-Word counts are exact. Counts of word pairs are far too many to hand to every worker, so they are
-kept in a log-frequency Bloom filter (Talbot and Osborne, Smoothed Bloom Filter Language Models):
-a pair with count ``c`` is entered once for each level up to ``log2(c)``, and probing level after
-level until one is missing gives the quantised count back. The filter has a fixed largest size.
-A pair's share of its first word's occurrences is mixed with the word's own probability, by
-weights that are fitted to the corpus.
+Word counts are exact. Counts of word pairs are kept in a log-frequency Bloom filter (Talbot and Osborne,
+Smoothed Bloom Filter Language Models): a pair with count ``c`` is entered once for each level up to
+``1 + log2(c)``, and probing level after level until one is missing gives the quantised count back. Every pair is
+entered, and the filter grows with their number. It is cut into segments by the pairs' hashes, so that no
+worker holds all of it: texts send the pairs that they hold to the segments, and get their counts back.
+
+A pair's share of its first word's occurrences is mixed with the word's own probability. How much it counts depends on
+how many different words follow the first one (Witten and Bell's smoothing).
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,32 +24,28 @@ from pyspark.sql import types as T
 from quarry.llm.words import SPACED, hashed_words, mixed
 from quarry.runtime import materialize, read_table
 
-#: Tokens whose counts a task adds up before it passes them on, and tokens' pairs that one task merges.
+#: Tokens whose counts a task adds up before it passes them on. A segment has the pairs of about as many tokens.
 GROUP_TOKENS = 4_000_000
-#: The filter has BITS_PER_TOKEN bits for each token of the corpus, up to MOST_BITS (64 MB). Each
-#: entry takes BITS_PER_ENTRY of them; if they don't suffice, the rarest pairs are left out.
-BITS_PER_TOKEN, MOST_BITS, BITS_PER_ENTRY, PROBES = 3, 1 << 29, 10, 5
-#: Words whose exact counts every worker holds (16 MB); the counts of all others are joined.
-MOST_SHARED_WORDS = 1 << 20
-#: Weights tried for the pair's share, by the level of the first word's count.
-WEIGHTS = np.array([1e-6, 0.01, 0.03, 0.06, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])
+#: Bytes of text that are scored together, on average.
+BLOCK_BYTES = 12_000_000
+#: Bits of the filter for each entry, and how many of them an entry sets.
+BITS_PER_ENTRY, PROBES = 10, 5
 LEVELS = 64
-#: Share of the training texts that the weights are fitted on: one in so many.
-FITTED = 64
 
 #: The token after each text's last word.
 END = np.uint64(0x5851F42D4C957F2D)
 
 
 class Model(NamedTuple):
-    """``counts`` has each token's ``word`` hash and count ``c``; ``tokens`` and ``words`` are their sum and number."""
+    """``segments`` has the counts of words and the filter of word pairs, by the first ``bits`` bits of their hashes. ``tokens``
+    and ``words`` are the sum and the number of the word counts; a word that occurs c times is
+    followed by about ``c ** followers`` different ones."""
 
-    counts: DataFrame
+    segments: DataFrame
+    bits: int
     tokens: int
     words: int
-    least_shared: int
-    shared: Broadcast
-    weights: np.ndarray
+    followers: float
 
 
 def _streams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -92,12 +89,26 @@ def _deal_pairs(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Rec
         repeats = (counts + 254) // 255
         hashes = np.repeat(hashes, repeats)
         left = np.repeat(counts, repeats) - 255 * (np.arange(len(hashes)) - np.repeat(np.cumsum(repeats) - repeats, repeats))
-        edges = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+        edges = _edges(hashes, bits)
         rest, n = _rest(hashes, bits), np.minimum(left, 255).astype(np.uint8)
-        packed = [(rest[a:b] >> np.uint64(8)).astype("<u4").tobytes() + rest[a:b].astype(np.uint8).tobytes() + n[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+        packed = [_packed(rest[a:b]) + n[a:b].tobytes() for a, b in zip(edges, edges[1:])]
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(1 << bits, dtype=np.int32)), pa.array(packed, pa.binary())], names=["segment", "pairs"])
 
 
+def _edges(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Where each segment begins and ends among sorted hashes."""
+    return np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+
+
+def _packed(rest: np.ndarray) -> bytes:
+    """40-bit numbers as bytes: the upper 32 bits of all, then the lower 8."""
+    return (rest >> np.uint64(8)).astype("<u4").tobytes() + rest.astype(np.uint8).tobytes()
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, "<u4", n).astype(np.uint64) << np.uint64(8) | np.frombuffer(data, np.uint8, n, 4 * n)
+
+
 def _rest(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes << np.uint64(bits)) >> np.uint64(24)
 
@@ -111,44 +122,37 @@ def _places(rest: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
         h = h + step
 
 
-def _build_segment(table: pa.Table, size: int) -> pa.Table:
-    """The part of the filter that holds one segment's pairs."""
-    rests, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint8)]
-    for packed in table["pairs"]:
+def _build_segment(key: tuple, dealt: pa.Table, counts: pa.Table) -> pa.Table:
+    """One segment of the model: its words with their counts, and the filter of its pairs."""
+    rests, times = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint8)]
+    for packed in dealt["pairs"]:
         data = packed.as_py()
         n = len(data) // 6
-        rests.append(np.frombuffer(data, "<u4", n).astype(np.uint64) << np.uint64(8) | np.frombuffer(data, np.uint8, n, 4 * n))
-        counts.append(np.frombuffer(data, np.uint8, n, 5 * n))
-    rest, count = np.concatenate(rests), np.concatenate(counts)
+        rests.append(_unpacked(data, n))
+        times.append(np.frombuffer(data, np.uint8, n, 5 * n))
+    rest, count = np.concatenate(rests), np.concatenate(times)
     order = np.argsort(rest, kind="stable")
     rest, count = rest[order], count[order]
     first = np.flatnonzero(np.diff(rest, prepend=~rest[:1])) if len(rest) else np.zeros(0, np.int64)
-    level = np.log2(np.add.reduceat(count.astype(np.int64), first)).astype(np.int64) if len(first) else first
+    level = 1 + np.log2(np.add.reduceat(count.astype(np.int64), first)).astype(np.int64) if len(first) else first
     rest = rest[first]
-    least = 1
-    while level[level >= least].sum() * BITS_PER_ENTRY > size:
-        least += 1
-    rest, level = rest[level >= least], level[level >= least]
-    bits = np.zeros(size, bool)
+    bits = np.zeros((int(level.sum()) * BITS_PER_ENTRY // 8 + 8) * 8, bool)
     for k in range(1, int(level.max(initial=0)) + 1):
-        for place in _places(rest[level >= k], k, size):
+        for place in _places(rest[level >= k], k, len(bits)):
             bits[place] = True
-    return pa.table({"segment": table["segment"][:1], "filter": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+    words = counts["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return pa.table({"segment": pa.array([key[0].as_py()], pa.int32()), "distinct_pairs": [len(rest)], "filter": pa.array([np.packbits(bits).tobytes()], pa.binary()),
+                     "words": pa.array([words[order].tobytes()], pa.binary()), "counts": pa.array([counts["c"].to_numpy()[order].astype("<i8").tobytes()], pa.binary())})
 
 
-def pair_levels(pairs: np.ndarray, segments: np.ndarray, bits: int) -> np.ndarray:
-    """Quantised counts by repeated probing: 0 for pairs that aren't in the filter, k for counts of 2^k to 2^(k+1) - 1."""
-    size = segments.shape[1] * 8
-    flat, found = segments.reshape(-1), np.zeros(len(pairs), np.int64)
-    segment, rest = (pairs >> np.uint64(64 - bits)) * np.uint64(size), _rest(pairs, bits)
-    live = np.arange(len(pairs))
+def pair_levels(rest: np.ndarray, segment: np.ndarray) -> np.ndarray:
+    """Quantised counts by repeated probing: 0 for pairs that aren't in the filter, k for counts of 2^(k-1) to 2^k - 1."""
+    found, live = np.zeros(len(rest), np.uint8), np.arange(len(rest))
     for level in range(1, LEVELS):
-        own = live
-        places = _places(rest[live], level, size)
-        keep = np.arange(len(live))
-        for place in places:
-            at = segment[own[keep]] + place[keep]
-            keep = keep[(flat[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & 1 == 1]
+        keep = np.ones(len(live), bool)
+        for place in _places(rest[live], level, len(segment) * 8):
+            keep &= (segment[place >> np.uint64(3)] >> (np.uint8(7) - (place & np.uint64(7)).astype(np.uint8))) & 1 == 1
         live = live[keep]
         if not len(live):
             break
@@ -156,81 +160,76 @@ def pair_levels(pairs: np.ndarray, segments: np.ndarray, bits: int) -> np.ndarra
     return found
 
 
-def _evidence(tokens: np.ndarray, value: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each token: its shared count or 0, the first word's count level, the pair's quantised count, the first word's count."""
-    words, inverse = np.unique(tokens, return_inverse=True)
-    at = np.minimum(np.searchsorted(value["words"], words), max(0, len(value["words"]) - 1))
-    count = np.where(value["words"][at] == words, value["counts"][at], 0) if len(value["words"]) else np.zeros(len(words), np.int64)
-    own = count[inverse]
-    end = int(count[np.searchsorted(words, END)]) if len(words) else 0
-    before = np.concatenate([[end], own[:-1]])
-    level = pair_levels(_pairs(tokens), value["filter"], value["bits"])
-    pair = np.where((level > 0) & (before > 0) & (own > 0), 1.4 * 2.0 ** level, 0)
-    return own, np.log2(np.maximum(before, 1)).astype(np.int64), np.minimum(pair, np.minimum(before, own)), before
-
-
-def _fit_weights(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Log-likelihood gains of every weight, by level, with each token's own occurrence left out of the counts."""
-    value, gains = shared.value, np.zeros((LEVELS, len(WEIGHTS)))
-    for batch in batches:
-        for _, tokens, _ in _streams(batch.column(0)):
-            own, level, pair, before = _evidence(tokens, value)
-            ratio = np.maximum(pair - 1, 0) / np.maximum(before - 1, 1) / ((np.maximum(own - 1, 0) + 0.5) / value["total"])
-            for k, weight in enumerate(WEIGHTS):
-                gains[:, k] += np.bincount(level, np.log10(1 - weight + weight * ratio), LEVELS)
-    level, weight = np.indices(gains.shape)
-    yield pa.RecordBatch.from_arrays([pa.array(level.ravel()), pa.array(weight.ravel()), pa.array(gains.ravel())], names=["level", "weight", "gain"])
-
-
 def fit(texts: DataFrame, text_col: str = "text") -> Model:
-    """Learn from every row of ``texts``. Null texts are empty: they only add an end."""
+    """Learn from every row of ``texts``. Null texts are empty: they only add an end. Repeated rows count each time."""
     spark = texts.sparkSession
     rows = texts.select(F.col(text_col).alias("text"))
     counts = materialize(rows.mapInArrow(_count_words, "word long, c long").groupBy("word").agg(F.sum("c").alias("c")), spark, "word-counts")
-    level = F.floor(F.log2("c")).cast("int")
-    levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words"), F.sum("c").alias("tokens")).orderBy(F.desc("level")).collect()
-    tokens, words = sum(r["tokens"] for r in levels), sum(r["words"] for r in levels)
-
-    shared_words, least_shared = 0, 1 << LEVELS - 2
-    for r in levels:
-        if (shared_words := shared_words + r["words"]) > MOST_SHARED_WORDS:
-            break
-        least_shared = 1 << r["level"]
-    common = counts.where(F.col("c") >= least_shared).toArrow()
-    hashes = common["word"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-
-    segment_bits = max(1, int(np.ceil(np.log2(max(1, tokens / GROUP_TOKENS)))))
-    size = (min(MOST_BITS, max(1 << 12, BITS_PER_TOKEN * tokens)) >> segment_bits) // 8 * 8 + 8
-    dealt = rows.mapInArrow(lambda b: _deal_pairs(b, segment_bits), "segment int, pairs binary")
-    built = dealt.groupBy("segment").applyInArrow(lambda t: _build_segment(t, size), "segment int, filter binary").collect()
-    filters = np.zeros((1 << segment_bits, size // 8), np.uint8)
-    for r in built:
-        filters[r["segment"]] = np.frombuffer(r["filter"], np.uint8)
-    shared = spark.sparkContext.broadcast({"words": hashes[order], "counts": common["c"].to_numpy()[order], "filter": filters, "bits": segment_bits,
-                                           "total": tokens + 0.5 * (words + 1)})
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(FITTED)) == 0)
-    gains = sample.mapInArrow(lambda b: _fit_weights(b, shared), "level long, weight long, gain double").groupBy("level", "weight").agg(F.sum("gain").alias("gain"))
-    table = np.zeros((LEVELS, len(WEIGHTS)))
-    for r in gains.collect():
-        table[r["level"], r["weight"]] = r["gain"]
-    return Model(counts, tokens, words, least_shared, shared, WEIGHTS[table.argmax(axis=1)])
-
-
-def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    value = shared.value
-    for batch in batches:
-        for first, tokens, starts in _streams(batch.column(0)):
-            own, level, pair, before = _evidence(tokens, value)
-            weight = weights[level]
-            gain = np.log10(1 - weight + weight * pair / np.maximum(before, 1) / ((own + 0.5) / value["total"]))
-            rare = own == 0
-            sums = [np.add.reduceat(x, starts[:-1]) for x in (np.where(rare, 0, np.log10(own + 0.5)), gain, ~rare)]
-            ends = np.concatenate([[0], np.cumsum(rare)])[starts]
-            yield pa.RecordBatch.from_arrays([
-                *(c.slice(first, len(starts) - 1) for c in batch.columns[1:]), pa.array(np.diff(starts)), pa.array(sums[2].astype(np.int64)), pa.array(sums[0]), pa.array(sums[1]),
-                pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(tokens[rare].view(np.int64))),
-            ], names=[*batch.schema.names[1:], "n_tokens", "_common", "_logs", "_gain", "_rare"])
+    levels = counts.groupBy(F.floor(F.log2("c"))).agg(F.count("*").alias("words"), F.sum("c").alias("tokens")).toPandas()
+    tokens, words = int(levels["tokens"].sum()), int(levels["words"].sum())
+
+    bits = max(1, int(np.ceil(np.log2(max(1, tokens / GROUP_TOKENS)))))
+    dealt = rows.mapInArrow(lambda b: _deal_pairs(b, bits), "segment int, pairs binary")
+    of_segment = F.shiftrightunsigned("word", 64 - bits).cast("int").alias("segment")
+    built = dealt.groupBy("segment").cogroup(counts.select(of_segment, "word", "c").groupBy("segment")).applyInArrow(
+        _build_segment, "segment int, distinct_pairs long, filter binary, words binary, counts binary")
+    segments = materialize(built, spark, "pair-filter")
+
+    # The exponent with which the numbers of followers add up to the number of distinct pairs.
+    pairs, low, high = segments.agg(F.sum("distinct_pairs")).first()[0] or 0, 0.0, 1.0
+    mean = (levels["tokens"] / levels["words"]).astype(float)
+    for _ in range(40):
+        middle = (low + high) / 2
+        low, high = (middle, high) if (levels["words"] * mean**middle).sum() < pairs else (low, middle)
+    return Model(segments, bits, tokens, words, high)
+
+
+def _tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts and where each text begins."""
+    tokens, starts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for _, own, begins in _streams(texts):
+        starts.append(begins[1:] + starts[-1][-1])
+        tokens.append(own)
+    return np.concatenate(tokens), np.concatenate(starts)
+
+
+def _ask(table: pa.Table, bits: int) -> pa.Table:
+    """The distinct words and pairs of a block of texts, for each segment."""
+    tokens, _ = _tokens_of(table["text"].combine_chunks())
+    words, pairs = np.unique(tokens), np.unique(_pairs(tokens))
+    rest, cuts = _rest(pairs, bits), list(zip(*(zip(e, e[1:]) for e in (_edges(words, bits), _edges(pairs, bits)))))
+    return pa.table({"segment": np.arange(1 << bits, dtype=np.int32), "_block": pa.array([table["_block"][0].as_py()] * (1 << bits), pa.int32()),
+                     "words": pa.array([words[a:b].tobytes() for (a, b), _ in cuts], pa.binary()), "pairs": pa.array([_packed(rest[a:b]) for _, (a, b) in cuts], pa.binary())})
+
+
+def _answer(model: pa.Table, asked: pa.Table) -> pa.Table:
+    """The counts of words and the levels of pairs, in the order of the question."""
+    known, counts, segment = (np.frombuffer(model[c][0].as_py() if len(model) else b"", kind) for c, kind in (("words", "<u8"), ("counts", "<i8"), ("filter", np.uint8)))
+    out_counts, out_levels = [], []
+    for words, pairs in zip(asked["words"], asked["pairs"]):
+        own = np.frombuffer(words.as_py(), "<u8")
+        at = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
+        out_counts.append((np.where(known[at] == own, counts[at], 0) if len(known) else np.zeros(len(own), "<i8")).tobytes())
+        rest = _unpacked(pairs.as_py(), len(pairs.as_py()) // 5)
+        out_levels.append((pair_levels(rest, segment) if len(segment) else np.zeros(len(rest), np.uint8)).tobytes())
+    return pa.table({"_block": asked["_block"], "segment": asked["segment"], "counts": pa.array(out_counts, pa.binary()), "levels": pa.array(out_levels, pa.binary())})
+
+
+def _score(table: pa.Table, answers: pa.Table, total: float, followers: float) -> pa.Table:
+    tokens, starts = _tokens_of(table["text"].combine_chunks())
+    answers = answers.sort_by("segment")
+    counts, levels = (np.frombuffer(b"".join(answers[c].to_pylist()), kind) for c, kind in (("counts", "<i8"), ("levels", np.uint8)))
+    own = counts[np.unique(tokens, return_inverse=True)[1]]
+    level = levels[np.unique(_pairs(tokens), return_inverse=True)[1]].astype(float)
+    before = np.concatenate([own[-1:], own[:-1]])  # the first word follows an end, and the last token is one
+    # The middle of a level's counts; no pair is more frequent than its words.
+    pair = np.minimum(np.where(level > 1, 1.4, 1.0) * 2.0 ** (level - 1) * (level > 0), np.minimum(before, own))
+    weight = before / np.maximum(before + np.maximum(before, 1.0) ** followers, 1)
+    word = (own + 0.5) / total
+    gain = np.log10(1 - weight + weight * pair / np.maximum(before, 1) / word)
+    sums = [np.add.reduceat(x, starts[:-1]) for x in ((own > 0).astype(np.int64), np.log10(word), gain)]
+    return pa.table([*table.drop(["text", "_block"]).columns, np.diff(starts), sums[0], sums[1], sums[1] + sums[2]],
+                    names=[*table.drop(["text", "_block"]).column_names, "n_tokens", "n_known", "base_score", "score"])
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
@@ -239,25 +238,20 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     Added columns: ``n_tokens`` (words and the end), ``n_known`` (tokens with a count),
     ``base_score`` (word counts alone, 0.5 added to each) and ``score`` (with pairs of words).
     Null and empty texts have one token, the end. An untrained model knows nothing, and both
-    scores are those of its smoothing. Columns of ``docs`` with these names are replaced.
+    scores are those of its smoothing. Repeated rows are scored each. Columns of ``docs`` with these names are replaced.
     """
-    spark = docs.sparkSession
-    added = ("n_tokens", "n_known", "base_score", "score")
-    kept = [c for c in docs.columns if c not in (*added, text_col)]
-    rows = docs.select(F.col(text_col), *(F.col(f"`{c}`") for c in kept))
-    out = T.StructType([*rows.schema[1:], *T.StructType.fromDDL("n_tokens long, _common long, _logs double, _gain double, _rare array<bigint>")])
-    shared, weights = model.shared, model.weights
-    scored = rows.mapInArrow(lambda b: _score(b, shared, weights), out)
-    scored = materialize(scored.withColumn("_row", F.monotonically_increasing_id()), spark, "token-scores")
-
-    # Words beyond the shared ones: their exact counts come by a join.
-    rare = scored.select("_row", F.explode("_rare").alias("word")).join(model.counts.where(F.col("c") < model.least_shared), "word")
-    rare = rare.groupBy("_row").agg(F.count("*").alias("_found"), F.sum(F.log10(F.col("c") + 0.5)).alias("_found_logs"))
-    joined = scored.withColumn("_rare", F.size("_rare")).join(rare, "_row", "left").fillna(0, ["_found", "_found_logs"])
-    base = (F.col("_logs") + F.col("_found_logs") + (F.col("_rare") - F.col("_found")) * float(np.log10(0.5))
-            - F.col("n_tokens") * float(np.log10(model.tokens + 0.5 * (model.words + 1))))
-    return joined.select(*(F.col(f"`{c}`") for c in kept), "n_tokens", (F.col("_common") + F.col("_found")).alias("n_known"),
-                         base.alias("base_score"), (base + F.col("_gain")).alias("score"))
+    kept = [c for c in docs.columns if c not in ("n_tokens", "n_known", "base_score", "score", text_col)]
+    rows = docs.select(F.col(text_col).alias("text"), *(F.col(f"`{c}`") for c in kept))
+    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    blocks = 1 + size // BLOCK_BYTES
+    # By content, so that a block has the same rows if its task is repeated.
+    hashed = [f"`{f.name}`" for f in rows.schema if not isinstance(f.dataType, T.MapType)]
+    rows = rows.withColumn("_block", F.pmod(F.xxhash64(*hashed), F.lit(blocks)).cast("int")).repartition(blocks, "_block")
+    bits, total, followers = model.bits, model.tokens + 0.5 * (model.words + 1), model.followers
+    asked = rows.groupBy("_block").applyInArrow(lambda t: _ask(t, bits), "segment int, _block int, words binary, pairs binary")
+    answers = model.segments.groupBy("segment").cogroup(asked.groupBy("segment")).applyInArrow(_answer, "_block int, segment int, counts binary, levels binary")
+    out = T.StructType([*rows.schema[1:-1], *T.StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")])
+    return rows.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(lambda t, a: _score(t, a, total, followers), out)
 
 
 def run_language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

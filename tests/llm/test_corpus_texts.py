@@ -202,22 +202,46 @@ def test_language_of_odd_texts(spark, docs, empty):
     assert language_id.predict(empty, model).count() == 0
 
 
-@pytest.mark.parametrize("shared_words", [1 << 20, 20])
-def test_language_model_scores(docs, empty, texts, monkeypatch, shared_words):
-    monkeypatch.setattr(language_model, "MOST_SHARED_WORDS", shared_words)
-    counts = Counter(w for i, t in texts if i and i > 5 for w in [*words(t), None])
+@pytest.mark.parametrize("small", [False, True])
+def test_language_model_scores(docs, empty, texts, monkeypatch, small):
+    """Against exact counts of words and of pairs; with small blocks, the filter has several segments."""
+    if small:
+        monkeypatch.setattr(language_model, "GROUP_TOKENS", 5_000)
+        monkeypatch.setattr(language_model, "BLOCK_BYTES", 40_000)
+    # The filter takes about one unseen pair in a hundred for a seen one; with more bits, hardly any.
+    monkeypatch.setattr(language_model, "BITS_PER_ENTRY", 80)
+    streams = {i: [*words(t), None] for i, t in texts}
+    training = [[*words(t), None] for i, t in texts if i and i > 5]
+    counts = Counter(w for stream in training for w in stream)
+    pairs = Counter(p for stream in training for p in zip([None, *stream], stream))
     total = sum(counts.values())
-    want = {i: sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in [*words(t), None]) for i, t in texts}
+    smooth = total + 0.5 * (len(counts) + 1)
     model = language_model.fit(docs.where("doc_id > 5"))
+    assert model.tokens == total and model.segments.agg({"distinct_pairs": "sum"}).first()[0] == len(pairs)
+    assert (model.segments.count() > 2) == small and 0 < model.followers < 1
+
+    def probability(before, word) -> float:
+        own, first, n = (counts[word] + 0.5) / smooth, counts[before], pairs[before, word]
+        quantised = min(n if n < 2 else 1.4 * 2 ** int(math.log2(n)), first, counts[word])
+        weight = first / (first + max(first, 1) ** model.followers)
+        return (1 - weight) * own + weight * quantised / max(first, 1)
+
     rows = language_model.score(docs, model).collect()
-    assert len(rows) == len(texts) and model.tokens == total
+    assert len(rows) == len(texts)
     for r in rows:
-        assert r["base_score"] == pytest.approx(want[r["doc_id"]]) and r["score"] <= 0
-        assert r["n_known"] == sum(counts[w] > 0 for w in [*words(dict(texts)[r["doc_id"]]), None])
+        stream = streams[r["doc_id"]]
+        assert r["n_tokens"] == len(stream) and r["n_known"] == sum(counts[w] > 0 for w in stream)
+        assert r["base_score"] == pytest.approx(sum(math.log10((counts[w] + 0.5) / smooth) for w in stream))
+        assert r["score"] == pytest.approx(sum(math.log10(probability(b, w)) for b, w in zip([None, *stream], stream)))
     assert language_model.score(docs, language_model.fit(empty)).count() == len(texts)
     assert language_model.score(empty, model).count() == 0
 
 
+def test_language_model_keeps_all_pairs_of_a_doubled_corpus(docs):
+    once, twice = (language_model.fit(rows).segments.agg({"distinct_pairs": "sum"}).first()[0] for rows in (docs, docs.unionAll(docs)))
+    assert once == twice
+
+
 def test_page_text(spark):
     menu = "<div>one two three four five six seven eight nine</div>"
     pages = [(1, "http://h.example/1", "<nav>Menu</nav><article><h1>A &amp; B</h1><p><b>x <5\n y<br>z<p>next<div class='comments'>Me too</div></article><footer>f</footer>", "old"),
