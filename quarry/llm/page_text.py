@@ -26,9 +26,15 @@ from quarry.runtime import materialize, read_table
 
 #: Words in a row that mark furniture if several pages of a host share them.
 SHARED_WORDS = 8
+#: Pages are copies of each other if they have this share of their own runs in common.
+COPY_SHARE = 0.8
+#: Tasks that the pages with one run of words are spread over.
+SPREAD = 16
 
 #: Elements that never hold an article's text.
 FURNITURE = frozenset("aside button dialog footer form head header iframe menu nav noscript script select style svg template textarea".split())
+#: Those that may hold a whole page: a form around it, or a menu whose end tag is missing.
+SPANNING = frozenset(["form", "nav"])
 #: Landmark roles that never do.
 FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog form navigation search".split())
 #: Words in class names and ids of such elements.
@@ -55,18 +61,21 @@ SPACING = frozenset(["br", "td", "th"])
 class _Blocks(HTMLParser):
     """Collects the blocks of text outside furniture, and whether each lies in a main element.
 
-    ``wrappers`` are the numbers of elements that are no furniture, whatever their names say."""
+    ``wrappers`` are the numbers of elements that are no furniture, whatever their tags and names say."""
 
     def __init__(self, wrappers: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, bool]] = []
         self.pieces: list[str] = []
-        self.stack: list[tuple[str, bool, bool, bool]] = []
+        self.stack: list[tuple[str, bool, bool, int]] = []
         self.wrappers, self.elements = wrappers, 0
-        #: Open elements that only their names make furniture: number, and whether they may hold teasers.
-        self.named: list[tuple[int, bool]] = []
-        #: For each main element: whether it may be a teaser, and the named elements around it.
+        #: Open elements that may be no furniture after all, because only their names say so or because they may span
+        #: the page: number, and whether they may hold teasers.
+        self.doubtful: list[tuple[int, bool]] = []
+        #: For each main element: whether it may be a teaser, and the doubtful elements around it.
         self.mains: list[tuple[bool, list[int]]] = []
+        #: Elements that may span the page, without menus that have an end.
+        self.spanning: set[int] = set()
         self.open: Counter[str] = Counter()
         self.furniture = self.main = 0
 
@@ -85,19 +94,24 @@ class _Blocks(HTMLParser):
             return
         own = dict(reversed(attrs))
         role = (own.get("role") or "").lower()
-        furniture = tag in FURNITURE or role in FURNITURE_ROLES
         main = tag in MAIN or role == "main"
         self.elements += 1
-        named = False
-        if not furniture and not main and tag not in ("html", "body") and self.elements not in self.wrappers:
+        furniture, doubtful = tag in FURNITURE or role in FURNITURE_ROLES, 0
+        if self.elements in self.wrappers:
+            furniture = False
+        elif tag in SPANNING:
+            doubtful = self.elements
+            self.doubtful.append((doubtful, False))
+            self.spanning.add(doubtful)
+        elif not furniture and not main and tag not in ("html", "body"):
             names = FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", f"{own.get('class') or ''} {own.get('id') or ''}".lower()))
             if names:
-                furniture = named = True
-                self.named.append((self.elements, not names.isdisjoint(TEASER_NAMES)))
-        if main and not furniture and self.furniture == len(self.named):
-            teaser = tag == "article" and role != "main" and any(t for _, t in self.named)
-            self.mains.append((teaser, [n for n, _ in self.named]))
-        self.stack.append((tag, furniture, main, named))
+                furniture, doubtful = True, self.elements
+                self.doubtful.append((doubtful, not names.isdisjoint(TEASER_NAMES)))
+        if main and not furniture and self.furniture == len(self.doubtful):
+            teaser = tag == "article" and role != "main" and any(t for _, t in self.doubtful)
+            self.mains.append((teaser, [n for n, _ in self.doubtful]))
+        self.stack.append((tag, furniture, main, doubtful))
         self.open[tag] += 1
         self.furniture += furniture
         self.main += main
@@ -110,9 +124,12 @@ class _Blocks(HTMLParser):
         if tag in BLOCK:
             self.flush()
         while self.open[tag]:
-            name, furniture, main, named = self.stack.pop()
-            if named:
-                self.named.pop()
+            name, furniture, main, doubtful = self.stack.pop()
+            if doubtful:
+                self.doubtful.pop()
+                if name == tag == "nav":
+                    self.spanning.discard(doubtful)
+                    self.mains = [(t, around) for t, around in self.mains if doubtful not in around]
             self.open[name] -= 1
             self.furniture -= furniture
             self.main -= main
@@ -133,13 +150,13 @@ def _parsed(html: str, wrappers: frozenset[int] = frozenset()) -> _Blocks:
 
 
 def _wrappers(mains: list[tuple[bool, list[int]]]) -> frozenset[int]:
-    """The named elements around a page's article: layout such as "has-sidebar", not furniture."""
-    around = [named for teaser, named in mains if not teaser]
+    """The doubtful elements around a page's article: a form, or layout such as "has-sidebar", not furniture."""
+    around = [doubtful for teaser, doubtful in mains if not teaser]
     if not around:
         # Every article may be a teaser; the outermost ones are the page's own.
-        least = min((len(named) for _, named in mains), default=0)
-        around = [named for _, named in mains if len(named) == least]
-    return frozenset(n for named in around for n in named)
+        least = min((len(doubtful) for _, doubtful in mains), default=0)
+        around = [doubtful for _, doubtful in mains if len(doubtful) == least]
+    return frozenset(n for doubtful in around for n in doubtful)
 
 
 def page_blocks(html: str) -> tuple[list[str], bool]:
@@ -147,6 +164,8 @@ def page_blocks(html: str) -> tuple[list[str], bool]:
     parser = _parsed(html)
     if wrappers := _wrappers(parser.mains):
         parser = _parsed(html, wrappers)
+    elif not parser.blocks and parser.spanning:
+        parser = _parsed(html, frozenset(parser.spanning))
     main = [text for text, inside in parser.blocks if inside]
     return (main, True) if main else ([text for text, _ in parser.blocks], False)
 
@@ -200,13 +219,37 @@ def _remove_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["host", "page", "unique"])
 
 
+def shared_runs(heads: DataFrame) -> DataFrame:
+    """The runs of words of each page that pages with another text have too.
+
+    ``heads`` has a row ``host, page, head`` for each run. Every run belongs to the least page that has it. A page is a copy
+    of another if most runs that belong to either of the two are in both; runs that both have from a third
+    page, such as a menu, don't matter."""
+    heads = heads.distinct().withColumn("spread", F.pmod(F.xxhash64("page"), F.lit(SPREAD)))
+    owner = heads.groupBy("host", "head").agg(F.min("page").alias("owner"), F.max("page").alias("last"))
+    # A menu of a large site is on all of its pages, which must not meet in one task.
+    owner = owner.withColumn("spread", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    owned = materialize(heads.join(owner, ["host", "head", "spread"]), heads.sparkSession, "page-runs")
+
+    common = owned.groupBy("host", "page", "owner").agg(F.count("*").alias("n"))
+    own = common.where("page = owner").select("host", "page", F.col("n").alias("own"))
+    pairs = common.where("page <> owner").join(own, ["host", "page"], "left").join(own.toDF("host", "owner", "owners"), ["host", "owner"])
+    copies = pairs.where((F.col("n") >= COPY_SHARE * (F.col("n") + F.coalesce("own", F.lit(0)))) & (F.col("n") >= COPY_SHARE * F.col("owners")))
+    family = copies.groupBy("host", "page").agg(F.min("owner").alias("family"))
+
+    repeated = owned.where("owner <> last").join(family, ["host", "page"], "left").withColumn("family", F.coalesce("family", "page"))
+    shared = repeated.groupBy("host", "head").agg(F.min("family").alias("one"), F.max("family").alias("other")).where("one <> other").select("host", "head")
+    shared = shared.withColumn("spread", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    return repeated.join(shared, ["host", "head", "spread"]).select("host", "page", "head")
+
+
 def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
     """``text`` in place of the HTML of every row: the article's blocks, one on a line.
 
     Character references are decoded and white space within a block is one space. Null and empty
     pages, and pages without an article, have an empty text. Pages that don't mark their article
-    lose the runs of SHARED_WORDS words that other pages of their host have too; exact copies of
-    a page count as one page, and pages without a URL are a host of their own. A column of ``pages`` named
+    lose the runs of SHARED_WORDS words that other pages of their host have too; copies of a page, exact or
+    nearly so, count as one page, and pages without a URL are a host of their own. A column of ``pages`` named
     ``text`` is replaced.
     """
     spark = pages.sparkSession
@@ -219,8 +262,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "
     open_pages = parsed.where("_blocks is not null").select(F.col("_host").alias("host"), F.col("_page").alias("page"), F.col("_blocks").alias("blocks"))
     open_pages = open_pages.dropDuplicates(["host", "page"])
     heads = open_pages.mapInArrow(_suffix_heads, "host string, page binary, heads array<bigint>").select("host", "page", F.explode("heads").alias("head"))
-    shared = heads.groupBy("host", "head").agg(F.min("page").alias("one"), F.max("page").alias("other")).where("one <> other").select("host", "head")
-    by_page = heads.distinct().join(shared, ["host", "head"]).groupBy("host", "page").agg(F.collect_list("head").alias("shared"))
+    by_page = shared_runs(heads).groupBy("host", "page").agg(F.collect_list("head").alias("shared"))
     cleaned = open_pages.join(by_page, ["host", "page"], "left").select("host", "page", "blocks", F.coalesce("shared", F.array().cast("array<bigint>")))
     cleaned = materialize(cleaned.mapInArrow(_remove_shared, "host string, page binary, unique string"), spark, "page-unique-text")
 

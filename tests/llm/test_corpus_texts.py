@@ -252,12 +252,32 @@ def test_page_text(spark):
     assert page_text.extract_main_text(frame.limit(0)).count() == 0
 
 
+def test_page_around_which_a_form_stands():
+    assert page_text.page_blocks("<form><nav>Menu</nav><div>Story</div><footer>f</footer></form>") == (["Story"], False)
+
+
+def test_runs_of_words_that_other_texts_share(spark):
+    """Made-up pages of one host with a menu; some articles stand at two addresses, one of them slightly changed."""
+    menu = " ".join(f"menu{i}" for i in range(40))
+    articles = {i: prose(900 + i, 60 + 20 * i, 10_000) for i in range(6)}
+    changed = [*articles[2][:50], "changed", *articles[2][51:]]
+    bodies = [*articles.values(), articles[1], changed, articles[0]]
+    notes = [f"Printed on day {i}" for i in range(len(bodies))]
+    pages = [(i, "http://h.example/", f"<div>{menu}</div><div>{' '.join(body)}</div><div>{note}</div>") for i, (body, note) in enumerate(zip(bodies, notes))]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in page_text.extract_main_text(frame.unionAll(frame.where("page_id = 3"))).collect()}
+    assert got == {i: f"{' '.join(body)}\n{note}" for i, (body, note) in enumerate(zip(bodies, notes))}
+
+
 @pytest.mark.parametrize("html", [
     "<div class='content-sidebar-wrap'><main>Story</main><div class='sidebar'>More</div></div>",
     "<div class='site has-sidebar'><article>Story<div id='comments'><article>Me too</article></div></article></div>",
     "<div class='site comments-open'><article>Story</article><div class='comments'><article>Me too</article></div></div>",
     "<main>Story<div class='related'><article>Other</article></div></main>",
     "<nav><div class='menu'><article>Teaser</article></div></nav><div class='no-sidebar'><article>Story</article></div>",
+    "<form><nav>Menu</nav><article>Story<form>Search</form></article></form>",
+    "<nav><ul><li>Menu<div><article>Story</article></div>",
+    "<div><nav>Menu</div><main>Story</main>",
 ])
 def test_layout_names_around_an_article(html):
     assert page_text.page_blocks(html) == (["Story"], True)
