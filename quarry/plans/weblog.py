@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.functions import weblog as W
+from quarry.functions.json import is_object
 from quarry.operators.lookups import geo_lookup
 from quarry.operators.relational import union_all
 from quarry.runtime import read_table, scratch_path
@@ -55,7 +56,7 @@ def weblog_sessions(messages: DataFrame, gap_s: int = 1800) -> DataFrame:
 
     A message delivered again counts once. Requests are first joined within each hour of a client
     and the few visits of its hours then with each other, so a busy client is never one task's work."""
-    decoded = messages.where(F.json_object_keys("value").isNotNull()).select(
+    decoded = messages.where(is_object(F.col("value"))).select(
         W.decode_log_message(F.col("value")).alias("_m"), F.sha2("value", 256).alias("_digest"))
     message, time = F.col("_m.message"), F.col("_m.event_time")
     requests = decoded.where(message.isNotNull() & time.isNotNull()).select(
@@ -200,7 +201,7 @@ def archive_weblog_days(messages: DataFrame, target: str) -> DataFrame:
     ``target/quarantine`` by day of arrival, and list both: ``(area, day, row_count, object_count,
     total_bytes)``. Running it again replaces the days it writes."""
     spark = messages.sparkSession
-    complete = F.json_object_keys("value").isNotNull()
+    complete = is_object(F.col("value"))
     areas = {
         "archive": parse_messages(messages.where(complete)).withColumn("day", W.utc_day(F.col("event_time"))),
         "quarantine": messages.where(~complete).withColumn("day", W.utc_day(F.col("received_at"))),

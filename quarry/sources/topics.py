@@ -37,9 +37,10 @@ def read_topic(
 def decode_records(records: DataFrame) -> DataFrame:
     """Messages from a Kafka source's records: ``(msg_id, msg_key, value, topic, partition, offset,
     received_at)``, with key and value decoded as UTF-8. ``msg_id`` is made of topic, partition and
-    offset, so it stays the same when a message is read again."""
+    offset, so it stays the same when a message is read again. The numbers have leading zeros: within a
+    partition, ids are in the order of the messages."""
     return records.select(
-        F.concat_ws("-", "topic", "partition", "offset").alias("msg_id"),
+        F.concat_ws("-", "topic", F.lpad("partition", 10, "0"), F.lpad("offset", 19, "0")).alias("msg_id"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("value"),
         "topic",

@@ -47,7 +47,7 @@ def test_stream_transforms_take_topic_records(spark, sf_dir):
         bus.rejected_matches(messages("matches", match.replace("2026-03-01", "N/A"))), bus.clean_match_csv(messages("match-lines", "A,B,Today,1,0"), dt.date(2026, 3, 1)),
         bus.load_rate_items(messages("rates", '[{"date": "2026-03-01", "currency_code": "EUR", "currency_unit": 1, "currency_rate": 2.5}]')),
     ]
-    assert [[r["msg_id"].split("-")[-2:] for r in df.collect()] for df in found] == [[["2", "7"]]] * len(found)
+    assert [[[int(n) for n in r["msg_id"].split("-")[-2:]] for r in df.collect()] for df in found] == [[[2, 7]]] * len(found)
     for windowed in (weblog.top_error_ips, weblog.top_endpoints, weblog.top_methods, weblog.unique_ips_per_window, weblog.errors_per_window):
         assert windowed(log).count() == 1
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import assert_matches_sql
 from quarry.plans import bus, customers, elections, feeds, products, weblog
 from quarry.sources.files import read_lines
+from quarry.sources.topics import decode_records
 from quarry.streaming import jobs
 
 
@@ -24,6 +25,7 @@ def test_reports_match_sql(spark, sf_dir, duck):
 def test_dead_letter_reasons(spark):
     cases = [
         ("geo-logs", "{}", None), ("geo-logs", '{"src_ip": ', "undecodable"), ("geo-logs", None, "no value"), ("other", "{}", "unknown topic"), (None, "{}", "unknown topic"),
+        ("geo-logs", '{"src_ip": "a"} {"cut', "undecodable"), ("geo-logs", ' {"a": [1, "}"]}\n', None), ("matches", '{"a": 1}]', "undecodable"), ("rates", "[{}] x", "undecodable"),
         ("rates", "[]", None), ("rates", '[{"date": null}]', None), ("rates", '["{}"]', "undecodable"), ("rates", "[null]", "undecodable"), ("rates", "{}", "undecodable"),
         ("match-lines", 'a,"b,c",d,1,2', None), ("match-lines", 'a,b,c,1,"2,3', None), ("match-lines", "a,b,c,1", "undecodable"), ("match-lines", "", "undecodable"),
         ("matches", '{"home_score": 1, "away_score": 0}', "bad date"), ("matches", '{"game_date": "N/A", "home_score": 1, "away_score": null}', None),
@@ -33,6 +35,18 @@ def test_dead_letter_reasons(spark):
     assert found == {i: reason for i, (_, _, reason) in enumerate(cases) if reason}
 
 
+def test_a_correction_replaces_the_rate_before_it(spark):
+    """Made-up records of a topic: offset 10 comes after 9, though its text would sort before."""
+    def record(offset, rate):
+        value = f'[{{"date": "2026-03-01", "currency_code": "EUR", "currency_unit": 1, "currency_rate": {rate}}}]'
+        return None, bytearray(value.encode()), "rates", 0, offset, dt.datetime(2026, 3, 1), 0
+
+    records = [record(9, 38.0), record(10, 39.5), (None, bytearray(b"[null]"), "rates", 0, 11, dt.datetime(2026, 3, 1), 0)]
+    messages = decode_records(spark.createDataFrame(records, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"))
+    assert [r["unit_rate"] for r in bus.daily_rate_history(messages).collect()] == [39.5]
+    assert bus.load_rate_items(messages).count() == 2
+
+
 def test_match_feeds_are_reconciled(spark):
     def match(day, home, score):
         return f'{{"game_date": "{day}", "home_team": "{home}", "away_team": "Z", "home_score": {score[0]}, "away_score": {score[1]}}}'
@@ -87,6 +101,6 @@ def test_match_files_are_loaded_once(spark, tmp_path):
     assert run() == {"a.csv": (24, 3, 2)}
     (landing / "b.csv").write_bytes(b"")
     (landing / "c.csv").write_bytes("é,b,c,1,0\n".encode())
-    assert run() == {"a.csv": (24, 3, 2), "c.csv": (11, 1, 0)} == run()
+    assert run() == {"a.csv": (24, 3, 2), "b.csv": (0, 0, 0), "c.csv": (11, 1, 0)} == run()
     assert read_lines(spark, str(landing)).count() == 4
     assert [r["value"] for r in spark.read.parquet(f"{out}/table").where("usable = 'true'").orderBy("value").collect()] == ['x,"y,z",Today,1,0', "é,b,c,1,0"]
