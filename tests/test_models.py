@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import features as feat
 from quarry.operators import inference
 from quarry.operators.relational import require_table
 from quarry.plans import customers, digits, players
@@ -64,6 +65,22 @@ def test_mixed_features_fit_as_well_as_numpy(spark, sf_dir):
     assert checked > len(got) / 2
 
 
+def test_indicators_of_categories(spark):
+    train = spark.createDataFrame([(10, "b", True), (2, "a", None), (None, "b", None), (10, "a", None)], "n int, s string, x boolean")
+    rows = spark.createDataFrame([(1, 2, "b", None), (2, 10, "a", None), (3, None, "c", 4.0), (4, 7, None, 1.0)], "id int, n int, s string, y double")
+    train = train.withColumn("y", F.lit(3.0))
+    got = {r["id"]: r["features"] for r in feat.assemble_features(train, rows, ["n", "s"], ["y"]).collect()}
+    assert got == {1: [1, 0, 0, 1, 3], 2: [0, 1, 0, 0, 3], 3: [0, 0, 1, 0, 4], 4: [0, 0, 0, 0, 1]}
+
+
+def test_a_million_categories(spark):
+    # Half of the rows share one category.
+    rows = spark.range(2_000_000).select("id", F.when(F.col("id") % 2 == 0, F.col("id") / 2).otherwise(0).cast("int").alias("c"))
+    vectors = feat.sparse_features(rows, rows, ["c"], [])
+    wrong = F.count_if((F.col("features.size") != 1_000_000) | (F.col("features.indices") != F.array("c")))
+    assert tuple(vectors.agg(F.count("*"), wrong).first()) == (2_000_000, 0)
+
+
 def test_principal_components_match_numpy(spark, sf_dir):
     vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
     rows = vectors.where("embedding IS NOT NULL").select("vec_id", "embedding").toPandas()
