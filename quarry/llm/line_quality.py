@@ -23,8 +23,12 @@ BOILERPLATE = (
     "all rights reserved", "licensed under", "cookie policy", "privacy policy", "terms of use", "terms of service",
     "click here", "read more", "sign up", "log in to", "subscribe to", "follow us", "share this", "enable javascript",
 )
-#: A line with such a notice and more words than this is prose that mentions it.
+#: A line fails if such a notice makes up this share of its words.
+NOTICE_SHARE = 0.3
+#: A line of up to so many words also fails if it has such a notice and doesn't end like a sentence.
 NOTICE_WORDS = 30
+#: How sentences end.
+SENTENCE_END = r"[.!?…。][\p{Pe}\p{Pf}\p{Pi}\"')]*\s*$"
 #: Link separators of menus and tables.
 SEPARATORS = "[|»›•·]"
 #: Share of a line's words from which separators, symbols or exclamation marks make it fail.
@@ -87,16 +91,14 @@ def line_fails(line: Column) -> Column:
     """Whether a line is a notice, a menu, a row of symbols, shouting or stutter instead of prose."""
 
     def notice(lower: Column) -> Column:
-        found = F.lit(False)
-        for phrase in BOILERPLATE:
-            found = found | F.contains(lower, F.lit(phrase))
-        return found
+        """Words of the longest notice in the line, or 0."""
+        return F.greatest(*(F.when(F.contains(lower, F.lit(phrase)), phrase.count(" ") + 1).otherwise(0) for phrase in BOILERPLATE))
 
     def fails(words: Column) -> Column:
         n = F.size(words)
         stutter = F.size(F.filter(words, lambda w, i: F.coalesce(F.get(words, i - 1) == w, F.lit(False))))
         return (
-            ((n <= NOTICE_WORDS) & let(F.lower(line), notice))
+            let(let(F.lower(line), notice), lambda x: (x > 0) & ((x >= n * NOTICE_SHARE) | ((n <= NOTICE_WORDS) & ~F.regexp_like(line, F.lit(SENTENCE_END)))))
             | let(count_of(line, SEPARATORS), lambda x: (x >= 2) & (x >= n * SEPARATOR_SHARE))
             | let(count_of(line, SYMBOLS), lambda x: (x >= 3) & (x >= n * SYMBOL_SHARE))
             | let(count_of(line, "!"), lambda x: (x >= 3) & (x >= n * SHOUT_SHARE))

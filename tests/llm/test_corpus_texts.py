@@ -123,6 +123,15 @@ def test_quality_verdicts(spark):
     assert rows["prose"]["clean_text"] == line
 
 
+@pytest.mark.parametrize("line, stays", [
+    ("He had to sign up for the course before the end of the week.", True), ("She asked him to read more of the old letters aloud.”", True),
+    ("Sign up for our newsletter today!", False), ("Copyright 2020 by the authors. All rights reserved.", False), ("Home News Sport Weather subscribe to our paper and get it every day of the week", False),
+    ("The town had a new bridge", True),
+])
+def test_lines_that_mention_a_notice(spark, line, stays):
+    assert spark.range(1).select(~line_quality.line_fails(F.lit(line))).first()[0] == stays
+
+
 def test_near_duplicates(docs, empty, texts):
     sets = []
     for i, t in texts:
