@@ -32,6 +32,8 @@ from quarry.runtime import materialize
 BLOCK_ROWS = 4_096
 # Donor groups are described to every task, so their number has a bound.
 MOST_PIVOTS = 256
+# The same for the groups of k-means.
+MOST_GROUPS = 1_024
 
 
 @dataclass
@@ -111,6 +113,50 @@ def _seed_centers(points: DataFrame, d: int, max_k: int, restarts: int, seed: st
     return chosen
 
 
+@dataclass
+class RowGroups:
+    """Rows around pivots: how many, the sums and squares of their offsets from the pivot, and the largest distance from it."""
+
+    pivots: np.ndarray
+    n: np.ndarray
+    offsets: np.ndarray
+    squares: np.ndarray
+    radius: np.ndarray
+
+    def settled(self, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest centre of each group's pivot, and whether it is the nearest of all rows of the group: no
+        row is farther from it, or nearer to another centre, than the pivot by more than the radius."""
+        gaps = np.sqrt(((self.pivots[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2))
+        nearest = gaps.argmin(axis=1)
+        own = gaps[np.arange(len(gaps)), nearest]
+        gaps[np.arange(len(gaps)), nearest] = np.inf
+        return nearest, own + 2 * self.radius < gaps.min(axis=1, initial=np.inf) * (1 - 1e-9)
+
+
+def _group_rows(points: DataFrame, d: int, group_rows: int) -> tuple[DataFrame, RowGroups]:
+    """The points with the number of their nearest pivot in ``_group``, cached, and what is known of these groups."""
+    most = max(1, min(MOST_GROUPS, points.count() // group_rows))
+    pivots = _matrix(points.orderBy(F.xxhash64(*points.columns)).limit(most).toPandas(), d)
+
+    def grouped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows.assign(_group=_distances(_matrix(rows, d), pivots).argmin(axis=1) if len(rows) else 0)
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for group, rows in batch.groupby("_group"):
+                offsets = _matrix(rows, d) - pivots[group]
+                squares = (offsets**2).sum(axis=1)
+                yield pd.DataFrame([(group, len(rows), squares.sum(), np.sqrt(squares.max()), *offsets.sum(axis=0))])
+
+    sums = [f"s{i}" for i in range(d)]
+    rows = points.mapInPandas(grouped, T.StructType([*points.schema, T.StructField("_group", T.LongType())])).persist()
+    found = rows.mapInPandas(summed, "g long, n long, squares double, radius double, " + ", ".join(f"{c} double" for c in sums)).groupBy("g").agg(
+        F.sum("n").alias("n"), F.sum("squares").alias("squares"), F.max("radius").alias("radius"), *[F.sum(c).alias(c) for c in sums])
+    table = found.toPandas().set_index("g").reindex(range(len(pivots))).fillna(0)
+    return rows, RowGroups(pivots, table["n"].to_numpy(), table[sums].to_numpy(), table["squares"].to_numpy(), table["radius"].to_numpy())
+
+
 def kmeans_sweep(
     df: DataFrame,
     key: str,
@@ -120,6 +166,8 @@ def kmeans_sweep(
     seed: str = "42",
     max_iter: int = 300,
     tol: float = 1e-10,
+    group_rows: int = 16,
+    compared: Accumulator | None = None,
 ) -> dict[int, KMeansModel]:
     """Fit k-means for every k in ``ks`` and every restart; return the lowest-cost model per k.
 
@@ -127,11 +175,15 @@ def kmeans_sweep(
     to the nearest centre of every model and emits per-(model, cluster) sums, counts and
     squared distances. Centres are the means of their rows; an empty cluster keeps its centre.
     A model stops when no centre moves by more than ``tol``.
+
+    Rows are grouped once, with ``group_rows`` rows each on average or more. Where a whole group must have the same nearest
+    centre, its sums are used as they are, so only rows near the border of two clusters are measured. The result is
+    the same. ``compared``, an accumulator, gets the number of distances measured.
     """
     d = len(features)
-    # Every iteration scans the points: keep them cached (recomputable from lineage if lost).
-    points = _points(df, key, features).na.drop().persist()
     spark = df.sparkSession
+    # Every iteration scans the points: keep them cached (recomputable from lineage if lost).
+    points, groups = _group_rows(_points(df, key, features).na.drop(), d, group_rows)
     init = _seed_centers(points, d, max(ks), restarts, seed)
     models = [(k, r) for k in ks for r in sorted(init) if len(init[r]) >= k]
     if missing := set(ks) - {k for k, _ in models}:
@@ -139,59 +191,56 @@ def kmeans_sweep(
     centers = {(k, r): init[r][:k].copy() for k, r in models}
     active = set(models)
     iterations = {m: 0 for m in models}
-    costs = {m: float("inf") for m in models}
     schema = "model int, cluster int, n bigint, cost double, " + ", ".join(f"s{i} double" for i in range(d))
-    while True:
-        run = sorted(active) if active else sorted(models)
-        bc = spark.sparkContext.broadcast({i: centers[m] for i, m in enumerate(run)})
 
-        def partials(batches, bc=bc):
-            acc = {}
+    def assigned(run: list[tuple[int, int]]) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each model: rows, sums and squared distances of its clusters."""
+        totals, open_groups = {}, []
+        for m in run:
+            nearest, settled = groups.settled(centers[m])
+            c = centers[m][nearest] - groups.pivots
+            squares = groups.squares - 2 * (c * groups.offsets).sum(axis=1) + groups.n * (c**2).sum(axis=1)
+            sums = groups.offsets + groups.n[:, None] * groups.pivots
+            totals[m] = tuple(np.stack([v[settled & (nearest == j)].sum(axis=0) for j in range(m[0])]) for v in (groups.n.astype(float), sums, squares))
+            open_groups.append(~settled)
+        bc = spark.sparkContext.broadcast(([centers[m] for m in run], open_groups))
+
+        def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            acc: dict[int, np.ndarray] = {}
             for pdf in batches:
-                x = _matrix(pdf, d)
-                if not len(x):
-                    continue
-                for mi, c in bc.value.items():
-                    idx, dist = _nearest(x, c)
-                    for j in range(len(c)):
-                        sel = idx == j
-                        n = int(sel.sum())
-                        if not n:
-                            continue
-                        cur = acc.setdefault((mi, j), [0, 0.0, np.zeros(d)])
-                        cur[0] += n
-                        cur[1] += float(dist[sel].sum())
-                        cur[2] += x[sel].sum(axis=0)
-            rows = [(mi, j, n, cost, *s.tolist()) for (mi, j), (n, cost, s) in acc.items()]
-            yield pd.DataFrame(rows, columns=["model", "cluster", "n", "cost"] + [f"s{i}" for i in range(d)])
-
-        partial = points.mapInPandas(partials, schema)
-        sums = partial.groupBy("model", "cluster").agg(
-            F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)]
-        ).collect()
+                x, group = _matrix(pdf, d), pdf["_group"].to_numpy()
+                for mi, (c, wanted) in enumerate(zip(*bc.value)):
+                    own = x[wanted[group]]
+                    if compared is not None:
+                        compared.add(len(own) * len(c))
+                    if len(own):
+                        idx, dist = _nearest(own, c)
+                        part = np.stack([np.bincount(idx, w, len(c)) for w in (None, dist, *own.T)], axis=1)
+                        acc[mi] = acc.get(mi, 0) + part
+            rows = [(mi, j, *row) for mi, part in acc.items() for j, row in enumerate(part) if row[0]]
+            yield pd.DataFrame(rows, columns=["model", "cluster", "n", "cost"] + [f"s{i}" for i in range(d)]).astype({"n": "int64"})
+
+        partial = points.mapInPandas(partials, schema).groupBy("model", "cluster").agg(
+            F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)])
+        for row in partial.collect():
+            n, sums, squares = totals[run[row["model"]]]
+            n[row["cluster"]] += row["n"]
+            sums[row["cluster"]] += [row[f"s{i}"] for i in range(d)]
+            squares[row["cluster"]] += row["cost"]
         bc.unpersist()
-        if not active:
-            # Final pass: every model's cost at its final centres.
-            final = {m: 0.0 for m in run}
-            for row in sums:
-                final[run[row["model"]]] += row["cost"]
-            costs.update(final)
-            break
-        new = {m: centers[m].copy() for m in run}
-        cost_now = {m: 0.0 for m in run}
-        for row in sums:
-            m = run[row["model"]]
-            new[m][row["cluster"]] = np.array([row[f"s{i}"] for i in range(d)]) / row["n"]
-            cost_now[m] += row["cost"]
-        for m in run:
+        return totals
+
+    while active:
+        for m, (n, sums, _) in assigned(sorted(active)).items():
+            new = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], centers[m])
+            moved = float(np.abs(new - centers[m]).max())
+            centers[m] = new
             iterations[m] += 1
-            moved = float(np.abs(new[m] - centers[m]).max()) if len(new[m]) else 0.0
-            centers[m] = new[m]
-            costs[m] = cost_now[m]
             if moved <= tol:
                 active.discard(m)
             elif iterations[m] >= max_iter:
                 raise RuntimeError(f"k-means with k={m[0]} still moves after {max_iter} iterations")
+    costs = {m: float(squares.sum()) for m, (_, _, squares) in assigned(sorted(models)).items()}
     points.unpersist()
     best: dict[int, KMeansModel] = {}
     for (k, r) in models:

@@ -1,9 +1,9 @@
 """Profiling and descriptive statistics as long tables (one row per column or group).
 
 Moments come from one wide aggregate (a single scan however many columns). Exact quantiles
-use a distributed selection instead of collecting a column: an approximate sketch brackets
-each wanted order statistic, one pass counts the rows below each bracket, and only the rows
-inside a bracket (a bounded slice of the data) are ranked.
+use a distributed selection instead of collecting a column: an approximate sketch gives cut points
+around each wanted order statistic, one pass counts the rows between them, and only the rows
+around a wanted one (a bounded slice of the data) are ranked.
 """
 
 from __future__ import annotations
@@ -11,9 +11,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 from pyspark.sql.window import Window
 
 
@@ -42,64 +45,53 @@ def order_statistics(
 ) -> dict[tuple[tuple, int], float]:
     """Exact k-th smallest values (0-based ``k``) of column ``x`` per group.
 
-    1. One ``percentile_approx`` sketch per group brackets each wanted rank (rank error at
+    1. One ``percentile_approx`` sketch per group gives cut points around each wanted rank (rank error at
        most ``n/accuracy``).
-    2. One wide aggregate counts, per bracket, the rows below it and inside it; a bracket that
-       fails to contain its rank is widened and the count repeated.
-    3. Only rows inside a bracket are ranked, per bracket, so a task never sorts more than
-       a bracket's worth of rows (about ``4n/accuracy``).
+    2. Each row finds its place among its group's cut points by binary search, and rows are counted by place.
+       That tells which place holds each wanted rank, however many ranks there are.
+    3. A rank that falls on a cut point is known then. Else the rows between two cut points are
+       ranked, so a task never sorts more than these (about ``4n/accuracy``).
 
     Returns ``{(group, k): value}``; the result is small and built on the driver.
     """
     by = list(by)
-    col = F.col(x)
-    levels = set()
-    spans = []
-    for grp, k in wanted:
-        n = counts[grp]
-        slack = 2.0 * n / accuracy + 1
-        lo_l = max(0.0, min(1.0, (k - slack) / n))
-        hi_l = max(0.0, min(1.0, (k + 1 + slack) / n))
-        levels.update((lo_l, hi_l))
-        spans.append((grp, k, n, lo_l, hi_l, k - slack <= 0, k + 1 + slack >= n))
-    levels = sorted(levels)
-    sk_rows = src.groupBy(*by).agg(F.percentile_approx(col, levels, accuracy).alias("_q")).collect()
-    sketch = {tuple(r[b] for b in by): dict(zip(levels, r["_q"])) for r in sk_rows}
-    brackets = []
-    for bid, (grp, k, n, lo_l, hi_l, open_lo, open_hi) in enumerate(spans):
-        lo = -math.inf if open_lo else float(sketch[grp][lo_l])
-        hi = math.inf if open_hi else float(sketch[grp][hi_l])
-        brackets.append([bid, grp, k, lo, hi])
-    gkey = _group_key([F.col(b) for b in by])
-    for _ in range(2):
-        spec = _bracket_map(brackets)
-        # Each row meets only its own group's brackets (a map lookup), not every bracket.
-        mine = src.select(col.alias("_x"), F.explode(F.element_at(spec, gkey)).alias("_b"))
-        counts = mine.groupBy(F.col("_b.bid").alias("bid")).agg(
-            F.count_if(F.col("_x") < F.col("_b.lo")).alias("below"),
-            F.count_if((F.col("_x") >= F.col("_b.lo")) & (F.col("_x") <= F.col("_b.hi"))).alias("inside"),
-        ).collect()
-        stats = {r["bid"]: (r["below"], r["inside"]) for r in counts}
-        bad = False
-        for br in brackets:
-            below_n, inside_n = stats.get(br[0], (0, 0))
-            if not (below_n <= br[2] < below_n + inside_n):
-                br[3], br[4] = -math.inf, math.inf
-                bad = True
-        if not bad:
-            break
-    below = {br[0]: stats[br[0]][0] for br in brackets}
-    spec = _bracket_map(brackets)
-    inside = src.select(col.alias("_x"), F.explode(F.element_at(spec, gkey)).alias("_b")).where(
-        (F.col("_x") >= F.col("_b.lo")) & (F.col("_x") <= F.col("_b.hi"))
-    ).select("_x", F.col("_b.bid").alias("_bid"))
-    # Equal values are counted before they are ranked, so a value that most rows share is one row.
-    tied = inside.groupBy("_bid", "_x").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = tied.withColumn("_to", F.sum("_n").over(Window.partitionBy("_bid").orderBy("_x")))
-    target = F.element_at(F.create_map(*[F.lit(v) for br in brackets for v in (br[0], br[2] - below[br[0]])]), F.col("_bid"))
-    picked = ranked.where((target < F.col("_to")) & (target >= F.col("_to") - F.col("_n"))).select("_bid", "_x").collect()
-    by_bid = {r["_bid"]: r["_x"] for r in picked}
-    return {(br[1], br[2]): by_bid[br[0]] for br in brackets}
+    groups = {grp: i for i, grp in enumerate(dict.fromkeys(grp for grp, _ in wanted))}
+    around = {(grp, k): [min(1.0, max(0.0, (k + side * (2 + 2 * counts[grp] / accuracy)) / counts[grp])) for side in (-1, 1)] for grp, k in wanted}
+    levels = sorted({level for pair in around.values() for level in pair})
+    sketches = {tuple(r[b] for b in by): r["_q"] for r in src.groupBy(*by).agg(F.percentile_approx(x, levels, accuracy).alias("_q")).collect()}
+    own_levels = {grp: {level for (g, _), pair in around.items() if g == grp for level in pair} for grp in groups}
+    cuts = [np.unique([float(q) for level, q in zip(levels, sketches[grp]) if level in own_levels[grp]]) for grp in groups]
+
+    @pandas_udf("int")
+    def place(group: pd.Series, value: pd.Series) -> pd.Series:
+        """2 i + 1 on the i-th cut point, 2 i before it."""
+        found = np.zeros(len(value), np.int32)
+        for g in np.unique(group):
+            rows = (group == g).to_numpy()
+            found[rows] = sum(np.searchsorted(cuts[g], value[rows], side) for side in ("left", "right"))
+        return pd.Series(found)
+
+    number = F.element_at(F.create_map(*[F.lit(v) for grp, i in groups.items() for v in (_group_key_value(grp), i)]), _group_key([F.col(b) for b in by]))
+    placed = src.select(number.alias("_g"), F.col(x).alias("_x")).where("_g IS NOT NULL").withColumn("_at", place("_g", "_x"))
+    sizes = {(r["_g"], r["_at"]): r["count"] for r in placed.groupBy("_g", "_at").count().collect()}
+    known, between = {}, []
+    for g, (grp, own) in enumerate(zip(groups, cuts)):
+        size = np.array([sizes.get((g, at), 0) for at in range(2 * len(own) + 1)])
+        for k in (k for other, k in wanted if other == grp):
+            at = int(np.searchsorted(np.cumsum(size), k, "right"))
+            if at % 2:
+                known[grp, k] = float(own[at // 2])
+            else:
+                between.append((g, at, k, k - int(size[:at].sum())))
+    if between:
+        targets = src.sparkSession.createDataFrame(between, "_g int, _at int, k long, rest long")
+        # Equal values are counted before they are ranked, so a value that most rows share is one row.
+        tied = placed.join(targets.select("_g", "_at").distinct(), ["_g", "_at"]).groupBy("_g", "_at", "_x").agg(F.count("*").alias("_n"))
+        ranked = tied.withColumn("_to", F.sum("_n").over(Window.partitionBy("_g", "_at").orderBy("_x")))
+        picked = ranked.join(targets, ["_g", "_at"]).where("rest < _to AND rest >= _to - _n").select("_g", "k", "_x").collect()
+        names = list(groups)
+        known |= {(names[r["_g"]], r["k"]): r["_x"] for r in picked}
+    return known
 
 
 def _group_key(cols: Sequence[Column]) -> Column:
@@ -113,15 +105,6 @@ def _group_key_value(grp: tuple) -> str:
     return "\u0001".join("\u0000" if v is None else (str(v).lower() if isinstance(v, bool) else str(v)) for v in grp)
 
 
-def _bracket_map(brackets) -> Column:
-    """Map from group key to that group's brackets ``array<struct<bid, lo, hi>>``."""
-    per_group: dict[str, list] = {}
-    for bid, grp, _k, lo, hi in brackets:
-        per_group.setdefault(_group_key_value(grp), []).append(
-            F.struct(F.lit(bid).alias("bid"), F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi")))
-    return F.create_map(*[x for key, items in per_group.items() for x in (F.lit(key), F.array(*items))])
-
-
 def exact_quantiles(
     df: DataFrame,
     value: str,

@@ -74,6 +74,19 @@ def test_knn_impute_skips_most_donors(spark, monkeypatch):
     assert 0 < compared.value < 0.25 * len(donors) * (n - len(donors))
 
 
+def test_kmeans_measures_only_rows_near_a_border(spark):
+    # Made-up rows; all of them in one group, and in small groups of which most have one nearest centre.
+    x = np.random.default_rng(2).normal(size=(4_000, 2)) + np.repeat([[0, 0], [6, 1], [2, 7], [9, 9]], 1_000, axis=0)
+    df = spark.createDataFrame(pd.DataFrame({"id": range(len(x)), "a": x[:, 0], "b": x[:, 1]})).repartition(3)
+    found = []
+    for group_rows in (len(x), 8):
+        compared = spark.sparkContext.accumulator(0)
+        best = clustering.kmeans_sweep(df, "id", ["a", "b"], [3, 4], restarts=2, group_rows=group_rows, compared=compared)
+        found.append((compared.value, {k: (m.restart, m.iterations, round(m.cost, 6), m.centers.round(9).tolist()) for k, m in best.items()}))
+    (everything, want), (few, got) = found
+    assert got == want and 0 < few < 0.3 * everything
+
+
 def test_kmeans_fixed_point_and_silhouette(spark, sf_dir):
     z = C.standardize_features(C.customer_features(C.customers(spark, sf_dir))).na.drop()
     best = clustering.kmeans_sweep(z, "ID", C.CLUSTER_FEATURES, [2, 3], restarts=3)

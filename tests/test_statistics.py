@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, rows_of
@@ -41,6 +42,15 @@ def test_quartiles_and_shape_by_hand(spark):
     assert shape["skew_class"] == "high"
 
 
+def test_many_quantiles_of_groups(spark):
+    values = {"a": [float(i * i % 1009) for i in range(3000)], None: [5.0] * 40 + [float(i) for i in range(7)], "b": [-1.5]}
+    df = spark.createDataFrame([(g, x) for g, xs in values.items() for x in xs], "g string, x double").repartition(5)
+    levels = [i / 300 for i in range(301)]
+    got = {(r["g"], r["level"]): r["value"] for r in profile.exact_quantiles(df, "x", levels, by=["g"], accuracy=200).collect()}
+    want = {(g, p): float(np.quantile(xs, p)) for g, xs in values.items() for p in levels}
+    assert got.keys() == want.keys() and all(math.isclose(got[k], want[k], abs_tol=1e-9) for k in want)
+
+
 def test_quantiles_do_not_depend_on_accuracy(spark):
     # Many ties and a wide spread: brackets from a coarse sketch must still give exact answers.
     rows = [(float(i % 37) * (1 if i % 3 else 1000),) for i in range(5000)]
