@@ -299,6 +299,17 @@ def test_license_notices(spark, docs, empty):
     assert license_notices.find_notices(empty).count() == 0
 
 
+def test_related_licenses_are_told_apart(spark):
+    """Made-up headers in words that the classifier wasn't trained with."""
+    free = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version."
+    commons = "The pictures on this page are licensed under a Creative Commons Attribution{} 4.0 International License by their authors."
+    cases = {"gpl": free.format(""), "lgpl": free.format("Lesser "), "agpl": free.format("Affero "), "cc-by": commons.format(""), "cc-by-nc-sa": commons.format("-NonCommercial-ShareAlike"),
+             "cc-by-nd": commons.format("-NoDerivatives"), "cc-by-nc-nd": commons.format("-NonCommercial-NoDerivatives"),
+             "isc": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the notice appears in all copies."}
+    frame = spark.createDataFrame(list(cases.items()), "doc_id string, text string")
+    assert {(r["doc_id"], r["family"]) for r in license_notices.find_notices(frame).collect()} == {(f, f) for f in cases}
+
+
 def test_wrapped_and_neighbouring_notices(spark):
     bsd = """# Some program.
 #
