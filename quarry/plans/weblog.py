@@ -11,7 +11,7 @@ aggregate with map-side partial aggregation, so that client costs one partial ro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -19,7 +19,7 @@ from quarry.functions import weblog as W
 from quarry.functions.json import is_object
 from quarry.operators.lookups import geo_lookup
 from quarry.operators.relational import union_all
-from quarry.runtime import read_table, scratch_path
+from quarry.runtime import materialize, read_table, scratch_path
 from quarry.sources.files import list_objects
 
 
@@ -51,23 +51,62 @@ def _joined_visits(visits: DataFrame, by: list[str], gap_s: int) -> DataFrame:
     ).drop("_visit")
 
 
-def weblog_sessions(messages: DataFrame, gap_s: int = 1800) -> DataFrame:
-    """Visits of each client: a request at most ``gap_s`` seconds after the previous one belongs to the same visit.
-
-    A message delivered again counts once. Requests are first joined within each hour of a client
-    and the few visits of its hours then with each other, so a busy client is never one task's work."""
+def _requests(messages: DataFrame) -> DataFrame:
+    """``client, time, message`` of each request once, however often its message was delivered."""
     decoded = messages.where(is_object(F.col("value"))).select(
         W.decode_log_message(F.col("value")).alias("_m"), F.sha2("value", 256).alias("_digest"))
     message, time = F.col("_m.message"), F.col("_m.event_time")
-    requests = decoded.where(message.isNotNull() & time.isNotNull()).select(
-        "_digest", F.substring_index(message, " ", 1).alias("client"), time.alias("session_start"),
-        W.is_client_error(W.status_code(message)).alias("_error")).distinct()
-    moments = requests.groupBy("client", "session_start").agg(F.count("*").alias("requests"), F.count_if("_error").alias("errors"))
-    moments = moments.withColumns({"session_end": F.col("session_start"), "_hour": F.floor(F.unix_micros("session_start") / 3_600_000_000)})
+    return decoded.where(message.isNotNull() & time.isNotNull()).select(
+        "_digest", F.substring_index(message, " ", 1).alias("client"), time.alias("time"), message.alias("message"))
+
+
+def _visits(requests: DataFrame, gap_s: int) -> DataFrame:
+    """Requests (with ``_error``) joined to visits."""
+    moments = requests.groupBy("client", F.col("time").alias("session_start")).agg(F.count("*").alias("requests"), F.count_if("_error").alias("errors"))
+    moments = moments.withColumns({"session_end": F.col("session_start"), "_hour": _hour("session_start")})
     visits = _joined_visits(moments, ["client", "_hour"], gap_s).drop("_hour")
     return _joined_visits(visits, ["client"], gap_s)
 
 
+def _hour(time: str) -> Column:
+    return F.floor(F.unix_micros(time) / 3_600_000_000)
+
+
+def weblog_sessions(messages: DataFrame, gap_s: int = 1800) -> DataFrame:
+    """Visits of each client: a request at most ``gap_s`` seconds after the previous one belongs to the same visit.
+
+    A message delivered again counts once. Requests are first joined within each hour of a client
+    and the few visits of its hours then with each other, so a busy client is never one task's work."""
+    found = _requests(messages).select("_digest", "client", "time", W.is_client_error(W.status_code(F.col("message"))).alias("_error"))
+    return _visits(found.distinct(), gap_s)
+
+
+def visitor_paths(messages: DataFrame, gap_s: int = 1800) -> DataFrame:
+    """How visitors move through the site: ``from_endpoint, to_endpoint, steps, share``.
+
+    Each request of a visit with an endpoint makes a step to the next one; NULL stands for outside, before the first and after
+    the last. ``share`` is of all steps from the same endpoint. Requests are paired within each hour of a visit, and the
+    last one of an hour with the first one of the next, so that a visit that never ends is no single task's work."""
+    requests = materialize(_requests(messages).dropDuplicates(["_digest"]), messages.sparkSession, "weblog-requests")
+    visits = _visits(requests.withColumn("_error", F.lit(False)), gap_s)
+    hours = visits.select("client", "session_start", "session_end", F.explode(F.sequence(_hour("session_start"), _hour("session_end"))).alias("hour"))
+    pages = requests.select("client", "time", _hour("time").alias("hour"), W.endpoint(F.col("message")).alias("endpoint")).where("endpoint <> ''")
+    placed = pages.join(hours, ["client", "hour"]).where("time BETWEEN session_start AND session_end")
+
+    visit = ["client", "session_start"]
+    following = F.lead("endpoint").over(Window.partitionBy(*visit, "hour").orderBy("time", "endpoint"))
+    inner = placed.withColumn("next", following).where("next IS NOT NULL").select("endpoint", "next")
+    moment = F.struct("time", "endpoint")
+    ends = placed.groupBy(*visit, "hour").agg(F.min(moment)["endpoint"].alias("first"), F.max(moment)["endpoint"].alias("last"))
+    in_order = Window.partitionBy(*visit).orderBy("hour")
+    ends = ends.withColumns({"before": F.lag("last").over(in_order), "after": F.lead("first").over(in_order)})
+    # Each hour is entered from the one before it or from outside; the last one is also left.
+    outer = ends.select(F.inline(F.array(F.struct(F.col("before").alias("endpoint"), F.col("first").alias("next"), F.lit(True).alias("taken")),
+                                         F.struct(F.col("last").alias("endpoint"), F.lit(None).cast("string").alias("next"), F.col("after").isNull().alias("taken")))))
+    steps = inner.unionByName(outer.where("taken").drop("taken")).groupBy(F.col("endpoint").alias("from_endpoint"), F.col("next").alias("to_endpoint")).agg(F.count("*").alias("steps"))
+    return steps.withColumn("share", F.col("steps") / F.sum("steps").over(Window.partitionBy("from_endpoint")))
+
+
 def top_error_ips(messages: DataFrame, k: int = 10) -> DataFrame:
     """Client IPs with the most 4xx responses, descending, ties by ip."""
     decoded = messages.select(W.decode_log_message(F.col("value")).alias("_m"))
@@ -196,6 +235,10 @@ def late_messages_by_day(messages: DataFrame, lateness_hours: int = 24) -> DataF
         F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("late_messages"))
 
 
+def run_visitor_paths(spark: SparkSession, base: str) -> DataFrame:
+    return visitor_paths(_messages(spark, base))
+
+
 def archive_weblog_days(messages: DataFrame, target: str) -> DataFrame:
     """Write parsed messages to ``target/archive`` by event day and undecodable ones to
     ``target/quarantine`` by day of arrival, and list both: ``(area, day, row_count, object_count,
@@ -395,3 +438,17 @@ s AS (SELECT *, SUM(fresh) OVER (PARTITION BY client ORDER BY t RANGE UNBOUNDED
 SELECT client, MIN(t) AS session_start, MAX(t) AS session_end, COUNT(*) AS requests, COUNT(*) FILTER (WHERE error) AS errors
 FROM s GROUP BY client, visit
 """
+
+VISITOR_PATHS_SQL = """
+WITH v AS (SELECT DISTINCT value FROM weblog_messages WHERE json_valid(value) AND json_type(value::JSON) = 'OBJECT'),
+m AS (SELECT json_extract_string(value, '$."@timestamp"') AS ts, json_extract_string(value, '$.message') AS message FROM v),
+r AS (SELECT split_part(message, ' ', 1) AS client, TRY_CAST(ts AS TIMESTAMPTZ) AS t,
+             regexp_extract(message, '"[A-Z]+\\s(/[\\w/-]*)\\sHTTP', 1) AS endpoint FROM m WHERE message IS NOT NULL),
+n AS (SELECT *, COALESCE(t - lag(t) OVER w > INTERVAL 30 MINUTE, TRUE)::INTEGER AS fresh FROM r WHERE t IS NOT NULL
+      WINDOW w AS (PARTITION BY client ORDER BY t)),
+s AS (SELECT *, SUM(fresh) OVER (PARTITION BY client ORDER BY t RANGE UNBOUNDED PRECEDING) AS visit FROM n),
+p AS (SELECT endpoint, lag(endpoint) OVER w AS before, lead(endpoint) OVER w AS after FROM s WHERE endpoint <> ''
+      WINDOW w AS (PARTITION BY client, visit ORDER BY t, endpoint)),
+e AS (SELECT before AS from_endpoint, endpoint AS to_endpoint FROM p UNION ALL SELECT endpoint, NULL FROM p WHERE after IS NULL)
+SELECT from_endpoint, to_endpoint, COUNT(*) AS steps, COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY from_endpoint) AS share FROM e GROUP BY from_endpoint, to_endpoint
+"""

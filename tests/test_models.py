@@ -13,6 +13,7 @@ from quarry.operators import features as feat
 from quarry.operators import inference
 from quarry.operators.relational import require_table
 from quarry.plans import customers, digits, players
+from quarry.runtime import scratch_path
 
 
 def test_least_squares_with_terms_matches_numpy(spark, sf_dir):
@@ -92,6 +93,14 @@ def test_principal_components_match_numpy(spark, sf_dir):
     assert np.allclose(np.abs(found), np.abs(x @ axes), atol=1e-5)
 
 
+def test_forest_reports_its_accuracy(spark, small_dir):
+    out = scratch_path(spark, "accuracy-test")
+    predictions = digits.run_digit_forest(spark, small_dir, out).collect()
+    accuracy = {r["subset"]: r["accuracy"] for r in spark.read.parquet(out).collect()}
+    known = [r["label"] == r["prediction"] for r in predictions if r["label"] is not None and r["prediction"] is not None]
+    assert accuracy["train"] >= 0.9 and math.isclose(accuracy["test"], sum(known) / len(known))
+
+
 def test_classification_metrics_by_hand(spark):
     pairs = [(0, 0), (0, 0), (0, 1), (1, 1), (2, 1), (None, 1)]
     got = {r["metric"]: r["value"] for r in digits.classification_metrics(spark.createDataFrame(pairs, "label int, prediction int")).collect()}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql
-from quarry.plans import bus, customers, elections, feeds, products, weblog
+from quarry.plans import accidents, bus, customers, elections, feeds, products, weblog
 from quarry.sources.files import read_lines
 from quarry.sources.topics import decode_records
 from quarry.streaming import jobs
@@ -16,6 +16,7 @@ from quarry.streaming import jobs
 
 def test_reports_match_sql(spark, sf_dir, duck):
     assert_matches_sql(weblog.run_weblog_sessions(spark, sf_dir), duck, weblog.WEBLOG_SESSIONS_SQL)
+    assert_matches_sql(weblog.run_visitor_paths(spark, sf_dir), duck, weblog.VISITOR_PATHS_SQL)
     assert_matches_sql(bus.run_daily_rate_history(spark, sf_dir), duck, bus.DAILY_RATE_HISTORY_SQL)
     assert_matches_sql(elections.run_election_results_report(spark, sf_dir), duck, elections.ELECTION_RESULTS_REPORT_SQL)
     messages = spark.read.parquet(f"{sf_dir}/bus_messages.parquet")
@@ -71,6 +72,16 @@ def test_campaign_response(spark):
     assert got["AcceptedCmp2", "Unsegmented"] == (1, 0, 0.0, 0.0) and len(got) == 20
 
 
+def test_severity_associations(spark):
+    # Made-up accidents: the road decides the severity, the weather has no part in it, the hour is always the same.
+    rows = [(s.upper() if i else s, r, w, "7:30" if i else "99:00", None) for i in range(6) for s, r in (("Minor", "Lane"), ("fatal ", "Highway")) for w in ("Rainy", " rainy", "Clear", "clear")]
+    table = spark.createDataFrame([*rows, (None, "Lane", "Clear", "8:00", "x")], "Severity string, Road_Type string, Weather_Condition string, Time string, Country string")
+    got = {r["factor"]: tuple(r)[1:] for r in accidents.severity_associations(table).collect()}
+    assert got["country"] == (0, 0, None, None, None) and got["hour"] == (40, 0, None, None, None)
+    assert got["road"] == (48, 1, pytest.approx(48.0), pytest.approx(4.26e-12, rel=0.01), pytest.approx(1.0))
+    assert got["weather"] == (48, 1, pytest.approx(0.0), pytest.approx(1.0), pytest.approx(0.0))
+
+
 def test_catalogue_questions(spark, sf_dir):
     typed = products.typed_products(spark.read.parquet(f"{sf_dir}/products.parquet"))
     got = [(r["report"], r["label"], r["value"]) for r in products.product_report(typed, products.CATALOGUE_QUESTIONS).orderBy("report", "position").collect()]
