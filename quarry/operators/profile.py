@@ -211,7 +211,7 @@ def histogram(df: DataFrame, col: str, bins: int, by: Sequence[str] = ()) -> Dat
     rng = src.groupBy(*by).agg(F.min("_x").alias("_min"), F.max("_x").alias("_max"), F.count(F.lit(1)).alias("_n"))
     rng = rng.withColumn("_w", (F.col("_max") - F.col("_min")) / F.lit(bins))
     if by:
-        binned = src.join(F.broadcast(rng), on=by, how="inner")
+        binned = src.join(rng, on=by, how="inner")
     else:
         # One statistics row: attach it as literals rather than joining.
         r = rng.first()

@@ -104,7 +104,16 @@ def require_table(df: DataFrame, min_columns: int = 1, non_empty: bool = True, n
 
 
 def sql_query(spark, text: str, **tables: DataFrame) -> DataFrame:
-    """Run SQL over named DataFrames (registered as temporary views)."""
+    """Run SQL over named DataFrames. The session's own views of these names are back afterwards."""
+    views = {view.name for view in spark.catalog.listTables() if view.isTemporary}
+    own = {name: spark.table(name) for name in tables if name in views}
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
-    return spark.sql(text)
+    try:
+        return spark.sql(text)
+    finally:
+        for name in tables:
+            if name in own:
+                own[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)

@@ -151,7 +151,9 @@ def standardize_features(features: DataFrame) -> DataFrame:
 
 def _standardized(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
-    return materialize(standardize_features(customer_features(df)), spark, "customer-features")
+    # Standardising reads the features twice; the imputation in them should run once.
+    features = materialize(customer_features(df), spark, "customer-features")
+    return materialize(standardize_features(features), spark, "customer-z")
 
 
 def fit_kmeans(df: DataFrame, k: int = 2, restarts: int = RESTARTS) -> DataFrame:

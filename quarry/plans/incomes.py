@@ -79,7 +79,7 @@ def box_stats(df: DataFrame, k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers (furthest values inside the fences) and outlier count per gender."""
     src = _valid(df).where(F.col("gender").isNotNull())
     fences = _fences(src, by=["gender"], k=k)
-    joined = src.join(F.broadcast(fences.select("gender", "_lo", "_hi")), on="gender")
+    joined = src.join(fences.select("gender", "_lo", "_hi"), on="gender")
     x, lo, hi = F.col("income"), F.col("_lo"), F.col("_hi")
     whiskers = joined.groupBy("gender").agg(
         F.min(F.when(x >= lo, x)).alias("lower_whisker"),

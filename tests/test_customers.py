@@ -137,3 +137,21 @@ def test_customer_features_rules(spark):
     assert got[3]["Education"] == "Post Graduate" and got[3]["Customer_Tenure"] is None
     assert got[1]["Customer_Tenure"] == 2 and got[2]["Customer_Tenure"] == 0
     assert got[1]["Expenses"] == 5 and got[1]["kids"] == 1 and got[3]["Age"] == 135
+
+
+def test_segments_end_to_end(spark, small_dir):
+    table = C.customers(spark, small_dir)
+    got = C.segment_customers(table, ks=range(2, 5), restarts=3).toPandas().set_index("ID")
+    z = C.standardize_features(C.customer_features(table)).na.drop().toPandas().set_index("ID")[C.CLUSTER_FEATURES]
+    assert set(got.index) == set(z.index) and got.k.nunique() == 1 and got.cluster.nunique() == got.k.iloc[0]
+    # Labels follow the mean log income of their clusters.
+    income = np.log1p(got.Income).groupby(got.cluster_label).mean()
+    names = ["Low Income", "High Income"] if got.k.iloc[0] == 2 else [f"Segment {i}" for i in range(1, got.k.iloc[0] + 1)]
+    assert income.sort_values().index.tolist() == names
+    x = z.to_numpy() - z.to_numpy().mean(axis=0)
+    axes = np.linalg.eigh(x.T @ x)[1][:, ::-1][:, :2]
+    assert np.allclose(np.abs(got.loc[z.index, ["pc1", "pc2"]]), np.abs(x @ axes), atol=1e-6)
+    # Rows lie nearest to the centre of their own cluster, so the clustering is finished.
+    own = got.loc[z.index].cluster.to_numpy()
+    centers = np.array([z.to_numpy()[own == c].mean(axis=0) for c in range(got.k.iloc[0])])
+    assert (((z.to_numpy()[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1) == own).all()

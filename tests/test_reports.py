@@ -89,6 +89,10 @@ def test_catalogue_questions(spark, sf_dir):
     want += [("top_upvotes", r["name"], r["upvotes"]) for r in products.top_upvoted_products(typed).collect()]
     want += [("unique_categories", None, products.distinct_category_lists(typed).first()["distinct_lists"])]
     assert got == want
+    spark.range(3).createOrReplaceTempView("product_data")
+    products.product_report(typed, products.CATALOGUE_QUESTIONS).count()
+    assert spark.table("product_data").count() == 3
+    spark.catalog.dropTempView("product_data")
     with pytest.raises(ValueError, match="report 'broken'"):
         products.product_report(typed, {"broken": "SELECT FROM WHERE"})
 

@@ -1,5 +1,6 @@
 import math
 
+import duckdb
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -32,6 +33,12 @@ def test_income_jobs_match_sql(spark, sf_dir, duck):
         assert_matches_sql(job(spark, sf_dir), duck, sql)
 
 
+def test_error_of_sample_means_matches_sql(spark, small_dir):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW incomes AS SELECT * FROM read_parquet('{small_dir}/incomes.parquet')")
+    assert_matches_sql(incomes.run_mse_by_sample_size(spark, small_dir), con, incomes.MSE_BY_SAMPLE_SIZE_SQL)
+
+
 def test_quartiles_and_shape_by_hand(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
     q = {r["level"]: r["value"] for r in profile.exact_quantiles(df, "x", [0.25, 0.5, 0.75]).collect()}
