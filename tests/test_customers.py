@@ -87,6 +87,22 @@ def test_kmeans_measures_only_rows_near_a_border(spark):
     assert got == want and 0 < few < 0.3 * everything
 
 
+def test_kmeans_goes_on_until_no_centre_moves(spark):
+    # Made-up rows: on a long line, centres push each other along for hundreds of rounds.
+    x = np.arange(20_000) + np.random.default_rng(5).random(20_000) / 2
+    df = spark.createDataFrame(pd.DataFrame({"id": range(len(x)), "a": x})).coalesce(1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # a job for each round, so rounds are short
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        model = clustering.kmeans_sweep(df, "id", ["a"], [16], restarts=1, seed="7")[16]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    centers = np.sort(model.centers[:, 0])
+    place = np.searchsorted((centers[1:] + centers[:-1]) / 2, x)
+    assert model.iterations > 300 and np.allclose(np.bincount(place, x) / np.bincount(place), centers, rtol=0, atol=1e-6)
+
+
 def test_kmeans_fixed_point_and_silhouette(spark, sf_dir):
     z = C.standardize_features(C.customer_features(C.customers(spark, sf_dir))).na.drop()
     best = clustering.kmeans_sweep(z, "ID", C.CLUSTER_FEATURES, [2, 3], restarts=3)
