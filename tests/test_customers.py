@@ -74,6 +74,14 @@ def test_knn_impute_skips_most_donors(spark, monkeypatch):
     assert 0 < compared.value < 0.25 * len(donors) * (n - len(donors))
 
 
+def test_rows_that_visit_many_groups_are_copied_in_pieces():
+    at, group = np.repeat(np.arange(300), 500), np.tile(np.arange(500), 300)
+    pieces = list(clustering._copies(pd.DataFrame({"_row": np.arange(300)}), at, group))
+    assert max(map(len, pieces)) <= clustering.VISITS < len(at)
+    every = pd.concat(pieces)
+    assert (every["_row"].to_numpy() == at).all() and (every["_group"].to_numpy() == group).all()
+
+
 def test_kmeans_measures_only_rows_near_a_border(spark):
     # Made-up rows; all of them in one group, and in small groups of which most have one nearest centre.
     x = np.random.default_rng(2).normal(size=(4_000, 2)) + np.repeat([[0, 0], [6, 1], [2, 7], [9, 9]], 1_000, axis=0)
