@@ -1,3 +1,4 @@
+import hashlib
 import math
 
 import duckdb
@@ -5,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, rows_of
-from quarry.functions import special
+from quarry.functions import hashing, special
 from quarry.operators import profile, sampling
 from quarry.operators.relational import bin_values, proportion
 from quarry.plans import incomes
@@ -115,6 +116,26 @@ def test_hash_sample_matches_brute_force(spark):
     assert split.count() == 399
 
 
+def test_paired_hashes_match_md5():
+    for head, tail in ((3, 0), (5, 7), (9, 47), (60, 70)):
+        heads, tails = (np.random.default_rng(n + 1).integers(0, 256, (rows, n), dtype=np.uint8) for rows, n in ((4, head), (6, tail)))
+        expected = [[int(hashlib.md5(a.tobytes() + b.tobytes()).hexdigest()[:13], 16) for b in tails] for a in heads]
+        assert hashing.paired_hashes(heads, tails).tolist() == expected
+
+
+def test_replicates_rank_only_rows_near_the_cut(spark, monkeypatch):
+    rows = [(i, float(i % 97)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, v double")
+    drawn, draw = [], sampling._draw
+    monkeypatch.setattr(sampling, "_draw", lambda *a: drawn.append(found := draw(*a)) or found)
+    got = {(r["size"], r["replicate"]): (r["n"], round(r["mean"], 9), round(r["var_pop"], 9)) for r in sampling.replicate_summaries(df, "id", "v", [(2000, 3), (5000, 1)]).collect()}
+    for (size, r), found in got.items():
+        order = sorted(rows, key=lambda x: (hashlib.md5(f"42:{size}:{r}:{x[0]}".encode()).hexdigest()[:13], x[0]))[:size]
+        own = np.array([v for _, v in order])
+        assert found == (len(own), round(own.mean(), 9), round(own.var(), 9))
+    assert len(got) == 4 and len(drawn) == 1 and drawn[0].count() < 3 * 1000
+
+
 def test_special_functions_known_values():
     assert math.isclose(special.t_sf_two_sided(2.0, 10), 0.0733880, abs_tol=1e-6)
     assert math.isclose(special.chi2_cdf(3.841458820694124, 1), 0.95, abs_tol=1e-9)
