@@ -111,6 +111,18 @@ def test_kmeans_goes_on_until_no_centre_moves(spark):
     assert model.iterations > 300 and np.allclose(np.bincount(place, x) / np.bincount(place), centers, rtol=0, atol=1e-6)
 
 
+def test_kmeans_takes_many_steps_in_one_job(spark):
+    # Made-up rows: on a long line, centres need hundreds of steps.
+    x = np.arange(20_000) + np.random.default_rng(5).random(20_000) / 2
+    df = spark.createDataFrame(pd.DataFrame({"id": range(len(x)), "a": x})).coalesce(1)
+    spark.sparkContext.setJobGroup("kmeans-steps", "steps")
+    try:
+        model = clustering.kmeans_sweep(df, "id", ["a"], [16], restarts=1, seed="7")[16]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("kmeans-steps")) < model.iterations / 2
+
+
 def test_kmeans_fixed_point_and_silhouette(spark, sf_dir):
     z = C.standardize_features(C.customer_features(C.customers(spark, sf_dir))).na.drop()
     best = clustering.kmeans_sweep(z, "ID", C.CLUSTER_FEATURES, [2, 3], restarts=3)
