@@ -123,6 +123,15 @@ def test_kmeans_takes_many_steps_in_one_job(spark):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("kmeans-steps")) < model.iterations / 2
 
 
+def test_distances_of_near_and_equal_rows_are_exact():
+    # Made-up rows far from the origin, with copies and hardly different ones.
+    x = np.random.default_rng(3).normal(size=(300, 6)) + 1000
+    y = np.concatenate([x[:50], x[:50] + 1e-7, x[50:] + 1])
+    want = np.sqrt(((x[:, None, :] - y[None, :, :]) ** 2).sum(axis=2))
+    got = np.concatenate([distance for _, distance in clustering._distance_blocks(x, y, budget=4_000)])
+    assert (got[range(50), range(50)] == 0).all() and np.allclose(got, want, rtol=1e-8, atol=1e-12)
+
+
 def test_kmeans_fixed_point_and_silhouette(spark, sf_dir):
     z = C.standardize_features(C.customer_features(C.customers(spark, sf_dir))).na.drop()
     best = clustering.kmeans_sweep(z, "ID", C.CLUSTER_FEATURES, [2, 3], restarts=3)
