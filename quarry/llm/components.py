@@ -3,6 +3,9 @@
 Rounds of "large star" and "small star" steps (Kiveris et al., Connected Components in MapReduce
 and Beyond) reconnect every node to smaller neighbours until each hangs on the smallest node of
 its component. The number of rounds grows with the logarithm of the graph, not with its diameter.
+
+Both sides of every join are shuffled. A small file can hold millions of edges, which would fill the
+memory of Spark's driver if they were broadcast.
 """
 
 from __future__ import annotations
@@ -16,13 +19,13 @@ from quarry.runtime import materialize
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
+    return both.where("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     least = down.groupBy("u").agg(F.min("v").alias("m"))
-    moved = down.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = down.join(least.hint("merge"), "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
 
 

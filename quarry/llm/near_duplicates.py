@@ -12,6 +12,9 @@ that no step compares all documents and no step holds a whole group of copies:
 4. Nodes with a common key are tied to one of them if their signatures are close. Where that leaves
    a key's nodes apart, the signatures of all of them are compared in blocks. Within the resulting
    candidate families, all sets are compared in blocks, and only proven links make components.
+
+All tables here grow with the corpus, so joins shuffle both sides whatever their size today: broadcasting one would
+gather it in Spark's driver.
 """
 
 from __future__ import annotations
@@ -96,7 +99,7 @@ def _chunk_keys() -> Column:
 def _partner_edges(keyed: DataFrame, signed: DataFrame) -> DataFrame:
     """Close pairs of nodes with a common key, each node with one other of the key's nodes."""
     pairs = keyed.where("node <> partner").select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct()
-    both = pairs.join(signed.toDF("a", "left"), "a").join(signed.toDF("b", "right"), "b")
+    both = pairs.join(signed.toDF("a", "left").hint("merge"), "a").join(signed.toDF("b", "right").hint("merge"), "b")
     different = F.size(F.filter(F.zip_with("left", "right", lambda x, y: x != y), lambda x: x))
     return both.where(different <= MOST_DIFFERENT).select("a", "b")
 
@@ -120,7 +123,7 @@ def _close(table: pa.Table) -> pa.Table:
 def _other_edges(keyed: DataFrame, signed: DataFrame, families: DataFrame) -> DataFrame:
     """Close pairs of nodes with a common key that are in different families so far."""
     # Two nodes alone with a key are each other's partners.
-    rows = keyed.where("n > 2").join(families, "node", "left").select("key", "node", F.coalesce("component", "node").alias("family"))
+    rows = keyed.where("n > 2").join(families.hint("merge"), "node", "left").select("key", "node", F.coalesce("component", "node").alias("family"))
     sizes = rows.groupBy("key", "family").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("members"))
     keys = sizes.groupBy("key").agg(F.max(F.struct("n", "family")).alias("largest"), F.sum("n").alias("n"), F.expr("bit_xor(members)").alias("members"))
     # Near copies have many keys in common; the same nodes are compared once.
@@ -128,7 +131,7 @@ def _other_edges(keyed: DataFrame, signed: DataFrame, families: DataFrame) -> Da
     # The largest family's nodes are connected already and only meet the others, which come in the first blocks.
     blocks = [F.ceil(n / BLOCK_DOCS).cast("int") for n in (F.col("n") - F.col("largest.n"), F.col("largest.n"))]
     keys = keys.select("key", F.col("largest.family").alias("largest"), blocks[0].alias("first"), blocks[1].alias("last"))
-    dealt, inside = rows.join(keys, "key").join(signed, "node"), F.col("family") == F.col("largest")
+    dealt, inside = rows.join(keys.hint("merge"), "key").join(signed.hint("merge"), "node"), F.col("family") == F.col("largest")
     block = F.when(inside, F.col("first") + F.pmod(F.xxhash64("node"), "last")).otherwise(F.pmod(F.xxhash64("node"), "first")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("first") - 1 + F.when(inside, 0).otherwise(F.col("last")))).alias("other")
     dealt = dealt.select("key", "node", "signature", block.alias("block"), other)
@@ -143,7 +146,7 @@ def _candidate_edges(nodes: DataFrame) -> DataFrame:
     # The partner is the least node in an order that differs from chunk to chunk, so a large family has few partners.
     order = F.xxhash64(F.col("key").bitwiseAND(15))
     chosen = keyed.groupBy("key").agg(F.min(F.col("node").bitwiseXOR(order)).alias("least"), F.count("*").alias("n")).where("n > 1")
-    keyed = materialize(keyed.join(chosen, "key").select("key", "node", "n", F.col("least").bitwiseXOR(order).alias("partner")), spark, "shared-keys")
+    keyed = materialize(keyed.join(chosen.hint("merge"), "key").select("key", "node", "n", F.col("least").bitwiseXOR(order).alias("partner")), spark, "shared-keys")
     edges = materialize(_partner_edges(keyed, signed), spark, "partner-edges")
     return edges.unionByName(_other_edges(keyed, signed, connected_components(edges, "partner-families")))
 
@@ -220,24 +223,23 @@ def find_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, id_col:
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), spark, "shingle-nodes")
 
     families = connected_components(_candidate_edges(nodes), "candidate-families")
-    sizes = families.join(nodes.select("node", "n_shingles"), "node").groupBy("component").agg(
+    sizes = families.join(nodes.select("node", "n_shingles").hint("merge"), "node").groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = families.join(sizes, "component").join(nodes.select("node", "id", "content"), "node")
+    members = families.join(sizes.hint("merge"), "component").join(nodes.select("node", "id", "content").hint("merge"), "node")
     members = materialize(members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), spark, "family-members")
 
     # Every pair of blocks meets in one group, so a large family is spread over many tasks.
-    # Members grow with the corpus, so both sides are shuffled whatever their size today.
     texts = members.hint("merge").join(rows.where("text is not null"), "id")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     dealt = texts.select("component", "node", "content", "block", "text", other)
     dealt = dealt.select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "content", "block", "text")
     links = dealt.groupBy("component", "low", "high").applyInArrow(lambda table: _link(table, k, percent), "a long, b long")
 
-    linked = connected_components(links, "near-duplicate-components").join(nodes.select("node", "id"), "node")
+    linked = connected_components(links, "near-duplicate-components").join(nodes.select("node", "id").hint("merge"), "node")
     least = linked.groupBy("component").agg(F.min("id").alias("least"))
-    found = nodes.select("node", "content", "id").join(linked.select("node", "component").join(least, "component"), "node", "left")
+    found = nodes.select("node", "content", "id").join(linked.select("node", "component").join(least.hint("merge"), "component").hint("merge"), "node", "left")
     found = found.select("content", F.coalesce("least", "id").alias("component_id"))
-    result = sketched.drop("signature").join(found, "content", "left")
+    result = sketched.drop("signature").join(found.hint("merge"), "content", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return result.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 

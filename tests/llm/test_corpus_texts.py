@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm import (
-    benchmark_overlap, best_fit, language_id, language_model, license_notices, line_quality, near_duplicates, page_text, token_counts, token_stream,
+    benchmark_overlap, best_fit, components, language_id, language_model, license_notices, line_quality, near_duplicates, page_text, token_counts,
+    token_stream,
 )
 from quarry.llm.tokenizer import default_tokenizer
-from quarry.runtime import scratch_path
+from quarry.runtime import materialize, scratch_path
 
 SCHEMA = "doc_id long, text string, lang string, n_words string, n_tokens string"
 
@@ -149,6 +150,13 @@ def test_near_duplicates(docs, empty, texts):
     assert near_duplicates.find_near_duplicates(empty).count() == 0
 
 
+def test_edges_are_not_broadcast(spark):
+    edges = materialize(spark.range(100).selectExpr("id AS u", "id + 1 AS v"), spark, "few-edges")
+    for step in (components._large_star(edges), components._small_star(edges)):
+        step.collect()
+        assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
+
+
 def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 8)
     base = prose(4, 100, 5000)
