@@ -52,9 +52,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keeps one document of each group of near duplicates: the one with the least id."""
     found = find_near_duplicates(docs)
     dropped = materialize(found.where("not kept").select("doc_id").distinct(), spark, "dropped-documents")
-    left = docs.join(dropped, "doc_id", "left_anti")
+    # Both tables of ids grow with the corpus, so they are shuffled and never gathered in Spark's driver.
+    left = docs.join(dropped.hint("merge"), "doc_id", "left_anti")
     # Rows that repeat an id are one document if they repeat its text, too.
-    repeated = materialize(found.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), spark, "repeated-ids")
+    repeated = materialize(found.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), spark, "repeated-ids").hint("merge")
     once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return _same_columns(left.join(repeated, "doc_id", "left_anti").unionByName(once), docs)
 
