@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import features as feat
 from quarry.operators import inference
+from quarry.operators.forest import predict_by_forest
 from quarry.operators.relational import require_table
 from quarry.plans import customers, digits, players
 from quarry.runtime import scratch_path
@@ -93,6 +94,16 @@ def test_principal_components_match_numpy(spark, sf_dir):
     assert np.allclose(np.abs(found), np.abs(x @ axes), atol=1e-5)
 
 
+def test_deep_trees_are_grown_in_pieces(spark):
+    numbers = np.random.default_rng(1)
+    # Made-up vectors with labels that have nothing to do with them: only deep trees can learn these.
+    rows = [(i, i, numbers.random(9).tolist(), float(numbers.integers(3)), i % 5 > 0) for i in range(600)]
+    table = spark.createDataFrame(rows, "row long, id_hash long, x array<double>, y double, trains boolean")
+    found = {r["row"]: r["prediction"] for r in predict_by_forest(table, 30, 30, 1, subtree_rows=100).collect()}
+    assert len(found) == 600 and set(found.values()) == {0.0, 1.0, 2.0}
+    assert sum(found[i] == y for i, _, _, y, trains in rows if trains) >= 0.9 * 480
+
+
 def test_forest_reports_its_accuracy(spark, small_dir):
     out = scratch_path(spark, "accuracy-test")
     predictions = digits.run_digit_forest(spark, small_dir, out).collect()
