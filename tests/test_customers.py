@@ -200,3 +200,29 @@ def test_segments_end_to_end(spark, small_dir):
     own = got.loc[z.index].cluster.to_numpy()
     centers = np.array([z.to_numpy()[own == c].mean(axis=0) for c in range(got.k.iloc[0])])
     assert (((z.to_numpy()[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1) == own).all()
+
+
+def test_kmeans_models_take_their_steps_side_by_side(spark):
+    # Made-up rows.
+    x = np.random.default_rng(6).normal(size=(500, 2))
+    df = spark.createDataFrame(pd.DataFrame({"id": range(len(x)), "a": x[:, 0], "b": x[:, 1]}))
+    spark.sparkContext.setJobGroup("kmeans-models", "models")
+    try:
+        clustering.kmeans_sweep(df, "id", ["a", "b"], [2, 3, 4], restarts=2)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getJobInfo(job).stageIds for job in tracker.getJobIdsForGroup("kmeans-models")]
+    assert any(len(own) > 1 and tracker.getStageInfo(max(own)).numTasks == 6 for own in stages)
+
+
+def test_margins_of_centres_are_never_too_large():
+    # Made-up rows, some of them on a border or on a centre, and a centre that is there twice.
+    random = np.random.default_rng(8)
+    centers = np.concatenate([random.normal(size=(5, 3)), np.zeros((2, 3))]) + 100
+    x = np.concatenate([random.normal(size=(500, 3)) + 100, centers, (centers[:1] + centers[1:]) / 2])
+    gaps = np.sort(np.sqrt(((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)), axis=1)
+    _, squares, margin = clustering._nearest_margin(x, centers)
+    want = gaps[:, 1] - gaps[:, 0]
+    assert np.allclose(squares, gaps[:, 0] ** 2, atol=1e-9)
+    assert (margin <= want + 1e-12).all() and np.allclose(margin[:500][want[:500] > 0], want[:500][want[:500] > 0], atol=1e-6)
