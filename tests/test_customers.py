@@ -226,3 +226,17 @@ def test_margins_of_centres_are_never_too_large():
     want = gaps[:, 1] - gaps[:, 0]
     assert np.allclose(squares, gaps[:, 0] ** 2, atol=1e-9)
     assert (margin <= want + 1e-12).all() and np.allclose(margin[:500][want[:500] > 0], want[:500][want[:500] > 0], atol=1e-6)
+
+
+def test_silhouettes_keep_few_sums_for_a_row(spark, monkeypatch):
+    # Made-up rows, enough for many small blocks.
+    rows = spark.range(300_000).select("id", (F.col("id") % 7).cast("double").alias("a"))
+    shares = []
+
+    def few(held, streamed, meet, schema):
+        shares.append(streamed.count() / held.count())
+        return spark.createDataFrame([], schema)
+
+    monkeypatch.setattr(clustering, "stream_past", few)
+    clustering.silhouette_by_model(rows, "id", ["a"], rows.select("id", F.lit("2").alias("model"), (F.col("id") % 2).cast("int").alias("cluster")))
+    assert shares[0] < 20
