@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -202,6 +203,20 @@ def test_segments_end_to_end(spark, small_dir):
     assert (((z.to_numpy()[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1) == own).all()
 
 
+def test_nearest_centres_of_many_are_found_in_little_memory():
+    # Made-up rows; all their distances at once would take 160 MB.
+    random = np.random.default_rng(4)
+    x, centers = random.normal(size=(20_000, 3)), random.normal(size=(1_000, 3))
+    tracemalloc.start()
+    try:
+        found = clustering._nearest(x, centers)[0]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    want = ((x[:200, None, :] - centers[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    assert (found[:200] == want).all() and peak < 40e6
+
+
 def test_kmeans_models_take_their_steps_side_by_side(spark):
     # Made-up rows.
     x = np.random.default_rng(6).normal(size=(500, 2))
