@@ -104,6 +104,15 @@ def test_deep_trees_are_grown_in_pieces(spark):
     assert sum(found[i] == y for i, _, _, y, trains in rows if trains) >= 0.9 * 480
 
 
+def test_predictions_are_not_broadcast(spark):
+    # Made-up vectors.
+    rows = [(i, i % 2, [float(i % 2), float(i % 7)]) for i in range(200)]
+    vectors = spark.createDataFrame(rows, "vec_id long, label int, embedding array<float>")
+    predictions = digits.digit_forest(vectors)[0]
+    assert "Broadcast" not in predictions._jdf.queryExecution().executedPlan().toString()
+    assert predictions.where("prediction IS NOT NULL").count() == 40
+
+
 def test_forest_reports_its_accuracy(spark, small_dir):
     out = scratch_path(spark, "accuracy-test")
     predictions = digits.run_digit_forest(spark, small_dir, out).collect()
